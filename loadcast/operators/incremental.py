@@ -1,0 +1,119 @@
+"""Keeping stored row features equal to a full rebuild as new and late rows arrive.
+
+A new row changes the features of the next ``lookback`` rows of its series and depends on as many
+before it. A small index of rows per series and day says which days hold those, so a refresh reads
+and recomputes only them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loadcast.operators import windows
+from loadcast.operators.lookup import attach
+from loadcast.operators.timeline import Timeline
+from loadcast.session import checkpointed
+from loadcast.sources.keyed_table import VERSION, KeyedTable
+from loadcast.sources.lake import Lake
+
+STATE = "refresh_state"
+NEW, RECOMPUTED, KEPT = "new", "recomputed", "kept"
+
+
+@dataclass(frozen=True)
+class FeatureStore:
+    """A stored table of rows and their row features, under ``name`` in a lake."""
+
+    lake: Lake
+    name: str
+    timeline: Timeline
+    features: Mapping[str, windows.RowFeature]
+
+    @property
+    def table(self) -> KeyedTable:
+        """The rows with their features."""
+        return self.lake.table(self.name, self.timeline.columns, self.timeline.time)
+
+    def refresh(self, arrivals: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge in ``arrivals``, and return the new and recomputed rows.
+
+        Rows without a time, repeats and rows that are already stored are ignored, so repeating a
+        refresh changes nothing. A stream passes its batch number as ``version``; a replayed batch
+        then returns the rows of its first attempt.
+        """
+        last = self.table.version()
+        version = last + 1 if version is None else version
+        if version > last:
+            self._index_last_refresh()
+            timed = arrivals.where(F.isnotnull(self.timeline.time)).distinct()
+            self.table.upsert(self._affected_by(timed), version)
+        return self.table.changes(version)
+
+    def read(self, since: int) -> DataFrame:
+        """All rows, each marked by what happened to it last, from refresh number ``since`` on."""
+        state = F.when(F.col(VERSION) >= since, F.col(STATE)).otherwise(KEPT)
+        return self.table.read(versions=True).withColumn(STATE, state).drop(VERSION)
+
+    def _affected_by(self, arrivals: DataFrame) -> DataFrame:
+        if self.table.version() < 0:
+            built = windows.with_row_features(arrivals, self.timeline, self.features)
+            return built.withColumn(STATE, F.lit(NEW))
+
+        arrivals = checkpointed(arrivals)
+        stored = self._stored_near(arrivals).select(*arrivals.columns, F.lit(False).alias("_new"))
+        together = stored.unionByName(arrivals.withColumn("_new", F.lit(True)))
+        rows = checkpointed(together.groupBy(arrivals.columns).agg(F.min("_new").alias("_new")))
+
+        after_new = windows.preceding(F.max, "_new", windows.lookback_of(self.features))
+        by_row = {**self.features, "_after_new": after_new}
+        state = F.when(F.col("_new"), NEW).when(F.col("_after_new"), RECOMPUTED)
+        rebuilt = windows.with_row_features(rows, self.timeline, by_row).withColumn(STATE, state)
+        return rebuilt.dropna(subset=STATE).drop("_new", "_after_new")
+
+    def _stored_near(self, arrivals: DataFrame) -> DataFrame:
+        """The stored rows of every day that is within ``lookback`` rows of an arrival's day."""
+        keys, cell = self.timeline.keys, list(self._index.key)
+        touched = arrivals.select(*keys, self._day).distinct().withColumn("_touched", F.lit(True))
+        index = self._index.read()
+        if keys:
+            index = index.join(touched.select(*keys).distinct(), list(keys), "left_semi")
+        days = index.join(touched, cell, "full").fillna(0, ["row_count"])
+
+        # These windows hold one row per day.
+        forwards, backwards = (Window.partitionBy(*keys).orderBy(by("day")) for by in (F.asc, F.desc))
+        placed = days.withColumn("_end", F.sum("row_count").over(forwards))
+        end, start = F.col("_end"), F.col("_end") - F.col("row_count")
+        rows_between = F.least(
+            start - F.max(F.when(F.col("_touched"), end)).over(forwards),
+            F.min(F.when(F.col("_touched"), start)).over(backwards) - end,
+        )
+        near = F.col("_between") < max(windows.lookback_of(self.features), 1)
+        needed = placed.withColumn("_between", rows_between).where(near & (F.col("row_count") > 0))
+        needed = checkpointed(needed.select(cell))
+        stored = self.table.read(where=self.table.during(needed, "day"))
+        return attach(stored.select(*arrivals.columns, self._day), needed, cell, "left_semi")
+
+    def _index_last_refresh(self) -> None:
+        """Count the new rows of the previous refresh, which is all that the index can lack."""
+        index, version = self._index, self.table.version()
+        if index.version() >= version:
+            return
+        added = self.table.changes(version).where(F.col(STATE) == NEW)
+        counts = added.groupBy(*self.timeline.keys, self._day).agg(F.count("*").alias("row_count"))
+        if index.version() >= 0:
+            counts = checkpointed(counts)
+            with_earlier = counts.unionByName(index.matching(counts))
+            counts = with_earlier.groupBy(*index.key).agg(F.sum("row_count").alias("row_count"))
+        index.upsert(counts, version)
+
+    @property
+    def _index(self) -> KeyedTable:
+        return self.lake.table(f"{self.name}_days", (*self.timeline.keys, "day"), "day")
+
+    @property
+    def _day(self) -> Column:
+        return F.col(self.timeline.time).cast("date").alias("day")

@@ -30,11 +30,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are <= ``value``, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))))
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def double_literal(value: float | None) -> str:
+    """``value`` as an SQL literal that reads back as exactly the same double."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"

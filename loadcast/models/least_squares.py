@@ -1,8 +1,8 @@
 """Least squares with an intercept and no penalty, for a whole table or for each of its groups.
 
 Spark reduces the rows to means and covariances, and only that small system is solved with NumPy.
-Unlike an iterative solver this is exact for constant or dependent features, and one pass over the
-rows serves any number of groups, folds or months.
+Unlike an iterative solver this is exact for constant or dependent features, and one measurement of
+the rows serves any number of series, folds or months.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from loadcast.functions.values import quoted
 from loadcast.models import normal_equations
+from loadcast.models.moments import Moments, measure, measure_groups, pooled
 from loadcast.operators.lookup import attach
 from loadcast.session import small_table
 
@@ -37,80 +37,48 @@ class LinearFit:
     weights: dict[str, float]
     intercept: float
 
+    @classmethod
+    def solve(cls, moments: Moments, features: Sequence[str], label: str) -> LinearFit:
+        """The best fit on the rows that ``moments`` describe."""
+        chosen = moments.select([*features, label])
+        solutions = normal_equations.solve(chosen.means[None], chosen.covariances[None])
+        *weights, intercept = solutions[0].tolist()
+        return cls(dict(zip(features, weights)), intercept)
+
     def predict(self, value_of: Callable[[str], Column] = F.col) -> Column:
         """The prediction from each feature's column; null if any of them is."""
         terms = (value_of(name) * weight for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
 
-@dataclass(frozen=True)
-class Moments:
-    """The count, means and population covariances of some rows. They add up across groups."""
-
-    count: int
-    means: np.ndarray
-    covariances: np.ndarray
-
-    def __add__(self, other: Moments) -> Moments:
-        count = self.count + other.count
-        share, gap = other.count / count, other.means - self.means
-        within = (1 - share) * self.covariances + share * other.covariances
-        between = share * (1 - share) * np.outer(gap, gap)
-        return Moments(count, self.means + share * gap, within + between)
-
-    def coefficients(self) -> list[float]:
-        """The weights and then the intercept that best predict the last column."""
-        return normal_equations.solve(self.means[None], self.covariances[None])[0].tolist()
-
-
 def fit_least_squares(
     df: DataFrame, features: Sequence[str], label: str, weight: str | None = None
 ) -> LinearFit | None:
-    """One fit over the rows that have the label and all features; ``None`` if there are none.
-
-    ``df`` is read twice: for its means, and for the products of the centred values.
-    """
-    columns = [quoted(name) for name in (*features, label)]
-    rows = df.dropna(subset=[*features, label]).withColumn("_w", df[weight] if weight else F.lit(1))
-    count, *means = rows.selectExpr(
-        "sum(_w)", *(f"sum(_w * double({column})) / sum(_w)" for column in columns)
-    ).first()
-    if not count:
-        return None
-
-    # One group per row of the covariance matrix keeps the aggregate narrow enough to compile well.
-    names = [f"_{index}" for index in range(len(columns))]
-    centred = rows.selectExpr(
-        "_w", *(f"{c} - {mean!r}D AS {name}" for c, mean, name in zip(columns, means, names))
-    )
-    products = (
-        centred.select("*", F.posexplode(F.array(*names)))
-        .groupBy("pos")
-        .agg(*(F.expr(f"sum(_w * col * {name})") for name in ("1", *names)))
-    )
-    sums = np.array(sorted(products.collect()))[:, 1:] / count
-    drift = sums[:, 0]
-    moments = Moments(count, np.array(means) + drift, sums[:, 1:] - np.outer(drift, drift))
-    *weights, intercept = moments.coefficients()
-    return LinearFit(dict(zip(features, weights)), intercept)
+    """One fit over the rows that have the label and all features; ``None`` if there are none."""
+    moments = measure(df, [*features, label], weight)
+    return moments and LinearFit.solve(moments, features, label)
 
 
 def predict_per_key(
     df: DataFrame, training: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
 ) -> DataFrame:
     """Fit each key on its ``training`` rows and predict its rows in ``df``; other keys drop out."""
-    width = len(features) + 1
+    columns = [*features, label]
+    width = len(columns)
 
     @F.pandas_udf("array<double>")
     def coefficients(means: pd.Series, covariances: pd.Series) -> pd.Series:
         matrices = np.stack(covariances.to_numpy()).reshape(-1, width, width)
         return pd.Series(list(normal_equations.solve(np.stack(means.to_numpy()), matrices)))
 
-    solved = _moments_by(training, keys, [*features, label]).withColumn(
-        "_solution", coefficients("means", "covariances")
+    covariances = (F.covar_pop(*sorted((a, b))) for a in columns for b in columns)
+    solution = coefficients(F.array(*map(F.avg, columns)), F.array(*covariances))
+    solved = training.dropna(subset=columns).groupBy(*keys).agg(
+        F.count("*").alias(TRAIN_COUNT), solution.alias("_solution")
     )
     unpacked = (F.col("_solution")[i].alias(n) for i, n in enumerate(_coefficient_names(features)))
-    return _apply(df, solved.select(*keys, TRAIN_COUNT, *unpacked), keys, features)
+    fits = solved.select(*keys, TRAIN_COUNT, *unpacked)
+    return _with_prediction(attach(df, fits, keys, "inner"), features)
 
 
 def predict_from_other_groups(
@@ -122,47 +90,30 @@ def predict_from_other_groups(
 ) -> DataFrame:
     """Predict each group with a fit on the groups for which ``learns_from(group, other)`` holds.
 
-    Meant for a few groups, such as folds or months: their moments are collected. A group with
+    Meant for groups whose number doesn't grow with the rows, such as folds or months. A group with
     nothing to learn from drops out.
     """
-    width = len(features) + 1
-    measured = _moments_by(df, [group], [*features, label]).collect()
-    moments = {
-        value: Moments(count, np.array(means), np.reshape(covariances, (width, width)))
-        for value, count, means, covariances in measured
-    }
+    moments = measure_groups(df, group, [*features, label])
     fits = []
     for value in moments:
-        teachers = [moments[other] for other in sorted(moments) if learns_from(value, other)]
-        if teachers:
-            pooled = sum(teachers[1:], teachers[0])
-            fits.append((value, pooled.count, *pooled.coefficients()))
+        if known := pooled(moments[other] for other in moments if learns_from(value, other)):
+            fit = LinearFit.solve(known, features, label)
+            fits.append((value, known.count, *fit.weights.values(), fit.intercept))
 
     schema = StructType([
         df.schema[group],
         StructField(TRAIN_COUNT, LongType()),
         *(StructField(name, DoubleType()) for name in _coefficient_names(features)),
     ])
-    return _apply(df, small_table(df.sparkSession, fits, schema), [group], features)
-
-
-def _moments_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    covariances = (F.covar_pop(*sorted((a, b))) for a in columns for b in columns)
-    return df.dropna(subset=list(columns)).groupBy(*keys).agg(
-        F.count("*").alias(TRAIN_COUNT),
-        F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*covariances).alias("covariances"),
-    )
+    per_group = F.broadcast(small_table(df.sparkSession, fits, schema))
+    return _with_prediction(df.join(per_group, group), features)
 
 
 def _coefficient_names(features: Sequence[str]) -> list[str]:
     return [*(f"_weight_{name}" for name in features), "_intercept"]
 
 
-def _apply(
-    df: DataFrame, fits: DataFrame, keys: Sequence[str], features: Sequence[str]
-) -> DataFrame:
+def _with_prediction(fitted: DataFrame, features: Sequence[str]) -> DataFrame:
     *weights, intercept = names = _coefficient_names(features)
     terms = (F.col(feature) * F.col(weight) for feature, weight in zip(features, weights))
-    fitted = attach(df, fits, keys, "inner")
     return fitted.withColumn(PREDICTION, sum(terms, F.col(intercept))).drop(*names)

@@ -9,117 +9,110 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from loadcast.functions.times import EXACT_JSON_TIMES
-from loadcast.functions.values import count_at_most
+from loadcast.operators.search import SortedList
 from loadcast.operators.timeline import Timeline
+from loadcast.session import checkpointed
+from loadcast.settings import MIN_BLOCK_ROWS, shuffle_width
 
 BLOCK = "_block"
 BORROWED = "_borrowed"
 
-MIN_BLOCK_ROWS_SETTING = "spark.loadcast.minBlockRows"
-MIN_BLOCK_ROWS = 20_000
-MAX_BLOCKS = 32_768
+MAX_CUTS = 16_384
 BLOCKS_PER_PARTITION = 2
 
-# A block is sampled this many times as often as its overlap, which keeps the overlap near 6%.
-SAMPLES_PER_LOOKBACK = 16
+# A block borrows about one row in 4 from the one before if it is small, and one in 16 if it is not.
+MOST_OVERLAP, USUAL_OVERLAP = 4, 16
 MIN_SAMPLES_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Where the series of a table are cut.
+    """Where the series of a table are cut. Blocks are numbered in sort order.
 
-    ``fences`` is a sorted array literal with two positions per cut: where the rows that the next
-    block borrows begin, and where that block itself begins. Blocks are numbered in sort order.
+    ``fences`` has two positions per cut: where the rows that the next block borrows begin, and
+    where that block itself begins. ``cut_series`` holds the key hashes of the series with a cut.
     """
 
     timeline: Timeline
-    cut_count: int = 0
-    fences: Column | None = None
+    fences: SortedList
+    cut_series: frozenset[int]
 
     @classmethod
     def plan(cls, df: DataFrame, timeline: Timeline, lookback: int = 0) -> Blocks:
         """Choose the cuts of ``df``, leaving each block at least ``lookback`` rows to borrow."""
-        block_rows = _block_rows(df, timeline)
-        if block_rows is None:
-            return cls(timeline)
-
-        # The sample has about MAX_BLOCKS * per_block rows at most, however large the table is.
-        per_block = max(SAMPLES_PER_LOOKBACK * lookback, MIN_SAMPLES_PER_BLOCK)
-        per_block = min(per_block, max(block_rows, lookback + 1))
-        ordered = Window.partitionBy(*timeline.keys).orderBy(*timeline.order)
-        position = F.struct(*timeline.columns)
-        fences = (
-            _sample(df, timeline, one_in=block_rows / per_block)
-            .select(
-                F.row_number().over(ordered).alias("rank"),
-                # Sampled rows are real rows, so at least ``lookback`` rows lie between these two.
-                F.array(F.lag(position, lookback).over(ordered), position).alias("pair"),
-            )
-            .where(F.col("rank") % per_block == 0)
-            .select(F.explode("pair").alias("fence"))
-        )
-        count, text = fences.agg(
-            F.count("*"), F.to_json(F.sort_array(F.collect_list("fence")), EXACT_JSON_TIMES)
-        ).first()
-        array_type = ArrayType(fences.schema["fence"].dataType)
-        literal = F.from_json(F.lit(text), array_type, {**EXACT_JSON_TIMES, "mode": "FAILFAST"})
-        return cls(timeline, count // 2, literal)
+        positions = df.select(*timeline.columns)
+        cuts = _choose_cuts(positions, timeline, lookback)
+        fences = [fence for cut in cuts for fence in (cut.overlap_start, cut.block_start)]
+        cut_series = frozenset(cut.series for cut in cuts)
+        return cls(timeline, SortedList(fences, positions.schema), cut_series)
+
+    @property
+    def count(self) -> int:
+        """How many block numbers are in use."""
+        return len(self.fences.items) // 2 + 1
 
     def label(self, df: DataFrame) -> DataFrame:
-        """Add the number of each row's block."""
-        return df.withColumn(BLOCK, F.shiftright(self._fences_passed(), 1))
-
-    def label_with_overlap(self, df: DataFrame) -> DataFrame:
-        """Like :meth:`label`, and copy the rows just before a cut into the next block."""
-        if not self.cut_count:
-            return self.label(df).withColumn(BORROWED, F.lit(False))
-        passed = F.col("_passed")
+        """Add each row's block, and copy the rows just before a cut into the next as borrowed."""
+        if not self.cut_series:
+            return df.withColumns({BLOCK: F.lit(0), BORROWED: F.lit(False)})
+        passed = F.col("_fences_passed")
         home, last = F.shiftright(passed, 1), F.shiftright(passed + 1, 1)
         return (
-            df.withColumn("_passed", self._fences_passed())
+            self.fences.with_place(df, F.struct(*self.timeline.columns), "_fences_passed")
             .withColumn(BLOCK, F.explode(F.sequence(home, last)))
             .withColumn(BORROWED, F.col(BLOCK) != home)
-            .drop("_passed")
+            .drop("_fences_passed")
         )
 
+    def may_be_cut(self) -> Column:
+        """A condition that holds for the rows of every series with more than one block."""
+        return F.expr(f"{_series_hash(self.timeline)} IN ({', '.join(map(str, self.cut_series))})")
+
     def of_cut_series(self, spark: SparkSession) -> DataFrame:
-        """The keys and number of each block of a series that is cut: at most two rows per cut."""
-        fences = spark.range(1, numPartitions=1).select(F.posexplode(self.fences))
+        """The keys and number of the blocks on either side of each cut."""
+        fences = spark.range(1, numPartitions=1).select(F.posexplode(self.fences.literal()))
         keys = [F.col("col")[key].alias(key) for key in self.timeline.keys]
-        return fences.select(*keys, F.shiftright(F.col("pos") + 1, 1).alias(BLOCK)).distinct()
-
-    def _fences_passed(self) -> Column:
-        if not self.cut_count:
-            return F.lit(0)
-        return count_at_most(self.fences, 2 * self.cut_count, F.struct(*self.timeline.columns))
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which the session can spread a shuffle."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _sample(df: DataFrame, timeline: Timeline, one_in: float) -> DataFrame:
-    """A repeatable sample of positions. Being a plain filter, it is pushed below joins."""
-    scale = 1 << 32
-    drawn = F.pmod(F.xxhash64(*timeline.columns), F.lit(scale)) < scale / one_in
-    return df.where(drawn).select(*timeline.columns)
-
-
-def _block_rows(df: DataFrame, timeline: Timeline) -> int | None:
-    """The block size that fills the cluster, or ``None`` if no series is longer than that."""
-    spark = df.sparkSession
-    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    one_in = max(smallest // MIN_SAMPLES_PER_BLOCK, 1)
-    sizes = _sample(df, timeline, one_in).groupBy(*timeline.keys).agg(F.count("*").alias("_rows"))
-    total, longest = (one_in * (n or 0) for n in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
-    wanted_blocks = min(BLOCKS_PER_PARTITION * shuffle_width(spark), MAX_BLOCKS)
-    block_rows = max(total // wanted_blocks, smallest)
-    return block_rows if longest > block_rows else None
+        return fences.select(*keys, F.shiftright(F.col("pos") + 1, 1).alias(BLOCK))
+
+
+def _choose_cuts(positions: DataFrame, timeline: Timeline, lookback: int) -> list[Row]:
+    """Cuts, in sort order, that give the cluster a few blocks per shuffle partition."""
+    spark = positions.sparkSession
+    smallest = MIN_BLOCK_ROWS.of(spark)
+    one_in = max(smallest / max(MOST_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK), 1)
+    sample = checkpointed(_sample(positions, one_in))
+    sampled = sample.count()
+
+    wanted_blocks = min(BLOCKS_PER_PARTITION * shuffle_width(spark), MAX_CUTS // 2)
+    available = max(sampled // wanted_blocks, round(smallest / one_in), lookback + 1)
+    if sampled <= available:
+        return []
+
+    # Thinning leaves wanted_blocks * per_block rows, however large the table is.
+    per_block = min(available, max(USUAL_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK))
+    ordered = Window.partitionBy(*timeline.keys).orderBy(*timeline.order)
+    position = F.struct(*timeline.columns)
+    ranked = _sample(sample, one_in * available / per_block).select(
+        F.expr(_series_hash(timeline)).alias("series"),
+        F.row_number().over(ordered).alias("rank"),
+        # Sampled rows are real rows, so at least ``lookback`` rows lie between these two.
+        F.lag(position, lookback).over(ordered).alias("overlap_start"),
+        position.alias("block_start"),
+    )
+    cuts = ranked.where(F.col("rank") % per_block == 0).orderBy("block_start").limit(MAX_CUTS)
+    as_text = (F.to_json(c, EXACT_JSON_TIMES).alias(c) for c in ("overlap_start", "block_start"))
+    return cuts.select("series", *as_text).collect()
+
+
+def _sample(positions: DataFrame, one_in: float) -> DataFrame:
+    """A repeatable sample, which holds every sparser one. As a filter it runs at the scan."""
+    scale = 1 << 48
+    return positions.where(F.pmod(F.xxhash64(*positions.columns), F.lit(scale)) < scale / one_in)
+
+
+def _series_hash(timeline: Timeline) -> str:
+    return f"xxhash64(0, {', '.join(timeline.keys)})" if timeline.keys else "0L"

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.energy import INTENSITY_NAMES
@@ -14,7 +14,7 @@ from loadcast.operators.lookup import attach
 from loadcast.operators.roles import normalize_weather
 from loadcast.operators.selection import first_rows
 from loadcast.operators.time_joins import AsOf, interval_coverage
-from loadcast.operators.timeline import OBSERVATIONS
+from loadcast.operators.timeline import OBSERVATIONS, Timeline
 
 CITY = ("city_id",)
 WEATHER_SHELF_LIFE = timedelta(hours=3)
@@ -42,8 +42,9 @@ def join_at_same_time(
 
 
 def attach_first_observation(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Give every reading the columns it lacks from its city's earliest observation."""
-    first = first_rows(weather, OBSERVATIONS, 1, "_rank").drop("_rank")
+    """Give every reading the columns it lacks from its city's first observation, by time and id."""
+    order = OBSERVATIONS if "ts" in weather.columns else Timeline(CITY, "obs_id")
+    first = first_rows(weather, order, 1, "_rank").drop("_rank")
     added = [name for name in first.columns if name not in readings.columns]
     return attach(readings, first.select(*CITY, *added), CITY)
 
@@ -54,13 +55,12 @@ def weather_means(weather: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     values = {name: F.col(name) for name in MEASURES if name in standard.columns}
     if "temperature" in values:
         values |= degree_days(values["temperature"])
-    return standard.groupBy(*keys).agg(*(F.avg(v).alias(name) for name, v in values.items()))
+    return _means(standard, keys, values)
 
 
 def carbon_means(carbon: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     """Mean intensities per city, over all versions of all intervals."""
-    present = [name for name in INTENSITY_NAMES if name in carbon.columns]
-    return carbon.groupBy(*keys).agg(*(F.avg(name).alias(name) for name in present))
+    return _means(carbon, keys, {c: F.col(c) for c in INTENSITY_NAMES if c in carbon.columns})
 
 
 def attach_climate(readings: DataFrame, weather: DataFrame, carbon: DataFrame) -> DataFrame:
@@ -69,6 +69,21 @@ def attach_climate(readings: DataFrame, weather: DataFrame, carbon: DataFrame) -
     return attach(readings, climate, CITY)
 
 
+def with_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Join the observations of each reading's instant; if they have no ``ts``, the first one."""
+    standard = normalize_weather(weather)
+    if "ts" in standard.columns:
+        return join_at_same_time(readings, standard, "ts", "_weather")
+    return attach_first_observation(readings, standard)
+
+
+def with_carbon(readings: DataFrame, carbon: DataFrame) -> DataFrame:
+    """Join the carbon rows of each reading's instant; if they have no ``ts``, their means."""
+    if "ts" in carbon.columns:
+        return join_at_same_time(readings, carbon, "ts", "_carbon")
+    return attach(readings, carbon_means(carbon), CITY)
+
+
 def recent_weather(weather: DataFrame, tolerance: timedelta = WEATHER_SHELF_LIFE) -> AsOf:
     """Observations as a side of an as-of join by city."""
     return AsOf(weather, OBSERVATIONS, tolerance)
@@ -78,3 +93,8 @@ def carbon_in_force(carbon: DataFrame) -> AsOf:
     """The last-fetched interval covering each instant, as a side of an as-of join by city."""
     version = ["fetched_at", "interval_id"]
     return interval_coverage(carbon, CITY, "datetime_from", "datetime_to", version)
+
+
+def _means(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    means = [F.avg(value).alias(name) for name, value in values.items()]
+    return df.groupBy(*keys).agg(*means) if means else df.select(*keys).distinct()

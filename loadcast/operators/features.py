@@ -32,6 +32,9 @@ DAY_ROWS, WEEK_ROWS = 24, 168
 LAG_ROWS = (1, DAY_ROWS, WEEK_ROWS)
 MEAN_ROWS = (DAY_ROWS, WEEK_ROWS)
 
+# What orders the rows of one instant in the wide table, as far as it has these columns.
+ROW_IDS = ("reading_id", "obs_id", "interval_id")
+
 # Quartile flags say little about a series of this many rows or fewer, and are null there.
 TOO_SHORT_FOR_QUARTILES = 100
 
@@ -63,8 +66,7 @@ def lags(column: str, prefix: str, rows: Sequence[int] = LAG_ROWS) -> dict[str,
 
 def rolling_means(column: str, prefix: str, *, current: bool = True) -> dict[str, RowFeature]:
     """``<prefix>_ma_<n>h``: the mean of ``n`` rows, up to the ``current`` one or the one before."""
-    frame = windows.rolling if current else windows.preceding
-    return {f"{prefix}_ma_{n}h": frame(F.avg, column, n) for n in MEAN_ROWS}
+    return {f"{prefix}_ma_{n}h": windows.Frame(column, n, current).mean() for n in MEAN_ROWS}
 
 
 def demand_lags(column: str) -> dict[str, RowFeature]:
@@ -74,7 +76,7 @@ def demand_lags(column: str) -> dict[str, RowFeature]:
 
 def demand_rolling_stats(column: str) -> dict[str, RowFeature]:
     """Rolling means and volatility of demand."""
-    volatility = windows.rolling(F.stddev_samp, column, DAY_ROWS)
+    volatility = windows.Frame(column, DAY_ROWS).std()
     return {**rolling_means(column, "demand"), "demand_std_24h": volatility}
 
 
@@ -121,10 +123,9 @@ def with_calendar(
 
 
 def full_features(history: History) -> DataFrame:
-    """The wide feature table: one row per timed reading and observation made at its instant."""
+    """The wide feature table: one row per timed reading and match made at its instant."""
     readings = history.readings.where(F.isnotnull("ts")).withColumn("demand_current", F.col("nd"))
-    paired = enrich.join_at_same_time(readings, normalize_weather(history.weather), "ts", "_weather")
-    paired = attach(paired, enrich.carbon_means(history.carbon), enrich.CITY)
+    paired = enrich.with_carbon(enrich.with_weather(readings, history.weather), history.carbon)
 
     available = paired.columns
     by_row = {
@@ -133,7 +134,7 @@ def full_features(history: History) -> DataFrame:
         **demand_lags("demand_current"),
         **demand_rolling_stats("demand_current"),
     }
-    pairs = replace(READINGS, tiebreak=("reading_id", "obs_id"))
+    pairs = replace(READINGS, tiebreak=tuple(name for name in ROW_IDS if name in available))
     blocks = Blocks.plan(readings, READINGS, windows.lookback_of(by_row))
     windowed = staged(with_row_features(paired, pairs, by_row, blocks=blocks))
 
@@ -145,8 +146,9 @@ def full_features(history: History) -> DataFrame:
         **energy.forecast_errors(available),
     })
     flagged = with_quartile_flags(derived, pairs.keys, "demand_current").drop("q25", "q75")
-    filled = fill_with_medians(flagged, pairs.keys, columns_of_type(flagged, "double"))
-    filled = fill_with_modes(filled, pairs.keys, columns_of_type(filled, "string"))
+    values = flagged.drop(*ROW_IDS, *pairs.keys, *enrich.CITY)
+    filled = fill_with_medians(flagged, pairs.keys, columns_of_type(values, "double"))
+    filled = fill_with_modes(filled, pairs.keys, columns_of_type(values, "string"))
     return with_calendar(filled, history.holidays)
 
 

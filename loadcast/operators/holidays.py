@@ -13,9 +13,11 @@ from dateutil.easter import easter
 from dateutil.relativedelta import MO, relativedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from loadcast.functions.calendar import SATURDAY
-from loadcast.functions.values import count_at_most, flag
+from loadcast.functions.values import flag
+from loadcast.operators.search import SortedList
 from loadcast.session import small_table
 
 
@@ -34,10 +36,11 @@ def with_school_term(df: DataFrame, terms: DataFrame, time: str = "ts") -> DataF
 def with_days_to_holiday(df: DataFrame, holidays: DataFrame, time: str = "ts") -> DataFrame:
     """Add ``days_to_holiday``: 0 on a holiday, and null after the calendar's last one."""
     (known,) = holidays.agg(F.sort_array(F.collect_set(F.unix_date("holiday_date")))).first()
-    calendar = F.lit(known).cast("array<int>")
+    calendar = SortedList([str(day) for day in known], IntegerType())
     today = F.unix_date(F.col(time).cast("date"))
-    upcoming = F.get(calendar, count_at_most(calendar, len(known), today - 1))
-    return df.withColumn("days_to_holiday", upcoming - today)
+    placed = calendar.with_place(df, today - 1, "_holidays_past")
+    upcoming = F.get(calendar.literal(), "_holidays_past")
+    return placed.withColumn("days_to_holiday", upcoming - today).drop("_holidays_past")
 
 
 def bank_holidays(

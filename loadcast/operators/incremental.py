@@ -66,13 +66,14 @@ class FeatureStore:
         arrivals = checkpointed(arrivals)
         stored = self._stored_near(arrivals).select(*arrivals.columns, F.lit(False).alias("_new"))
         together = stored.unionByName(arrivals.withColumn("_new", F.lit(True)))
-        rows = checkpointed(together.groupBy(arrivals.columns).agg(F.min("_new").alias("_new")))
+        only_arrived = F.when(F.min("_new"), True).alias("_new")
+        rows = checkpointed(together.groupBy(arrivals.columns).agg(only_arrived))
 
-        after_new = windows.preceding(F.max, "_new", windows.lookback_of(self.features))
-        by_row = {**self.features, "_after_new": after_new}
-        state = F.when(F.col("_new"), NEW).when(F.col("_after_new"), RECOMPUTED)
+        in_reach = windows.Frame("_new", windows.lookback_of(self.features), current=False)
+        by_row = {**self.features, "_new_in_reach": in_reach.count()}
+        state = F.when(F.col("_new"), NEW).when(F.col("_new_in_reach") > 0, RECOMPUTED)
         rebuilt = windows.with_row_features(rows, self.timeline, by_row).withColumn(STATE, state)
-        return rebuilt.dropna(subset=STATE).drop("_new", "_after_new")
+        return rebuilt.dropna(subset=STATE).drop("_new", "_new_in_reach")
 
     def _stored_near(self, arrivals: DataFrame) -> DataFrame:
         """The stored rows of every day that is within ``lookback`` rows of an arrival's day."""

@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.values import columns_of_type
-from loadcast.operators.blocks import shuffle_width
 from loadcast.session import checkpointed
-
-BROADCAST_BYTES_SETTING = "spark.loadcast.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
+from loadcast.settings import BROADCAST_BYTES, shuffle_width
 
 HOT_KEY_SAMPLE_ONE_IN = 100
 
@@ -31,8 +28,7 @@ def attach(
         return rows.withColumn("_lookup", only_row).select(*rows.columns, "_lookup.*")
 
     lookup = checkpointed(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
+    if _size_in_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
         joined = _salted_join(rows, lookup, list(keys), how)

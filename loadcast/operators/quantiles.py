@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.values import quoted
 from loadcast.operators.lookup import attach
-from loadcast.operators.running import Span, running_sum, with_running
+from loadcast.operators.running import running_sum, with_running
 from loadcast.operators.timeline import Timeline
 from loadcast.session import checkpointed
-
-# The longest series whose values are sorted in the memory of one task.
-IN_MEMORY_ROWS_SETTING = "spark.loadcast.inMemoryQuantileRows"
-IN_MEMORY_ROWS = 50_000
+from loadcast.settings import IN_MEMORY_QUANTILE_ROWS
 
 # The sketch's rank error is at most 1 / accuracy.
 SKETCH_ACCURACY = 1_000
 
+# Bins are logarithmic and about 0.4% wide, so that all doubles together fill fewer than 400,000.
+BINS_PER_LOG_UNIT = 256
+
 _ROWS = "_rows"
 
 
@@ -40,27 +42,25 @@ def exact_quantiles(
     """One row per key with the ``wanted`` quantiles, interpolated linearly; null without values.
 
     Series are counted first. The values of an ordinary one are sorted in memory; those of a longer
-    one are tallied and ranked across tasks. ``df`` is read more than once. ``size_as`` names an
-    extra column for the series' number of rows.
+    one are narrowed down across tasks. Rows with a null key belong to no series. ``df`` is read
+    more than once. ``size_as`` names an extra column for the series' number of rows.
     """
-    limit = int(df.sparkSession.conf.get(IN_MEMORY_ROWS_SETTING, str(IN_MEMORY_ROWS)))
     columns = list(dict.fromkeys(quantile.column for quantile in wanted.values()))
     values = df.selectExpr(*keys, *(f"double({quoted(c)}) AS {quoted(c)}" for c in columns))
+    values = values.dropna(subset=list(keys))
 
     sizes = values.groupBy(*keys).agg(F.count("*").alias(_ROWS))
-    long_series = checkpointed(sizes.where(F.col(_ROWS) > limit))
+    too_long = F.col(_ROWS) > IN_MEMORY_QUANTILE_ROWS.of(df.sparkSession)
+    long_series = checkpointed(sizes.where(too_long))
     if long_series.isEmpty():
         found = _sort_in_memory(values, keys, columns, wanted)
     elif not keys:
-        found = _rank_across_tasks(values, keys, columns, wanted)
+        found = _narrow_down(values, long_series, keys, columns, wanted)
     else:
-        # Matching on a hash also finds a long series whose key is null. A collision would only
-        # send a short series the long way.
-        key_hash = F.xxhash64(*keys).alias("_hash")
-        long_hashes = long_series.select(key_hash, F.lit(True).alias("_long")).distinct()
-        marked = attach(values.select("*", key_hash), long_hashes, ["_hash"])
-        short = _sort_in_memory(marked.where(F.isnull("_long")), keys, columns, wanted)
-        found = short.unionByName(_rank_across_tasks(marked.where("_long"), keys, columns, wanted))
+        marked, is_long = attach(values, long_series, keys), F.isnotnull(_ROWS)
+        found = _sort_in_memory(marked.where(~is_long), keys, columns, wanted).unionByName(
+            _narrow_down(marked.where(is_long), long_series, keys, columns, wanted)
+        )
     return _name_size(found, size_as)
 
 
@@ -104,38 +104,55 @@ def _sort_in_memory(
     return grouped.selectExpr(*keys, _ROWS, *picks)
 
 
-def _rank_across_tasks(
-    values: DataFrame, keys: Sequence[str], columns: list[str], wanted: Mapping[str, Quantile]
+def _narrow_down(
+    values: DataFrame,
+    sizes: DataFrame,
+    keys: Sequence[str],
+    columns: list[str],
+    wanted: Mapping[str, Quantile],
 ) -> DataFrame:
-    cells = F.posexplode(F.array(*map(quoted, columns))).alias("_column", "_value")
-    tallies = values.select(*keys, cells).groupBy(*keys, "_column", "_value").count()
-    copies = F.when(F.isnull("_value"), 0).otherwise(F.col("count"))
-    ranked = with_running(
-        checkpointed(tallies),
-        Timeline((*keys, "_column"), "_value"),
-        {
-            "_up_to": running_sum(copies),
-            "_total": running_sum(copies, Span.WHOLE),
-            _ROWS: running_sum(F.col("count"), Span.WHOLE),
-        },
-    )
+    """Count the values by bin, then rank only those in the few bins that hold a wanted position.
 
-    # A value holds the ranks from _up_to - copies to _up_to - 1, counted from 0.
+    Both passes aggregate before they shuffle, so the rows themselves never move.
+    """
     fractions = sorted({float(quantile.fraction) for quantile in wanted.values()})
-    position, up_to = F.col("_position"), F.col("_up_to")
-    is_neighbour = (up_to > F.floor(position)) & (up_to - copies <= F.ceil(position))
-    between = F.expr(_interpolated("min(_value)", "max(_value)", "max(_position)"))
-    found = (
-        ranked.withColumn("_fraction", F.explode(F.lit(fractions)))
-        .withColumn("_position", (F.col("_total") - 1) * F.col("_fraction"))
-        .where(is_neighbour | F.isnull("_value"))
-        .groupBy(*keys, _ROWS, "_column", "_fraction")
-        .agg(between.alias("_found"))
+    value, one_bin = F.col("_value"), (*keys, "_column", "_bin")
+    cells = (
+        values.select(*keys, F.posexplode(F.array(*map(quoted, columns))).alias("_column", "_value"))
+        .where(value.isNotNull())
+        .withColumn("_bin", (F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT).cast("int"))
+    )
+    candidates = attach(cells, _bins_holding(cells, keys, fractions), one_bin, "inner")
+    tallies = checkpointed(candidates.groupBy(candidates.columns).agg(F.count("*").alias("_count")))
+    ranked = with_running(tallies, Timeline(one_bin, "_value"), {"_up_to": running_sum(F.col("_count"))})
+
+    neighbours = (
+        ranked.withColumn("_below", F.col("_below") + F.col("_up_to") - F.col("_count"))
+        .withColumn("_fraction", F.explode(F.lit(fractions)))
+        .where(_holds_neighbour(F.col("_fraction")))
     )
-    entries = F.collect_list(F.struct(F.array("_column", "_fraction"), "_found"))
+    between = _interpolated("min(_value)", "max(_value)", "max((_total - 1) * _fraction)")
+    found = neighbours.groupBy(*keys, "_column", "_fraction").agg(F.expr(between).alias("_found"))
     picks = (
-        f"_found[array({columns.index(column)}D, {at}D)] AS {quoted(name)}"
-        for name, (column, at) in wanted.items()
+        F.expr(f"max(_found) FILTER (WHERE _column = {columns.index(column)} AND _fraction = {at}D)")
+        for column, at in wanted.values()
     )
-    by_series = found.groupBy(*keys, _ROWS).agg(F.map_from_entries(entries).alias("_found"))
-    return by_series.selectExpr(*keys, _ROWS, *picks)
+    by_series = found.unionByName(sizes, allowMissingColumns=True).groupBy(*keys)
+    return by_series.agg(F.max(_ROWS), *picks).toDF(*keys, _ROWS, *wanted)
+
+
+def _bins_holding(cells: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """The bins with a value next to a quantile, and how many values lie below each and in all."""
+    whole = Window.partitionBy(*keys, "_column")
+    bins = cells.groupBy(*keys, "_column", "_bin").agg(F.count("*").alias("_count"))
+    placed = bins.withColumns({
+        "_below": F.sum("_count").over(whole.orderBy("_bin")) - F.col("_count"),
+        "_total": F.sum("_count").over(whole),
+    })
+    return placed.where(reduce(or_, map(_holds_neighbour, fractions))).drop("_count")
+
+
+def _holds_neighbour(fraction: Column | float) -> Column:
+    """Whether the ``_count`` ranks from ``_below`` on include one next to a quantile's position."""
+    position, below = (F.col("_total") - 1) * fraction, F.col("_below")
+    return (below <= F.ceil(position)) & (below + F.col("_count") > F.floor(position))

@@ -45,21 +45,26 @@ def with_synthetic_time(df: DataFrame, load_order: Timeline, name: str = "ts") -
     return numbered.withColumn(name, synthetic_time(F.col("row_no")))
 
 
+def normalize_time(df: DataFrame, names: Sequence[str] = ("ts", *TIME_NAMES)) -> DataFrame:
+    """Add ``ts`` from the first of ``names`` that the table has, if it has any."""
+    time = first_present(names, df.columns)
+    return df if time is None else df.withColumn("ts", _as(df, time, "timestamp_ntz"))
+
+
 def normalize_demand(df: DataFrame, load_order: Timeline | None = None) -> DataFrame:
     """Give a demand table the columns ``ts`` and ``nd``, from whichever columns play these roles.
 
     A table without a time column gets a synthetic one that follows ``load_order``.
     """
     demand = first_present(("nd", *DEMAND_NAMES), df.columns)
-    time = first_present(("ts", *TIME_NAMES), df.columns)
     if demand is None:
         raise NoDataError(f"none of {', '.join(df.columns)} is a demand column")
-    if time is None and load_order is None:
+    typed = normalize_time(df.withColumn("nd", _as(df, demand, "double")))
+    if "ts" in typed.columns:
+        return typed
+    if load_order is None:
         raise NoDataError(f"none of {', '.join(df.columns)} is a time column")
-    df = df.withColumn("nd", _as(df, demand, "double"))
-    if time is None:
-        return with_synthetic_time(df, load_order).drop("row_no")
-    return df.withColumn("ts", _as(df, time, "timestamp_ntz"))
+    return with_synthetic_time(typed, load_order).drop("row_no")
 
 
 def normalize_weather(df: DataFrame) -> DataFrame:

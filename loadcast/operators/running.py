@@ -15,7 +15,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadcast.operators.blocks import BLOCK, Blocks
+from loadcast.operators.blocks import BLOCK, BORROWED, Blocks
 from loadcast.operators.timeline import Timeline
 
 
@@ -61,8 +61,7 @@ def running_max(value: Column, span: Span = Span.SO_FAR) -> Running:
 def with_running(df: DataFrame, timeline: Timeline, columns: Mapping[str, Running]) -> DataFrame:
     """Add the running ``columns`` to every row."""
     blocks = Blocks.plan(df, timeline)
-    labelled = blocks.label(df)
-    return _add_other_blocks(_scan(labelled, timeline, columns), labelled, blocks, columns)
+    return _add_other_blocks(_scan(blocks.label(df), timeline, columns), df, blocks, columns)
 
 
 def with_row_numbers(
@@ -83,43 +82,48 @@ def sorted_and_numbered(df: DataFrame, order: tuple[str, ...], number: str) -> D
     timeline = Timeline((), order[0], order[1:])
     columns = {number: running_sum(F.lit(1))}
     blocks = Blocks.plan(df, timeline)
-    labelled = blocks.label(df)
-    placed = labelled.repartitionById(blocks.cut_count + 1, BLOCK)
-    numbered = _add_other_blocks(_scan(placed, timeline, columns), labelled, blocks, columns)
+    placed = blocks.label(df).repartitionById(blocks.count, BLOCK)
+    numbered = _add_other_blocks(_scan(placed, timeline, columns), df, blocks, columns)
     return numbered.sortWithinPartitions(number)
 
 
 def _scan(labelled: DataFrame, timeline: Timeline, columns: Mapping[str, Running]) -> DataFrame:
     partition = (*timeline.keys, BLOCK)
-    return labelled.withColumns({
+    return labelled.drop(BORROWED).withColumns({
         name: running.aggregate(running.value).over(running.span.window(partition, timeline.order))
         for name, running in columns.items()
     })
 
 
 def _add_other_blocks(
-    scanned: DataFrame, labelled: DataFrame, blocks: Blocks, columns: Mapping[str, Running]
+    scanned: DataFrame, df: DataFrame, blocks: Blocks, columns: Mapping[str, Running]
 ) -> DataFrame:
-    if not blocks.cut_count:
+    if not blocks.cut_series:
         return scanned.drop(BLOCK)
 
     keys = blocks.timeline.keys
-    cut_blocks = blocks.of_cut_series(labelled.sparkSession)
-    values = labelled.select(*keys, BLOCK, *(r.value.alias(name) for name, r in columns.items()))
-    contributing = values.where(reduce(or_, (F.col(name).isNotNull() for name in columns)))
-    totals = (
-        _join_blocks(contributing, cut_blocks, keys, "left_semi")
-        .unionByName(cut_blocks, allowMissingColumns=True)
-        .groupBy(*keys, BLOCK)
-        .agg(*(running.aggregate(F.col(name)).alias(name) for name, running in columns.items()))
+    theirs = {name: f"_of_block_{name}" for name in (*keys, BLOCK, *columns)}
+    carries = _block_totals(df, blocks, columns).select(
+        *keys, BLOCK, *(_carry(name, running, keys) for name, running in columns.items())
     )
-    carried = {name: f"_carried_{name}" for name in columns}
-    carries = totals.select(
-        *keys, BLOCK, *(_carry(name, r, keys).alias(carried[name]) for name, r in columns.items())
+    # One row per block: the limit on the number of cuts bounds what is broadcast.
+    same_block = reduce(and_, (F.col(c).eqNullSafe(F.col(theirs[c])) for c in (*keys, BLOCK)))
+    joined = scanned.join(F.broadcast(carries.toDF(*theirs.values())), same_block, "left")
+    completed = {name: r.combine(F.col(name), F.col(theirs[name])) for name, r in columns.items()}
+    return joined.withColumns(completed).drop(BLOCK, *theirs.values())
+
+
+def _block_totals(df: DataFrame, blocks: Blocks, columns: Mapping[str, Running]) -> DataFrame:
+    """One row per block of the series that are cut, also where a block has no values."""
+    has_value = reduce(or_, (running.value.isNotNull() for running in columns.values()))
+    block = (*blocks.timeline.keys, BLOCK)
+    return (
+        blocks.label(df.where(blocks.may_be_cut() & has_value))
+        .select(*block, *(running.value.alias(name) for name, running in columns.items()))
+        .unionByName(blocks.of_cut_series(df.sparkSession), allowMissingColumns=True)
+        .groupBy(*block)
+        .agg(*(running.aggregate(F.col(name)).alias(name) for name, running in columns.items()))
     )
-    completed = {name: r.combine(F.col(name), F.col(carried[name])) for name, r in columns.items()}
-    joined = _join_blocks(scanned, carries, keys, "left")
-    return joined.withColumns(completed).drop(BLOCK, *carried.values())
 
 
 def _carry(name: str, running: Running, keys: tuple[str, ...]) -> Column:
@@ -132,11 +136,3 @@ def _carry(name: str, running: Running, keys: tuple[str, ...]) -> Column:
     )
     by_span = {Span.SO_FAR: earlier, Span.AHEAD: later, Span.WHOLE: running.combine(earlier, later)}
     return by_span[running.span]
-
-
-def _join_blocks(df: DataFrame, per_block: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
-    """Join a table with one row per block; the limit on the number of blocks bounds its size."""
-    theirs = {name: f"_of_block_{name}" for name in (*keys, BLOCK)}
-    same_block = reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in theirs.items()))
-    small = F.broadcast(per_block.withColumnsRenamed(theirs))
-    return df.join(small, same_block, how).drop(*theirs.values())

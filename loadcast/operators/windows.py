@@ -7,7 +7,8 @@ sort, with long series cut into overlapping blocks.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,13 +16,76 @@ from pyspark.sql import functions as F
 from loadcast.operators.blocks import BLOCK, BORROWED, Blocks
 from loadcast.operators.timeline import Timeline
 
+# Spark adds a sliding frame up anew for every row, so long sums are put together from short ones.
+PIECE_ROWS = 12
+
+OverSeries = Callable[[WindowSpec], Column]
+
 
 @dataclass(frozen=True)
 class RowFeature:
-    """A window expression that reads the current row and at most ``lookback`` rows before it."""
+    """A window expression that reads the current row and at most ``lookback`` rows before it.
+
+    ``helpers`` are window columns that the expression builds on. Features share them by name.
+    """
 
     lookback: int
-    over: Callable[[WindowSpec], Column]
+    over: OverSeries
+    helpers: Mapping[str, OverSeries] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Frame:
+    """The non-null values of ``column`` in ``rows`` rows, up to the current row or the one before."""
+
+    column: str
+    rows: int
+    current: bool = True
+
+    def count(self) -> RowFeature:
+        """How many values there are."""
+        seen = f"_seen_{self.column}"
+
+        def so_far(series: WindowSpec) -> Column:
+            return F.count(self.column).over(series.rowsBetween(Window.unboundedPreceding, 0))
+
+        def over(series: WindowSpec) -> Column:
+            before_frame = F.lag(seen, self._oldest + 1, 0).over(series)
+            return F.lag(seen, self._newest, 0).over(series) - before_frame
+
+        return RowFeature(self._oldest, over, {seen: so_far})
+
+    def mean(self) -> RowFeature:
+        """Their mean. No value is ever subtracted, so a spike leaves no trace once it has passed."""
+        end = self._oldest + 1
+        pieces = {back: min(PIECE_ROWS, end - back) for back in range(self._newest, end, PIECE_ROWS)}
+        names = {length: f"_sum_{length}_{self.column}" for length in pieces.values()}
+        count = self.count()
+
+        def piece_sum(length: int, series: WindowSpec) -> Column:
+            return F.zeroifnull(F.sum(self.column).over(series.rowsBetween(1 - length, 0)))
+
+        def over(series: WindowSpec) -> Column:
+            sums = (F.lag(names[length], back, 0).over(series) for back, length in pieces.items())
+            return F.try_divide(sum(sums), count.over(series))
+
+        helpers = {name: partial(piece_sum, length) for length, name in names.items()}
+        return RowFeature(self._oldest, over, {**helpers, **count.helpers})
+
+    def std(self) -> RowFeature:
+        """Their sample standard deviation."""
+        bounds = (-self._oldest, -self._newest)
+        return RowFeature(
+            self._oldest, lambda series: F.stddev_samp(self.column).over(series.rowsBetween(*bounds))
+        )
+
+    @property
+    def _newest(self) -> int:
+        return 0 if self.current else 1
+
+    @property
+    def _oldest(self) -> int:
+        return self._newest + self.rows - 1
 
 
 def lag(column: str, rows: int) -> RowFeature:
@@ -34,24 +98,15 @@ def change(column: str, rows: int = 1) -> RowFeature:
     return RowFeature(rows, lambda series: F.col(column) - F.lag(column, rows).over(series))
 
 
-def rolling(aggregate: Callable[[str], Column], column: str, rows: int) -> RowFeature:
-    """An aggregate over the last ``rows`` rows, the current one included."""
-    return RowFeature(
-        rows - 1, lambda series: aggregate(column).over(series.rowsBetween(1 - rows, 0))
-    )
-
-
-def preceding(aggregate: Callable[[str], Column], column: str, rows: int) -> RowFeature:
-    """An aggregate over the ``rows`` rows before the current one, which it never sees."""
-    return RowFeature(rows, lambda series: aggregate(column).over(series.rowsBetween(-rows, -1)))
-
-
 def anomaly_score(column: str, rows: int) -> RowFeature:
     """The z-score against the ``rows`` preceding rows; null unless they vary."""
-    mean, spread = preceding(F.avg, column, rows), preceding(F.stddev_samp, column, rows)
-    return RowFeature(
-        rows, lambda series: F.try_divide(F.col(column) - mean.over(series), spread.over(series))
-    )
+    history = Frame(column, rows, current=False)
+    mean, spread = history.mean(), history.std()
+
+    def over(series: WindowSpec) -> Column:
+        return F.try_divide(F.col(column) - mean.over(series), spread.over(series))
+
+    return RowFeature(rows, over, mean.helpers)
 
 
 def lookback_of(features: Mapping[str, RowFeature]) -> int:
@@ -73,9 +128,11 @@ def with_row_features(
     """
     blocks = blocks or Blocks.plan(df, timeline, lookback_of(features))
     series = Window.partitionBy(*timeline.keys, BLOCK).orderBy(*timeline.order)
+    helpers = {name: over for f in features.values() for name, over in f.helpers.items()}
     return (
-        blocks.label_with_overlap(df)
+        blocks.label(df)
+        .withColumns({name: over(series) for name, over in helpers.items()})
         .withColumns({name: feature.over(series) for name, feature in features.items()})
         .where(~F.col(BORROWED))
-        .drop(BLOCK, BORROWED)
+        .drop(BLOCK, BORROWED, *helpers)
     )

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadcast.errors import NoDataError
 from loadcast.functions.energy import INTENSITIES
@@ -25,10 +24,17 @@ log = logging.getLogger(__name__)
 
 PIPELINE_VERSION = "2.0"
 
+# The columns of the wide table that the feature job returns. The snapshot holds all of them.
+MAIN_COLUMNS = (
+    "reading_id", "obs_id", "series_id", "ts", "is_holiday", "temperature", "hdd",
+    "temperature_lag_1h", "carbon_intensity_actual", "demand_current", "demand_lag_24h",
+    "demand_ma_168h", "weather_description",
+)
 
-def model_history(tables: Tables) -> features.History:
-    """What the models' features need of the raw zone. Only demand must be there."""
-    if not tables.has_demand():
+
+def model_history(tables: Tables, *, demand_required: bool = True) -> features.History:
+    """What the models' features need of the raw zone. Weather and carbon may be missing."""
+    if demand_required and not tables.has_demand():
         raise NoDataError(f"there is no demand data in {tables.folder}")
     return _history(
         tables,
@@ -62,11 +68,7 @@ def build_feature_table(
         table = save_features(table, Lake.at(spark, lake_root), "features", clock).read()
     else:
         log.warning("there is no demand data in %s, so no features were saved", data_dir)
-    return table.select(
-        "reading_id", "obs_id", "series_id", "ts", "is_holiday", "temperature", "hdd",
-        "temperature_lag_1h", "carbon_intensity_actual", "demand_current", "demand_lag_24h",
-        "demand_ma_168h", "weather_description",
-    )
+    return table.select(*MAIN_COLUMNS)
 
 
 def build_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def refresh_features_incrementally(
     """Store lag features for the earlier readings, then merge in later loads without a rebuild."""
     by_row = {
         **features.lags("nd", "demand", (1, features.WEEK_ROWS)),
-        "demand_ma_24h": windows.rolling(F.avg, "nd", features.DAY_ROWS),
+        "demand_ma_24h": windows.Frame("nd", features.DAY_ROWS).mean(),
     }
     store = FeatureStore(Lake.at(spark, lake_root), "demand_lags", READINGS, by_row)
     readings = Tables(spark, data_dir).with_copies("demand_readings")

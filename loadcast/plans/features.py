@@ -84,7 +84,7 @@ def demand_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each reading is against the 168 before it."""
     by_row = {
-        "history_count": windows.preceding(F.count, "nd", features.WEEK_ROWS),
+        "history_count": windows.Frame("nd", features.WEEK_ROWS, current=False).count(),
         "demand_anomaly_score": windows.anomaly_score("nd", features.WEEK_ROWS),
     }
     return with_row_features(Tables(spark, data_dir).timed_readings("nd"), READINGS, by_row)

@@ -25,8 +25,13 @@ log = logging.getLogger(__name__)
 AUDIT_CLOCK = datetime(2025, 1, 1)
 
 
-def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the objects in each zone of the lake, and show their size and a few paths."""
+def lake_inventory(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Count the objects in each zone of the lake, and show their size and a few paths.
+
+    Given a ``lake_root``, its files are listed instead of reading the ``lake_objects`` table.
+    """
+    if lake_root:
+        return listings.zone_inventory(Lake.at(spark, lake_root).objects(), ZONES)
     return listings.zone_inventory(Tables(spark, data_dir).stored("lake_objects"), ZONES)
 
 

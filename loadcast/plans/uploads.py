@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.operators.lookup import attach
 from loadcast.operators.selection import latest_per_key
 from loadcast.sources import uploads
 from loadcast.sources.tables import Tables
@@ -49,6 +50,22 @@ def resolve_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(usable, ["data_role", "owner_id"], ["is_primary"]).drop("is_primary")
 
 
+def demand_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every series' demand from the history, or from its uploads if it has no history.
+
+    A time and value that overlapping uploads repeat counts once.
+    """
+    tables = Tables(spark, data_dir)
+    owner, table, folder = SOURCES["demand"]
+    history = tables.rows(table, owner, "ts", "nd", optional=True)
+    with_history = tables.stored(table, optional=True).select(owner).distinct()
+    owned = tables.stored("csv_uploads", optional=True).dropna(subset=owner)
+    lines = uploads.demand_lines(attach(owned, with_history, [owner], "left_anti"))
+    return history.select(owner, F.lit(table).alias("chosen_source"), "ts", "nd").union(
+        lines.select(owner, F.lit(folder), "ts", "demand_current").distinct()
+    )
+
+
 def _offer(rows: DataFrame, role: str, owner: str, source: str, *, is_primary: bool) -> DataFrame:
     counts = rows.dropna(subset=owner).groupBy(owner).agg(F.sum("records").alias("record_count"))
     return counts.select(

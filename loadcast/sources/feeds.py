@@ -63,15 +63,13 @@ def demand_records(
     end: date = date.max,
     *,
     measures: Sequence[str] = DEMAND_MEASURES,
-    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The demand records dated from ``start`` to ``end``, with the page columns in ``keep``.
+    """The demand records dated from ``start`` to ``end``, with their page's fetch time.
 
     Each member in ``measures`` becomes a number under its lower-case name.
     """
-    elements = _elements(
-        _bodies(pages, DEMAND, _demand_body(measures)), "result.records", ["series_id", *keep]
-    )
+    bodies = _bodies(pages, DEMAND, _demand_body(measures))
+    elements = _elements(bodies, "result.records", ["series_id", "fetched_at"])
     day = calendar_date(F.col("record.SETTLEMENT_DATE"), padded=False)
     typed = elements.withColumns({
         "settlement_date": day,
@@ -86,7 +84,7 @@ def demand_records(
         "settlement_period",
         period_start(F.col("settlement_date"), F.col("settlement_period")).alias("ts"),
         *(number(F.col("record")[measure]).alias(measure.lower()) for measure in measures),
-        *keep,
+        "fetched_at",
     )
 
 
@@ -132,17 +130,16 @@ def weather_records(pages: DataFrame, cities: DataFrame) -> DataFrame:
     return located.select("page_id", "city_id", "ts", "city", "latitude", "longitude", *measures)
 
 
-def carbon_records(pages: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
-    """Every carbon-intensity interval, with the page columns in ``keep``."""
+def carbon_records(pages: DataFrame) -> DataFrame:
+    """Every carbon-intensity interval, with null for whatever can't be read."""
     intensity = F.col("record.intensity")
-    return _elements(_bodies(pages, CARBON, CARBON_BODY), "data", ["city_id", *keep]).select(
+    return _elements(_bodies(pages, CARBON, CARBON_BODY), "data", ["city_id"]).select(
         "page_id",
         "record_no",
         "city_id",
         iso_timestamp(F.col("record.from")).alias("datetime_from"),
         iso_timestamp(F.col("record.to")).alias("datetime_to"),
         *(intensity[m].alias(f"carbon_intensity_{m}") for m in ("forecast", "actual", "index")),
-        *keep,
     )
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from loadcast.errors import NoDataError
 from loadcast.operators.selection import latest_per_key
 from loadcast.session import checkpointed
+from loadcast.settings import MAX_TABLE_PARTS
 from loadcast.sources import files
 from loadcast.sources.snapshots import Snapshot, unused_name
 from loadcast.sources.tables import stream_options
 
 VERSION = "_version"
 _MONTH = "_month"
-_ENTRY = re.compile(r"upsert=v(\d+)(_whole)?(_\d+)?")
+_UPSERT, _COMPACTED = "upsert", "compacted"
+_PART = re.compile(rf"part=(?P<kind>{_UPSERT}|{_COMPACTED})_(?P<version>\d+)(_\d+)?")
 
 
 @dataclass(frozen=True)
@@ -38,15 +41,15 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last upsert, or -1 before the first."""
-        parts = self._parts(at_most=1)
-        return parts[0].manifest["version"] if parts else -1
+        return next((part.manifest["version"] for part in self._parts()), -1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, or replace the stored rows with their keys."""
         last = self.version()
         version = last + 1 if version is None else version
         if version > last:
-            self._write(rows.withColumn(VERSION, F.lit(version).cast("long")), version, whole=False)
+            self._write(rows.withColumn(VERSION, F.lit(version).cast("long")), _UPSERT, version, version)
+            self._compact_if_due()
 
     def merge(self, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``reduce`` makes of the updates and the stored rows with their keys.
@@ -57,29 +60,20 @@ class KeyedTable:
             self.upsert(reduce(updates))
             return
         updates = checkpointed(reduce(updates))
-        stored = self.matching(updates)
+        stored = checkpointed(self.matching(updates))
         changed = checkpointed(reduce(stored.unionByName(updates)).subtract(stored))
         if not changed.isEmpty():
             self.upsert(changed)
 
-    def read(
-        self, *, where: Column | None = None, before: int | None = None, versions: bool = False
-    ) -> DataFrame:
-        """The current rows, or those as they stood ``before`` a version.
+    def read(self, *, where: Column | None = None, versions: bool = False) -> DataFrame:
+        """The current rows. With ``versions``, a column tells which upsert wrote each.
 
-        ``where`` is a condition on key columns, or one from :meth:`during`. With ``versions``,
-        a column tells which upsert wrote each row.
+        ``where`` is a condition on key columns, or one from :meth:`during`.
         """
-        parts = self._parts(before=before)
+        parts = list(self._parts())
         if not parts:
             raise NoDataError(f"nothing has been written to {self.path}")
-        *later, first = [part for part in parts if part.record_count] or parts[:1]
-        rows = self._scan([first], where)
-        if later:
-            # The first part is usually by far the largest, and so is only filtered, not ranked.
-            newer = self._scan(later, where)
-            kept = rows.join(newer.select(*self.key), list(self.key), "left_anti")
-            rows = latest_per_key(newer, self.key, [VERSION]).unionByName(kept)
+        rows = self._newest_rows(parts, where)
         return rows if versions else rows.drop(VERSION)
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -90,11 +84,9 @@ class KeyedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        for name in files.list_names(self.spark, self.path):
-            entry = _ENTRY.fullmatch(name)
-            if entry and int(entry[1]) == version and not entry[2]:
-                if part := Snapshot.open(self.spark, f"{self.path}/{name}"):
-                    return self._scan([part], None).drop(VERSION)
+        for number, kind, path in self._entries():
+            if (number, kind) == (version, _UPSERT) and (part := Snapshot.open(self.spark, path)):
+                return self._scan([part]).drop(VERSION)
         raise NoDataError(f"{self.path} has no version {version}")
 
     def follow(self, schema: StructType) -> DataFrame:
@@ -105,50 +97,69 @@ class KeyedTable:
         """
         versioned = StructType([*schema, StructField(VERSION, LongType())])
         reader = self.spark.readStream.schema(versioned).options(**stream_options(self.spark))
-        pattern = f"{files.literal_path(self.path)}/upsert=*"
+        pattern = f"{files.literal_path(self.path)}/part={_UPSERT}_*"
         return reader.option("recursiveFileLookup", "true").parquet(pattern)
 
     def during(self, rows: DataFrame, column: str) -> Column:
         """A condition that skips the folders and row groups outside the dates in ``column``."""
         day = F.col(column).cast("date")
+        # As text, even the dates that Python can't represent make the round trip.
         months, first, last = rows.agg(
-            F.collect_set(F.trunc(day, "month")), F.min(day), F.max(day)
+            F.collect_set(_month_of(day)), F.min(day).cast("string"), (F.max(day) + 1).cast("string")
         ).first()
-        start, stop = (
-            bound.cast("timestamp_ntz") for bound in (F.lit(first), F.date_add(F.lit(last), 1))
-        )
+        start, stop = (F.lit(bound).cast("timestamp_ntz") for bound in (first, last))
         return F.col(_MONTH).isin(months) & (F.col(self.time) >= start) & (F.col(self.time) < stop)
 
-    def compact(self) -> None:
-        """Write the current rows as one part, after which reads skip all earlier parts."""
-        parts = self._parts()
-        if len(parts) > 1:
-            version = parts[0].manifest["version"]
-            self._write(self.read(before=version + 1, versions=True), version, whole=True)
+    def _compact_if_due(self) -> None:
+        """Rewrite the recent parts as one; the oldest part joins in once they have outgrown it."""
+        *recent, oldest = parts = list(self._parts())
+        if len(parts) <= MAX_TABLE_PARTS.of(self.spark):
+            return
+        outgrown = sum(part.record_count for part in recent) >= oldest.record_count
+        merged = parts if outgrown else recent
+        first, last = merged[-1].manifest["first_version"], merged[0].manifest["version"]
+        self._write(self._newest_rows(merged), _COMPACTED, first, last)
 
-    def _write(self, rows: DataFrame, version: int, *, whole: bool) -> None:
-        filed = rows.withColumn(_MONTH, F.trunc(F.col(self.time).cast("date"), "month"))
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
+        filed = rows.withColumn(_MONTH, _month_of(F.col(self.time)))
         arranged = filed.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, self.time)
-        name = f"upsert=v{version:010d}{'_whole' if whole else ''}"
-        path = f"{self.path}/{unused_name(self.spark, self.path, name)}"
-        Snapshot.write(arranged, path, partition_by=[_MONTH], version=version)
-
-    def _parts(self, *, before: int | None = None, at_most: int | None = None) -> list[Snapshot]:
-        """The finished parts that make up the table, newest first."""
-        parts = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            entry = _ENTRY.fullmatch(name)
-            if not entry or (before is not None and int(entry[1]) >= before):
-                continue
-            if part := Snapshot.open(self.spark, f"{self.path}/{name}"):
-                parts.append(part)
-                if entry[2] or len(parts) == at_most:
-                    break
-        return parts
-
-    def _scan(self, parts: list[Snapshot], where: Column | None) -> DataFrame:
+        name = unused_name(self.spark, self.path, f"part={kind}_{last:010d}")
+        Snapshot.write(
+            arranged, f"{self.path}/{name}", partition_by=[_MONTH], first_version=first, version=last
+        )
+
+    def _entries(self) -> list[tuple[int, str, str]]:
+        """The version, kind and path of every folder: newest first, compacted before upserted."""
+        matches = filter(None, map(_PART.fullmatch, files.list_names(self.spark, self.path)))
+        entries = ((int(m["version"]), m["kind"], f"{self.path}/{m[0]}") for m in matches)
+        return sorted(entries, key=lambda entry: (-entry[0], entry[1] != _COMPACTED))
+
+    def _parts(self) -> Iterator[Snapshot]:
+        """The finished parts that together hold every version once, newest first."""
+        covered_from = math.inf
+        for version, _, path in self._entries():
+            if version < covered_from and (part := Snapshot.open(self.spark, path)):
+                covered_from = part.manifest["first_version"]
+                yield part
+
+    def _newest_rows(self, parts: Sequence[Snapshot], where: Column | None = None) -> DataFrame:
+        *later, oldest = [part for part in parts if part.record_count] or parts[:1]
+        rows = self._scan([oldest], where)
+        if not later:
+            return rows
+        # The oldest part is usually by far the largest, and so is only filtered, not ranked.
+        newer = self._scan(later, where)
+        kept = rows.join(newer.select(*self.key), list(self.key), "left_anti")
+        return latest_per_key(newer, self.key, [VERSION]).unionByName(kept)
+
+    def _scan(self, parts: Sequence[Snapshot], where: Column | None = None) -> DataFrame:
         schema = parts[0].schema
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(files.literal_path(part.path) for part in parts))
         rows = rows if where is None else rows.where(where)
         return rows.select(*(name for name in schema.names if name != _MONTH))
+
+
+def _month_of(time: Column) -> Column:
+    """``yyyyMM`` as a number."""
+    return F.year(time) * 100 + F.month(time)

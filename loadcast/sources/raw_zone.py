@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -12,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from loadcast.errors import NoDataError
 from loadcast.functions.times import date_parts
-from loadcast.session import checkpointed
+from loadcast.settings import shuffle_width
 from loadcast.sources import files
 
 DATE_FOLDERS = ("year", "month", "day")
+SMALL_BATCH_ROWS = 500_000
 
 _SCHEMA_FILE = "_schema.json"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -38,24 +40,25 @@ class DatedDataset:
         """File ``rows`` under the date of column ``day``, each file sorted by ``order``.
 
         Given a ``key``, rows that are already stored are left out. A stopped or repeated append
-        can then simply be run again.
+        can then simply be run again. ``rows`` is read more than once.
         """
-        known = self._schema()
+        known, is_small = self._schema(), rows.count() <= SMALL_BATCH_ROWS
         if key and known is not None:
-            rows = self._not_yet_stored(checkpointed(rows), day, list(key))
+            rows = self._not_yet_stored(rows, day, list(key))
         filed = rows.withColumns(date_parts(F.col(day)))
         self._extend_schema(known or StructType(), filed.schema)
 
-        # Rebalancing gives an ordinary day one file and spreads a heavy day over many tasks.
-        arranged = filed.hint("rebalance", *DATE_FOLDERS).sortWithinPartitions(
-            *DATE_FOLDERS, *map(F.asc_nulls_last, order)
-        )
-        writer = arranged.write.mode("append").partitionBy(*DATE_FOLDERS)
-        if key:
-            # Version 1 of the committer would also publish the finished tasks of a killed run,
-            # whose rows the check above can't see.
-            writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        writer.parquet(self.path)
+        # Rebalancing gives an ordinary day one file and spreads a heavy day over many tasks, but
+        # it would leave one task to create all the files of a small batch.
+        if is_small:
+            spread = filed.repartition(shuffle_width(self.spark), *DATE_FOLDERS)
+        else:
+            spread = filed.hint("rebalance", *DATE_FOLDERS)
+        arranged = spread.sortWithinPartitions(*DATE_FOLDERS, *map(F.asc_nulls_last, order))
+
+        # Under an attempt number of its own, the commit can't publish what a killed run left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        arranged.write.options(**attempt).parquet(self.path, "append", list(DATE_FOLDERS))
 
     def read(self, *, folders: bool = False) -> DataFrame:
         """All rows; with ``folders``, also the year, month and day they are filed under."""

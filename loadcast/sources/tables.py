@@ -12,6 +12,7 @@ from loadcast.functions.values import nan_as_null
 from loadcast.operators.holidays import bank_holidays
 from loadcast.operators.selection import current_readings
 from loadcast.session import small_table
+from loadcast.settings import STREAM_BATCH_BYTES
 from loadcast.sources import files
 
 log = logging.getLogger(__name__)
@@ -65,13 +66,10 @@ ROW_IDS = {
 
 DEFAULT_HOLIDAY_YEARS = range(1990, 2100)
 
-BATCH_BYTES_SETTING = "spark.loadcast.streamBatchBytes"
-BATCH_BYTES = 32 << 30
-
 
 def stream_options(spark: SparkSession) -> dict[str, str]:
     """Options that keep a file stream's batches bounded, even when it faces a long backlog."""
-    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))}
+    return {"maxBytesPerTrigger": str(STREAM_BATCH_BYTES.of(spark))}
 
 
 @dataclass(frozen=True)

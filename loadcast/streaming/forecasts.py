@@ -17,8 +17,9 @@ from loadcast.functions.times import utc_now
 from loadcast.models import examples
 from loadcast.models.examples import LAG_FEATURES, TARGET
 from loadcast.models.least_squares import PREDICTION
+from loadcast.models.moments import measure
 from loadcast.models.registry import ModelRegistry
-from loadcast.models.training import LINEAR_REGRESSION, fit_linear, graded, train_models
+from loadcast.models.training import LINEAR_REGRESSION, Trainer, graded, linear_model
 from loadcast.operators import features
 from loadcast.operators.impute import UNKNOWN
 from loadcast.operators.incremental import NEW, STATE, FeatureStore
@@ -65,7 +66,8 @@ def stream_predictions(
     registry = ModelRegistry(spark, lake.path("models", "lag_model"))
     if registry.latest_best_path() is None:
         history = checkpointed(examples.lag_examples(tables.timed_readings("nd")))
-        registry.save_best(graded(fit_linear(history, LAG_FEATURES), history), utc_now())
+        fitted = linear_model(measure(history, [*LAG_FEATURES, TARGET]), LAG_FEATURES)
+        registry.save_best(graded(fitted, history), utc_now())
     model = registry.load()
 
     store = FeatureStore(lake, "live_lags", READINGS, examples.SHORT_LAGS)
@@ -95,7 +97,8 @@ def stream_live_chain(
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     registry = ModelRegistry.of(lake)
     if registry.latest_best_path() is None:
-        registry.save_all(train_models(split_examples(tables), [LINEAR_REGRESSION]), utc_now())
+        trainer = Trainer(split_examples(tables), [LINEAR_REGRESSION])
+        registry.save_all(trainer.fit_and_grade(), utc_now())
     load_model = lru_cache(maxsize=1)(registry.load)
 
     messages = encode_telemetry(tables.stream("stream_records"))

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from loadcast.session import session_settings
+from loadcast.settings import TRIGGER_SECONDS
 from loadcast.sources import files
 from loadcast.sources.lake import Lake
 from loadcast.sources.tables import stream_options
 
-TRIGGER_INTERVAL_SETTING = "spark.loadcast.triggerInterval"
-
 # No row may be dropped for being late, so state has no watermark to bound it and is kept on disk.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,10 +27,10 @@ def run_streams(lake: Lake, **writers: DataStreamWriter) -> None:
     """Run queries, each with a checkpoint in the lake under its name.
 
     By default each in turn processes what has arrived and stops. If the session sets
-    ``spark.loadcast.triggerInterval``, they all keep running until one is stopped or fails.
+    ``spark.loadcast.triggerSeconds``, they all keep running until one is stopped or fails.
     """
-    interval = lake.spark.conf.get(TRIGGER_INTERVAL_SETTING, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    interval = TRIGGER_SECONDS.of(lake.spark)
+    trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     started: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():

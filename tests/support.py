@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -15,13 +16,6 @@ from pyspark.sql.types import StructType
 
 from loadcast.sources.tables import SCHEMAS
 
-# Settings under which a few hundred rows take the paths that are meant for huge series and lookups.
-AS_IF_HUGE = {
-    "spark.loadcast.minBlockRows": "16",
-    "spark.loadcast.inMemoryQuantileRows": "150",
-    "spark.loadcast.broadcastBytes": "0",
-}
-
 
 def add_file(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> None:
     """Add a Parquet file to an input table. Columns that the rows leave out are null."""
@@ -59,6 +53,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differing, f"{differing} in {got}"
 
 
+def run_ahead(tasks: Mapping[Hashable, Callable]) -> Iterator[dict[Hashable, Future]]:
+    """Run small jobs side by side for a fixture, since each mostly waits for Spark to plan it."""
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(task) for name, task in tasks.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()

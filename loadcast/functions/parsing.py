@@ -54,11 +54,16 @@ def iso_timestamp(text: Column) -> Column:
 
 
 def converted(value: Column, found: str, wanted: str) -> Column:
-    """``value``, of SQL type ``found``, as type ``wanted``; text goes through the readers above."""
+    """``value``, of SQL type ``found``, as type ``wanted``; text goes through the readers above.
+
+    A BIGINT that stands for a time counts nanoseconds, as Spark presents such Parquet columns.
+    """
     if found == wanted:
         return value
     if (found, wanted) == ("timestamp", "timestamp_ntz"):
         return as_utc(value)
+    if (found, wanted) == ("bigint", "timestamp_ntz"):
+        return as_utc(F.timestamp_micros(F.call_function("div", value, F.lit(1_000))))
     readers = {"double": number, "date": calendar_date, "timestamp_ntz": iso_timestamp}
     if found == "string" and wanted in readers:
         return readers[wanted](value)

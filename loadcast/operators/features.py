@@ -145,7 +145,7 @@ def full_features(history: History) -> DataFrame:
         **energy.band_flags(available),
         **energy.forecast_errors(available),
     })
-    flagged = with_quartile_flags(derived, pairs.keys, "demand_current").drop("q25", "q75")
+    flagged = with_quartile_flags(derived, pairs.keys, "demand_current")
     values = flagged.drop(*ROW_IDS, *pairs.keys, *enrich.CITY)
     filled = fill_with_medians(flagged, pairs.keys, columns_of_type(values, "double"))
     filled = fill_with_modes(filled, pairs.keys, columns_of_type(values, "string"))

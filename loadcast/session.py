@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # pandas writes times in nanoseconds, which Spark otherwise refuses to read.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Noting the Python line of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

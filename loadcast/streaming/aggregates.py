@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from loadcast.functions.times import floor_minutes, utc_now
 from loadcast.operators.impute import UNKNOWN
 from loadcast.plans.reports import LOGGED
-from loadcast.session import checkpointed
 from loadcast.sources.lake import Lake
 from loadcast.sources.tables import Tables
 from loadcast.streaming.intake import with_event_time
-from loadcast.streaming.runner import run_streams
+from loadcast.streaming.runner import for_changed_groups, run_streams
 
 CITY_HOUR = ("city_id", "hour_start")
 
@@ -38,8 +37,7 @@ def stream_half_hour_windows(
             F.avg("temperature").alias("mean_temperature"),
         )
     )
-    updates = figures.writeStream.outputMode("update")
-    run_streams(lake, half_hours=updates.foreachBatch(table.upsert))
+    run_streams(lake, half_hours=for_changed_groups(figures, table.upsert))
     return table.read()
 
 
@@ -56,7 +54,6 @@ def stream_weather_join(
     result = lake.table("hourly_demand", ("series_id", *CITY_HOUR), "hour_start")
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(changed)
         is_weather = F.isnull("series_id")
         weather = changed.where(is_weather).selectExpr(
             *CITY_HOUR, "count AS obs_count", "mean AS mean_temperature"
@@ -80,7 +77,7 @@ def stream_weather_join(
         .groupBy("series_id", "city_id", floor_minutes(F.col("ts"), 60).alias("hour_start"))
         .agg(F.count("*").alias("count"), F.avg(F.coalesce("nd", "temperature_c")).alias("mean"))
     )
-    run_streams(lake, weather_join=hourly.writeStream.outputMode("update").foreachBatch(update))
+    run_streams(lake, weather_join=for_changed_groups(hourly, update))
     return result.read()
 
 

@@ -92,7 +92,8 @@ def stream_live_chain(
     Each batch is scored by the best model that is newest at that moment, so a training job on the
     same lake takes effect without a restart. If the lake has no model, a linear one is trained.
     Senders belong to no city, so the climate features take the model's training medians. Records
-    with an unreadable time go no further than the raw stream.
+    with an unreadable time go no further than the raw stream, and the prediction is null until a
+    sender has reported some demand.
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     registry = ModelRegistry.of(lake)
@@ -115,10 +116,11 @@ def stream_live_chain(
         model = load_model(registry.latest_best_path())
         rows = latest_per_key(changes, TELEMETRY.columns, [VERSION])
         dated = features.with_calendar(rows, tables.holidays(), examples.CALENDAR_FEATURES)
-        scored = model.score(dated, absent=model.medians).select(
+        filled = examples.with_short_history_filled(dated)
+        scored = model.score(filled, absent=model.medians).select(
             *TELEMETRY.columns,
             TARGET,
-            PREDICTION,
+            F.when(F.isnotnull("target_lag_1h"), F.col(PREDICTION)).alias(PREDICTION),
             F.lit(model.name).alias("model_name"),
             F.lit(model.version).alias("model_version"),
         )

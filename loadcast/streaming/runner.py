@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from loadcast.session import session_settings
+from loadcast.session import checkpointed, session_settings
 from loadcast.settings import TRIGGER_SECONDS
 from loadcast.sources import files
 from loadcast.sources.lake import Lake
@@ -44,6 +45,18 @@ def run_streams(lake: Lake, **writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def for_changed_groups(
+    aggregate: DataFrame, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A query that passes each batch's changed groups, and the batch's number, to ``handle``.
+
+    The batch is computed first. Spark commits a stream's state only when its batch is computed in
+    full, which a handler that recognises a replayed batch would never do.
+    """
+    updates = aggregate.writeStream.outputMode("update")
+    return updates.foreachBatch(lambda changed, batch_id: handle(checkpointed(changed), batch_id))
+
+
 @dataclass(frozen=True)
 class FileStream:
     """An append-only stream of rows in a lake. The file sink's log makes each row appear once."""

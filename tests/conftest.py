@@ -55,12 +55,18 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def inputs(spark, strained, sample_dir, awkward_dir) -> dict[str, tuple[SparkSession, str]]:
+    """The two ways in which whole jobs are run."""
+    return {"sample": (spark, sample_dir), "awkward": (strained, awkward_dir)}
+
+
 @pytest.fixture
 def lake_root(tmp_path) -> str:
     return str(tmp_path / "lake")

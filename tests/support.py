@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -16,14 +17,16 @@ from pyspark.sql.types import StructType
 
 from loadcast.sources.tables import SCHEMAS
 
+Rows = DataFrame | pd.DataFrame | pa.Table | list[dict]
 
-def add_file(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> None:
+
+def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add a Parquet file to an input table. Columns that the rows leave out are null."""
-    if not isinstance(rows, pa.Table):
-        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
-    directory = folder / f"{table}.parquet"
+    directory, draft = folder / f"{table}.parquet", folder / f"{table}.draft"
     directory.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, directory / f"part-{len(list(directory.iterdir()))}.parquet")
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+    draft.rename(directory / f"part-{len(list(directory.iterdir()))}.parquet")
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
@@ -37,15 +40,18 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def records(result: DataFrame | pa.Table) -> list[dict]:
+def records(result: Rows) -> list[dict]:
     """All rows as dictionaries."""
+    if isinstance(result, list):
+        return result
+    if isinstance(result, pd.DataFrame):
+        return pa.Table.from_pandas(result, preserve_index=False).to_pylist()
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]):
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same columns and rows in any order, numbers to within 1e-8 of their size."""
-    ours = records(actual)
-    theirs = expected if isinstance(expected, list) else records(expected)
+    ours, theirs = records(actual), records(expected)
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
     for got, wanted in zip(sorted(ours, key=_sort_key), sorted(theirs, key=_sort_key)):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"

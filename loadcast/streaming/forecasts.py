@@ -91,14 +91,14 @@ def stream_live_chain(
 
     Each batch is scored by the best model that is newest at that moment, so a training job on the
     same lake takes effect without a restart. If the lake has no model, a linear one is trained.
-    Senders belong to no city, so the climate features take the model's training medians. Records
+    Senders belong to no city, so any climate features of a model take neutral values. Records
     with an unreadable time go no further than the raw stream, and the prediction is null until a
     sender has reported some demand.
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     registry = ModelRegistry.of(lake)
     if registry.latest_best_path() is None:
-        trainer = Trainer(split_examples(tables), [LINEAR_REGRESSION])
+        trainer = Trainer(split_examples(tables), [LINEAR_REGRESSION], examples.CITYLESS_FEATURES)
         registry.save_all(trainer.fit_and_grade(), utc_now())
     load_model = lru_cache(maxsize=1)(registry.load)
 
@@ -117,7 +117,7 @@ def stream_live_chain(
         rows = latest_per_key(changes, TELEMETRY.columns, [VERSION])
         dated = features.with_calendar(rows, tables.holidays(), examples.CALENDAR_FEATURES)
         filled = examples.with_short_history_filled(dated)
-        scored = model.score(filled, absent=model.medians).select(
+        scored = model.score(filled, absent=model.neutral_values).select(
             *TELEMETRY.columns,
             TARGET,
             F.when(F.isnotnull("target_lag_1h"), F.col(PREDICTION)).alias(PREDICTION),

@@ -10,7 +10,6 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from loadcast import catalog
@@ -172,13 +171,21 @@ def test_the_live_chain_switches_to_a_newly_saved_model(spark, tmp_path, lake_ro
     assert sorted(rows) == [(1, None, 1), (2, 10, 1), (3, 20.5, 2), (4, 30.5, 2), (5, 40.5, 2)]
 
 
-def test_the_live_chain_trains_a_model_that_beats_each_senders_mean(spark, sample_dir):
-    rows = forecasts.stream_live_chain(spark, sample_dir).toPandas().sort_values(["ts", "record_id"])
-    reported = rows.target.notna()
-    has_history = reported.groupby(rows.source_name).cumsum() > reported
-    baseline = brute_force.mae(rows.target - rows.groupby("source_name").target.transform("mean"))
-    assert rows.record_id.is_unique and np.isfinite(rows.predicted_demand).equals(has_history)
-    assert brute_force.mae(rows.predicted_demand - rows.target) < baseline
+def test_the_live_chain_trains_a_model_that_forecasts_an_unseen_series(spark, sample_dir, tmp_path):
+    readings = brute_force.lagged_readings(sample_dir).dropna(subset="nd")
+    half_hourly = readings[readings.ts == readings.ts.dt.floor(brute_force.HALF_HOUR)]
+    unseen = readings.series_id == half_hourly.series_id.mode()[0]
+    history = readings.loc[~unseen, ["reading_id", "series_id", "ts", "nd"]]
+    add_file(tmp_path, "demand_readings", records(history))
+    add_file(tmp_path, "stream_records", [
+        {"record_id": row.reading_id, "event_time": row.ts.isoformat(), "demand": row.nd}
+        for row in readings[unseen].itertuples()
+    ])
+
+    rows = forecasts.stream_live_chain(spark, str(tmp_path)).toPandas()
+    baseline = brute_force.mae(rows.target - rows.target.mean())
+    assert (len(rows), rows.predicted_demand.isna().sum()) == (unseen.sum(), 1)
+    assert brute_force.mae(rows.predicted_demand - rows.target) <= 0.75 * baseline
 
 
 def test_with_a_trigger_the_live_chain_keeps_running_until_it_is_stopped(spark, tmp_path, lake_root):

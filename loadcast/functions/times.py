@@ -63,8 +63,11 @@ def floor_minutes(ts: Column, minutes: int = PERIOD_MINUTES) -> Column:
 
 def day_start(day: Column, zone: str | None = None) -> Column:
     """Midnight of ``day``: as it stands, or, given a zone, that zone's midnight in UTC."""
-    midnight = day.cast("timestamp_ntz")
-    return midnight if zone is None else F.convert_timezone(F.lit(zone), F.lit("UTC"), midnight)
+    if zone is None:
+        return day.cast("timestamp_ntz")
+    # Unlike convert_timezone, to_utc_timestamp looks the zone up once and not for every row.
+    midnight = F.timestamp_micros(F.unix_date(day) * DAY_MICROS)
+    return as_utc(F.to_utc_timestamp(midnight, zone))
 
 
 def period_start(day: Column, period: Column, zone: str | None = None) -> Column:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def any_null(columns: Iterable[str]) -> Column:
+    """Whether any of ``columns`` is null."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def columns_of_type(df: DataFrame, *types: str) -> list[str]:
     """The names of the columns that have one of the given SQL types, in frame order."""
     return [name for name, dtype in df.dtypes if dtype in types]

@@ -20,9 +20,10 @@ from loadcast.settings import MIN_BLOCK_ROWS, shuffle_width
 
 BLOCK = "_block"
 BORROWED = "_borrowed"
+TASK = "_task"
 
 MAX_CUTS = 16_384
-BLOCKS_PER_PARTITION = 2
+BLOCKS_PER_TASK = 2
 
 # A block borrows about one row in 4 from the one before if it is small, and one in 16 if it is not.
 MOST_OVERLAP, USUAL_OVERLAP = 4, 16
@@ -34,27 +35,56 @@ class Blocks:
     """Where the series of a table are cut. Blocks are numbered in sort order.
 
     ``fences`` has two positions per cut: where the rows that the next block borrows begin, and
-    where that block itself begins. ``cut_series`` holds the key hashes of the series with a cut.
+    where that block itself begins. ``cut_series`` holds the key hashes of the series with a cut,
+    and ``tasks`` is how many tasks the table can keep busy.
     """
 
     timeline: Timeline
     fences: SortedList
     cut_series: frozenset[int]
+    tasks: int
 
     @classmethod
     def plan(cls, df: DataFrame, timeline: Timeline, lookback: int = 0) -> Blocks:
         """Choose the cuts of ``df``, leaving each block at least ``lookback`` rows to borrow."""
-        positions = df.select(*timeline.columns)
-        cuts = _choose_cuts(positions, timeline, lookback)
+        width, smallest = shuffle_width(df.sparkSession), MIN_BLOCK_ROWS.of(df.sparkSession)
+        one_in = max(smallest / max(MOST_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK), 1)
+        sample = checkpointed(_sample(df.select(*timeline.columns), one_in))
+        sampled = sample.count()
+
+        wanted_blocks = min(BLOCKS_PER_TASK * width, MAX_CUTS // 2)
+        in_block = max(sampled // wanted_blocks, round(smallest / one_in), lookback + 1)
+        # Thinning leaves wanted_blocks * per_block rows, however large the table is.
+        per_block = min(in_block, max(USUAL_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK))
+        thinned = _sample(sample, one_in * in_block / per_block)
+        cuts = _cuts(thinned, timeline, per_block, lookback) if sampled > in_block else []
+
         fences = [fence for cut in cuts for fence in (cut.overlap_start, cut.block_start)]
-        cut_series = frozenset(cut.series for cut in cuts)
-        return cls(timeline, SortedList(fences, positions.schema), cut_series)
+        return cls(
+            timeline,
+            SortedList(fences, sample.schema),
+            frozenset(cut.series for cut in cuts),
+            min(sampled // in_block + 1, width),
+        )
 
     @property
     def count(self) -> int:
         """How many block numbers are in use."""
         return len(self.fences.items) // 2 + 1
 
+    @property
+    def partition(self) -> tuple[str, ...]:
+        """What a window over the rows of :meth:`spread` is partitioned by."""
+        return (*self.timeline.keys, BLOCK, TASK)
+
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Label the rows and deal a series' blocks out in turn; hashing would pile some up."""
+        if not self.cut_series:
+            return self.label(df).withColumn(TASK, F.lit(0))
+        first = F.pmod(F.expr(_series_hash(self.timeline)), F.lit(self.tasks)).cast("int")
+        dealt = self.label(df).withColumn(TASK, (first + F.col(BLOCK)) % self.tasks)
+        return dealt.repartitionById(self.tasks, TASK)
+
     def label(self, df: DataFrame) -> DataFrame:
         """Add each row's block, and copy the rows just before a cut into the next as borrowed."""
         if not self.cut_series:
@@ -79,24 +109,11 @@ class Blocks:
         return fences.select(*keys, F.shiftright(F.col("pos") + 1, 1).alias(BLOCK))
 
 
-def _choose_cuts(positions: DataFrame, timeline: Timeline, lookback: int) -> list[Row]:
-    """Cuts, in sort order, that give the cluster a few blocks per shuffle partition."""
-    spark = positions.sparkSession
-    smallest = MIN_BLOCK_ROWS.of(spark)
-    one_in = max(smallest / max(MOST_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK), 1)
-    sample = checkpointed(_sample(positions, one_in))
-    sampled = sample.count()
-
-    wanted_blocks = min(BLOCKS_PER_PARTITION * shuffle_width(spark), MAX_CUTS // 2)
-    available = max(sampled // wanted_blocks, round(smallest / one_in), lookback + 1)
-    if sampled <= available:
-        return []
-
-    # Thinning leaves wanted_blocks * per_block rows, however large the table is.
-    per_block = min(available, max(USUAL_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK))
+def _cuts(sample: DataFrame, timeline: Timeline, per_block: int, lookback: int) -> list[Row]:
+    """A cut at every ``per_block``-th sampled row of each series, in sort order."""
     ordered = Window.partitionBy(*timeline.keys).orderBy(*timeline.order)
     position = F.struct(*timeline.columns)
-    ranked = _sample(sample, one_in * available / per_block).select(
+    ranked = sample.select(
         F.expr(_series_hash(timeline)).alias("series"),
         F.row_number().over(ordered).alias("rank"),
         # Sampled rows are real rows, so at least ``lookback`` rows lie between these two.

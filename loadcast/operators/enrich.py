@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.energy import INTENSITY_NAMES
+from loadcast.functions.values import any_null, quoted
 from loadcast.functions.weather import MEASURES, degree_days
 from loadcast.operators.lookup import attach
 from loadcast.operators.roles import normalize_weather
@@ -33,12 +34,12 @@ def join_at_same_time(
     right = other.withColumnsRenamed({**{c: c + suffix for c in clashing}, time: "ts"})
 
     # Readings without a city or time can't match; a hash keeps them from piling up in one task.
-    unmatchable = F.array_contains(F.array(*map(F.isnull, on)), True)
-    spread = F.when(unmatchable, F.xxhash64(*readings.columns)).otherwise(0)
+    unmatchable = any_null(on)
+    spread = F.when(unmatchable, F.xxhash64("*")).otherwise(0)
     joined = readings.withColumn("_spread", spread).join(
         right.withColumn("_spread", unmatchable.cast("long")), [*on, "_spread"], "left"
     )
-    return joined.select(*readings.columns, *(c for c in right.columns if c not in on))
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*readings.columns, *right.columns])))
 
 
 def attach_first_observation(readings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -63,10 +64,9 @@ def carbon_means(carbon: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     return _means(carbon, keys, {c: F.col(c) for c in INTENSITY_NAMES if c in carbon.columns})
 
 
-def attach_climate(readings: DataFrame, weather: DataFrame, carbon: DataFrame) -> DataFrame:
-    """Give every reading its city's mean weather and mean carbon intensity."""
-    climate = weather_means(weather).join(carbon_means(carbon), list(CITY), "full")
-    return attach(readings, climate, CITY)
+def city_climate(weather: DataFrame, carbon: DataFrame) -> DataFrame:
+    """Each city's mean weather and mean carbon intensity."""
+    return weather_means(weather).join(carbon_means(carbon), list(CITY), "full")
 
 
 def with_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from loadcast.functions import calendar, energy, weather
 from loadcast.functions.values import columns_of_type, flag
-from loadcast.operators import enrich, windows
+from loadcast.operators import enrich, impute, windows
 from loadcast.operators.blocks import Blocks
 from loadcast.operators.elapsed import with_elapsed_lags
 from loadcast.operators.holidays import with_holiday_flag
-from loadcast.operators.impute import fill_with_medians, fill_with_modes
 from loadcast.operators.lookup import attach
 from loadcast.operators.quantiles import Quantile, exact_quantiles
 from loadcast.operators.roles import normalize_weather
@@ -48,6 +47,8 @@ MODEL_FLAGS = (
 )
 MODEL_PARTS = ("hour", "day_of_week", "month", "day_of_year")
 
+_SERIES_ROWS = "_series_rows"
+
 
 @dataclass(frozen=True)
 class History:
@@ -58,6 +59,11 @@ class History:
     carbon: DataFrame
     holidays: DataFrame
 
+    def with_climate(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows``, which derive from the readings, their city's mean weather and carbon."""
+        climate = enrich.city_climate(self.weather, self.carbon)
+        return attach(rows, climate, enrich.CITY, skewed_like=self.readings)
+
 
 def lags(column: str, prefix: str, rows: Sequence[int] = LAG_ROWS) -> dict[str, RowFeature]:
     """``<prefix>_lag_<n>h``: the value ``n`` rows back."""
@@ -103,14 +109,8 @@ def carbon_rates(available: Sequence[str]) -> dict[str, RowFeature]:
 
 def with_quartile_flags(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Add the series' exact ``q25`` and ``q75``, and flags for values strictly outside them."""
-    wanted = {"q25": Quantile(column, 0.25), "q75": Quantile(column, 0.75)}
-    quartiles = exact_quantiles(df, keys, wanted, size_as="_series_rows")
-    judged = F.col("_series_rows") > TOO_SHORT_FOR_QUARTILES
-    flags = {
-        "demand_low": F.when(judged, flag(F.col(column) < F.col("q25"))),
-        "demand_high": F.when(judged, flag(F.col(column) > F.col("q75"))),
-    }
-    return attach(df, quartiles, keys).withColumns(flags).drop("_series_rows")
+    quartiles = exact_quantiles(df, keys, _quartiles(column), size_as=_SERIES_ROWS)
+    return _flag_quartiles(attach(df, quartiles, keys), column)
 
 
 def with_calendar(
@@ -125,7 +125,7 @@ def with_calendar(
 def full_features(history: History) -> DataFrame:
     """The wide feature table: one row per timed reading and match made at its instant."""
     readings = history.readings.where(F.isnotnull("ts")).withColumn("demand_current", F.col("nd"))
-    paired = enrich.with_carbon(enrich.with_weather(readings, history.weather), history.carbon)
+    paired = enrich.with_weather(enrich.with_carbon(readings, history.carbon), history.weather)
 
     available = paired.columns
     by_row = {
@@ -145,11 +145,7 @@ def full_features(history: History) -> DataFrame:
         **energy.band_flags(available),
         **energy.forecast_errors(available),
     })
-    flagged = with_quartile_flags(derived, pairs.keys, "demand_current")
-    values = flagged.drop(*ROW_IDS, *pairs.keys, *enrich.CITY)
-    filled = fill_with_medians(flagged, pairs.keys, columns_of_type(values, "double"))
-    filled = fill_with_modes(filled, pairs.keys, columns_of_type(values, "string"))
-    return with_calendar(filled, history.holidays)
+    return with_calendar(_flagged_and_filled(derived), history.holidays)
 
 
 def model_features(history: History) -> DataFrame:
@@ -161,8 +157,8 @@ def model_features(history: History) -> DataFrame:
     by_row = lags("target", "target") | rolling_means("target", "target")
     ratio = F.try_divide("target", F.col("target_ma_24h") + RATIO_EPSILON)
     windowed = with_row_features(targets, READINGS, by_row).withColumn("target_to_daily_avg", ratio)
-    table = staged(enrich.attach_climate(windowed, history.weather, history.carbon))
-    filled = fill_with_medians(table, READINGS.keys, columns_of_type(table, "double"))
+    table = staged(history.with_climate(windowed))
+    filled = impute.fill_with_medians(table, READINGS.keys, columns_of_type(table, "double"))
     return with_calendar(filled, history.holidays, (*MODEL_PARTS, *MODEL_CYCLES, *MODEL_FLAGS))
 
 
@@ -192,3 +188,29 @@ def labelled_readings(readings: DataFrame) -> DataFrame:
     """The timed readings, reduced to what identifies them and their demand as ``target``."""
     timed = readings.where(F.isnotnull("ts"))
     return timed.select("reading_id", "series_id", "city_id", "ts", F.col("nd").alias("target"))
+
+
+def _flagged_and_filled(df: DataFrame) -> DataFrame:
+    """Flag demand by quartile, then fill all gaps, from one table of statistics per series."""
+    keys = READINGS.keys
+    values = df.drop(*ROW_IDS, *keys, *enrich.CITY)
+    numbers, texts = columns_of_type(values, "double"), columns_of_type(values, "string")
+    wanted = _quartiles("demand_current") | impute.median_fills(numbers)
+    statistics = exact_quantiles(df, keys, wanted, size_as=_SERIES_ROWS)
+    if texts:
+        statistics = statistics.join(impute.mode_fills(df, keys, texts), list(keys), "left")
+    flagged = _flag_quartiles(attach(df, statistics, keys), "demand_current")
+    return impute.apply_fills(flagged, numbers, texts)
+
+
+def _quartiles(column: str) -> dict[str, Quantile]:
+    return {"q25": Quantile(column, 0.25), "q75": Quantile(column, 0.75)}
+
+
+def _flag_quartiles(described: DataFrame, column: str) -> DataFrame:
+    judged = F.col(_SERIES_ROWS) > TOO_SHORT_FOR_QUARTILES
+    flags = {
+        "demand_low": F.when(judged, flag(F.col(column) < F.col("q25"))),
+        "demand_high": F.when(judged, flag(F.col(column) > F.col("q75"))),
+    }
+    return described.withColumns(flags).drop(_SERIES_ROWS)

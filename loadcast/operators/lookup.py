@@ -7,52 +7,69 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.values import columns_of_type
+from loadcast.functions.values import any_null, columns_of_type, quoted
 from loadcast.session import checkpointed
 from loadcast.settings import BROADCAST_BYTES, shuffle_width
 
 HOT_KEY_SAMPLE_ONE_IN = 100
 
+# A salt gets a quarter of a task's rows, so it does little harm when two land on the same task.
+SALTS_PER_TASK = 4
+
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` on ``keys``; ``how`` is left, inner, left_semi or left_anti.
 
     The lookup is computed once and measured. A small one is broadcast, so the rows don't move. A
     large one is shuffled, with each hot key spread over as many tasks as its share of the rows
-    calls for. Without keys the lookup must have at most one row, which every row receives.
+    calls for. Those shares come from a sample of ``rows``, or of the cheaper frame ``skewed_like``.
+    Without keys the lookup must have at most one row, which every row receives.
     """
     if not keys:
         only_row = lookup.select(F.struct(*lookup.columns)).scalar()
-        return rows.withColumn("_lookup", only_row).select(*rows.columns, "_lookup.*")
+        return rows.withColumn("_lookup", only_row).select("*", "_lookup.*").drop("_lookup")
 
     lookup = checkpointed(lookup)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        joined = _salted_join(rows, lookup, list(keys), how)
-    return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
+        hot = _hot_keys(rows if skewed_like is None else skewed_like, keys)
+        joined = _salted_join(rows, lookup, hot, list(keys), how)
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def _size_in_bytes(df: DataFrame) -> int:
     """The size of a table of scalar columns in Spark's row format."""
     fixed = F.count("*") * (8 * len(df.columns) + 8)
-    texts = [F.sum(F.octet_length(name)) for name in columns_of_type(df, "string", "binary")]
+    texts = [F.sum(F.octet_length(quoted(c))) for c in columns_of_type(df, "string", "binary")]
     return sum(size or 0 for size in df.agg(fixed, *texts).first())
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    row_hash = F.xxhash64(*rows.columns)
-    sample = rows.where(F.pmod(row_hash, F.lit(HOT_KEY_SAMPLE_ONE_IN)) == 0)
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several ``_salts``. Being that heavy, they are at most a few per task."""
+    sample = rows.where(F.pmod(F.xxhash64("*"), F.lit(HOT_KEY_SAMPLE_ONE_IN)) == 0)
     counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    tasks = F.ceil(share * shuffle_width(rows.sparkSession))
-    # A hot key outweighs one task, so there are fewer hot keys than tasks.
-    hot = F.broadcast(checkpointed(counts.select(*keys, tasks.alias("_tasks")).where("_tasks > 1")))
+    salts = F.ceil(share * SALTS_PER_TASK * shuffle_width(rows.sparkSession))
+    return F.broadcast(checkpointed(counts.select(*keys, salts.alias("_salts")).where("_salts > 1")))
+
 
-    salts = F.coalesce("_tasks", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: list[str], how: str
+) -> DataFrame:
+    salts, row_hash = F.coalesce("_salts", F.lit(1)), F.xxhash64(*map(quoted, rows.columns))
+    # A row with a null key matches nothing, and so may go to any task.
+    salt = F.when(any_null(keys), row_hash).otherwise(F.pmod(row_hash, salts))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copies = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
-    return salted.drop("_tasks").join(copies.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
+    # The hint keeps a low size estimate from getting the lookup broadcast after all.
+    shuffled = copies.drop("_salts").hint("merge")
+    return salted.drop("_salts").join(shuffled, [*keys, "_salt"], how).drop("_salt")

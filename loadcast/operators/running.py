@@ -15,7 +15,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadcast.operators.blocks import BLOCK, BORROWED, Blocks
+from loadcast.operators.blocks import BLOCK, BORROWED, TASK, Blocks
 from loadcast.operators.timeline import Timeline
 
 
@@ -61,7 +61,7 @@ def running_max(value: Column, span: Span = Span.SO_FAR) -> Running:
 def with_running(df: DataFrame, timeline: Timeline, columns: Mapping[str, Running]) -> DataFrame:
     """Add the running ``columns`` to every row."""
     blocks = Blocks.plan(df, timeline)
-    return _add_other_blocks(_scan(blocks.label(df), timeline, columns), df, blocks, columns)
+    return _add_other_blocks(_scan(blocks.spread(df), blocks, columns), df, blocks, columns)
 
 
 def with_row_numbers(
@@ -82,17 +82,18 @@ def sorted_and_numbered(df: DataFrame, order: tuple[str, ...], number: str) -> D
     timeline = Timeline((), order[0], order[1:])
     columns = {number: running_sum(F.lit(1))}
     blocks = Blocks.plan(df, timeline)
-    placed = blocks.label(df).repartitionById(blocks.count, BLOCK)
-    numbered = _add_other_blocks(_scan(placed, timeline, columns), df, blocks, columns)
+    placed = blocks.label(df).withColumn(TASK, F.col(BLOCK)).repartitionById(blocks.count, TASK)
+    numbered = _add_other_blocks(_scan(placed, blocks, columns), df, blocks, columns)
     return numbered.sortWithinPartitions(number)
 
 
-def _scan(labelled: DataFrame, timeline: Timeline, columns: Mapping[str, Running]) -> DataFrame:
-    partition = (*timeline.keys, BLOCK)
-    return labelled.drop(BORROWED).withColumns({
-        name: running.aggregate(running.value).over(running.span.window(partition, timeline.order))
-        for name, running in columns.items()
-    })
+def _scan(spread: DataFrame, blocks: Blocks, columns: Mapping[str, Running]) -> DataFrame:
+    def within_block(running: Running) -> Column:
+        frame = running.span.window(blocks.partition, blocks.timeline.order)
+        return running.aggregate(running.value).over(frame)
+
+    scanned = spread.withColumns({name: within_block(running) for name, running in columns.items()})
+    return scanned.drop(BORROWED, TASK)
 
 
 def _add_other_blocks(

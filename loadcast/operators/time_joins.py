@@ -15,8 +15,8 @@ from loadcast.operators.running import Span, add_known, running_max, running_sum
 from loadcast.operators.timeline import Timeline
 from loadcast.session import checkpointed
 
-# Each grid of the interval sweep has cells 2 ** 4 times as wide as the one before.
-GRID_STEP_BITS = 4
+# Each grid of the interval sweep has cells 2 ** 3 times as wide as the one before.
+GRID_STEP_BITS = 3
 
 
 @dataclass(frozen=True)

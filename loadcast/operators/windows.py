@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadcast.operators.blocks import BLOCK, BORROWED, Blocks
+from loadcast.operators.blocks import BLOCK, BORROWED, TASK, Blocks
 from loadcast.operators.timeline import Timeline
 
 # Spark adds a sliding frame up anew for every row, so long sums are put together from short ones.
@@ -127,12 +127,12 @@ def with_row_features(
     side of a join.
     """
     blocks = blocks or Blocks.plan(df, timeline, lookback_of(features))
-    series = Window.partitionBy(*timeline.keys, BLOCK).orderBy(*timeline.order)
+    series = Window.partitionBy(*blocks.partition).orderBy(*timeline.order)
     helpers = {name: over for f in features.values() for name, over in f.helpers.items()}
     return (
-        blocks.label(df)
+        blocks.spread(df)
         .withColumns({name: over(series) for name, over in helpers.items()})
         .withColumns({name: feature.over(series) for name, feature in features.items()})
         .where(~F.col(BORROWED))
-        .drop(BLOCK, BORROWED, *helpers)
+        .drop(BLOCK, BORROWED, TASK, *helpers)
     )

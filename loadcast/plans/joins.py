@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadcast.functions.energy import ACTUAL_INTENSITY, FORECAST_INTENSITY, INTENSITIES
 from loadcast.functions.weather import MEASURES, RAW_MEASURES
 from loadcast.operators import enrich
+from loadcast.operators.lookup import attach
 from loadcast.operators.roles import normalize_weather
 from loadcast.operators.time_joins import asof_join
 from loadcast.sources.tables import Tables
@@ -47,11 +48,11 @@ def attach_first_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading its city's overall mean weather, degree days and carbon intensity."""
     tables = Tables(spark, data_dir)
-    return enrich.attach_climate(
-        tables.rows("demand_readings", "city_id"),
+    climate = enrich.city_climate(
         tables.rows("weather_obs", "city_id", *RAW_MEASURES),
         tables.rows("carbon_intervals", "city_id", *INTENSITIES),
     )
+    return attach(tables.rows("demand_readings", "city_id"), climate, enrich.CITY)
 
 
 def join_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -12,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,6 +73,12 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_task(df: DataFrame) -> list[int]:
+    """How many rows each task of the last stage produces."""
+    tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [str(v) for v in row.values() if v is not None and not isinstance(v, (float, list))]
     inexact = [(v is None, v or 0.0) for v in row.values() if v is None or isinstance(v, float)]

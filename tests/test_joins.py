@@ -13,8 +13,8 @@ from loadcast.operators.holidays import bank_holidays, with_days_to_holiday
 from loadcast.operators.lookup import attach
 from loadcast.operators.time_joins import AsOf, asof_join, interval_coverage
 from loadcast.operators.timeline import Timeline
-from loadcast.session import small_table
-from tests.support import assert_same_rows, physical_plan
+from loadcast.session import session_settings, small_table
+from tests.support import assert_same_rows, physical_plan, rows_per_task
 
 # Times lie on both sides of 1970, where their count of microseconds changes sign.
 START = datetime(1969, 12, 31)
@@ -25,23 +25,30 @@ def minutes(count: float) -> datetime:
     return START + timedelta(minutes=count)
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_gives_what_a_plain_join_gives(either, how):
+def skewed_rows_and_lookup(session):
+    """A third of the rows share one key, and another third have none."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 5).when(number % 3 == 1, number % 50)
-    rows = either.range(6000).withColumn("key", key)
-    lookup = either.range(30).select(number.alias("key"), number.cast("string").alias("name"))
+    lookup = session.range(30).select(number.alias("key"), number.cast("string").alias("name"))
+    return session.range(30_000).withColumn("key", key), lookup
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_gives_what_a_plain_join_gives(either, how):
+    rows, lookup = skewed_rows_and_lookup(either)
     attached = attach(rows, lookup, ["key"], how)
     assert attached.columns[:2] == rows.columns
     assert_same_rows(attached, rows.join(lookup, "key", how).select(attached.columns))
 
 
-def test_a_lookup_is_salted_once_it_is_too_large_to_broadcast(spark, strained):
-    def plan(session) -> str:
-        return physical_plan(attach(session.range(6000), session.range(9), ["id"], "inner"))
+def test_a_small_lookup_leaves_the_rows_where_they_are(spark):
+    assert "hashpartitioning" not in physical_plan(attach(*skewed_rows_and_lookup(spark), ["key"]))
+
 
-    assert "BroadcastHashJoin" in plan(spark) and "_salt" not in plan(spark)
-    assert "_salt" in plan(strained)
+def test_a_large_lookup_spreads_hot_and_null_keys(strained):
+    with session_settings(strained, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loads = rows_per_task(attach(*skewed_rows_and_lookup(strained), ["key"]))
+    assert len(loads) == 8 and max(loads) < sum(loads) / 4
 
 
 @pytest.mark.parametrize("tolerance", [None, timedelta(minutes=20)])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import statistics
-from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby
 
@@ -24,7 +23,7 @@ from loadcast.operators.search import SortedList
 from loadcast.operators.selection import first_rows, last_rows
 from loadcast.operators.timeline import Timeline
 from loadcast.session import session_settings, small_table
-from tests.support import assert_same_rows, physical_plan, records
+from tests.support import assert_same_rows, physical_plan, records, rows_per_task
 
 START = datetime(2024, 3, 30)
 SCHEMA = "meter STRING, ts TIMESTAMP_NTZ, id BIGINT, mw DOUBLE"
@@ -131,11 +130,11 @@ def test_a_series_with_a_third_of_all_rows_at_one_instant_is_spread_evenly(spark
         F.lit(START).alias("ts"),
         "id",
     )
-    labelled = Blocks.plan(skewed, METERS, lookback=168).label(skewed)
-    sizes = labelled.groupBy("meter", BLOCK).agg(F.count("*"), F.count_if(BORROWED)).collect()
-    assert max(size for *_, size, _ in sizes) < rows / 10
-    assert sum(borrowed for *_, borrowed in sizes) < rows / 20
-    assert [meter for meter, blocks in Counter(row.meter for row in sizes).items() if blocks > 1] == [-1]
+    spread = Blocks.plan(skewed, METERS, lookback=168).spread(skewed)
+    assert max(rows_per_task(spread.where("meter = -1"))) < rows / 10
+    assert spread.where(BORROWED).count() < rows / 20
+    cut = spread.groupBy("meter").agg(F.count_distinct(BLOCK).alias("blocks")).where("blocks > 1")
+    assert [row.meter for row in cut.collect()] == [-1]
 
 
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 37])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
@@ -12,20 +13,10 @@ from datetime import date, datetime
 
 from loadcast import catalog
 from loadcast.errors import LoadcastError
-from loadcast.models.training import TreeSettings
 from loadcast.session import build_session
 
 log = logging.getLogger(__name__)
 
-# How an option's text becomes each type of job parameter.
-_READERS: dict[type, Callable[[str], object]] = {
-    str: str,
-    int: int,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-    TreeSettings: lambda text: TreeSettings(**json.loads(text)),
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that ``argv`` names, and return the exit status."""
@@ -68,8 +59,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
-        command.add_argument(flag, type=_READERS[kind], required=True)
+        command.add_argument(flag, type=_reader(kind), required=True)
     else:
         command.add_argument(
-            flag, type=_READERS[kind], default=parameter.default, help="default: %(default)s"
+            flag, type=_reader(kind), default=parameter.default, help="default: %(default)s"
         )
+
+
+def _reader(kind: type) -> Callable[[str], object]:
+    """Dates and times are given in ISO 8601, and groups of settings as JSON objects."""
+    if dataclasses.is_dataclass(kind):
+        return lambda text: kind(**json.loads(text))
+    return kind.fromisoformat if kind in (date, datetime) else kind

@@ -21,6 +21,7 @@ from loadcast.sources.lake import Lake
 from loadcast.sources.snapshots import STAMP_FORMAT, unused_name
 
 _DESCRIPTION = "model.json"
+_SCALING = "scaling.json"
 _TREES = "trees"
 _BEST = re.compile(r"best_model_v(\d+)_.*")
 
@@ -70,16 +71,32 @@ class ModelRegistry:
             **saved,
         )
 
+    def save_scaling(self, scaling: Scaling, clock: datetime) -> str:
+        """Save a scaling that belongs to no model yet, and return its path."""
+        path = self._new_path("scaling", clock)
+        files.write_json(self.spark, f"{path}/{_SCALING}", asdict(scaling))
+        return path
+
+    def load_scaling(self) -> Scaling:
+        """The scaling that was saved last."""
+        for name in reversed(files.list_names(self.spark, self.folder)):
+            if saved := files.read_json(self.spark, f"{self.folder}/{name}/{_SCALING}"):
+                return Scaling(**saved)
+        raise NoModelError(f"no scaling is saved in {self.folder}")
+
+    def _new_path(self, prefix: str, clock: datetime) -> str:
+        name = unused_name(self.spark, self.folder, f"{prefix}_{clock:{STAMP_FORMAT}}")
+        return f"{self.folder}/{name}"
+
     def _write(self, model: Model, prefix: str, clock: datetime) -> str:
-        stamp = clock.strftime(STAMP_FORMAT)
-        path = f"{self.folder}/{unused_name(self.spark, self.folder, f'{prefix}_{stamp}')}"
+        path = self._new_path(prefix, clock)
         is_linear = isinstance(model.regressor, LinearFit)
         if not is_linear:
             model.regressor.save(f"{path}/{_TREES}")
         description = {
             "name": model.name,
             "version": model.version,
-            "stamp": stamp,
+            "stamp": clock.strftime(STAMP_FORMAT),
             "features": model.features,
             "medians": dict(model.medians),
             "scaling": model.scaling and asdict(model.scaling),

@@ -39,11 +39,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only one machine can do without it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
             raise LoadcastError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="loadcast-")
     if context.getCheckpointDir() is None:

@@ -83,7 +83,7 @@ def test_the_leaderboard_grades_all_models_on_one_holdout(outcomes):
 @pytest.mark.parametrize("by_time", [False, True])
 def test_the_linear_model_and_its_folds_match_numpy(strained, awkward_dir, by_time):
     examples = training.split_examples(Tables(strained, awkward_dir), by_time=by_time)
-    (model,) = Trainer(examples, [LINEAR_REGRESSION]).fit_and_grade(cross_validate=True)
+    (model,) = Trainer(examples, [LINEAR_REGRESSION], cross_validate=True).fit_and_grade()
 
     features, rows = list(FEATURES), examples.toPandas().rename(columns={"target": "nd"})
     rows = rows.fillna(rows[rows.split == "train"][features].median())
@@ -149,6 +149,15 @@ def test_the_latest_complete_best_model_is_loaded_and_earlier_ones_stay(spark, l
     assert registry.load(first) == replace(PLAIN, name="a", version=1, stamp="20250102_030405")
 
 
+def test_a_saved_scaling_reproduces_the_scores(spark, awkward_dir, lake_root):
+    scores = training.standardize_features(spark, awkward_dir, lake_root)
+    scaling = ModelRegistry.of(Lake.at(spark, lake_root)).load_scaling()
+    again = training.time_split(spark, awkward_dir).selectExpr(
+        "reading_id", f"{scaling.standardized('hour', 'hour(ts)')} AS z_hour"
+    )
+    assert_same_rows(again, scores.select(again.columns))
+
+
 def test_equally_accurate_models_are_ranked_in_the_order_given():
     grades = {"ungraded": None, "first": 1.0, "second": 1.0}
     models = [replace(PLAIN, name=name, metrics={"mae": mae}) for name, mae in grades.items()]

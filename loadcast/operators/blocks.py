@@ -7,6 +7,7 @@ Short series are not cut at all. The sample only balances the work; results neve
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -24,6 +25,7 @@ TASK = "_task"
 
 MAX_CUTS = 16_384
 BLOCKS_PER_TASK = 2
+MIN_TASK_ROWS = 10_000
 
 # A block borrows about one row in 4 from the one before if it is small, and one in 16 if it is not.
 MOST_OVERLAP, USUAL_OVERLAP = 4, 16
@@ -50,21 +52,24 @@ class Blocks:
         width, smallest = shuffle_width(df.sparkSession), MIN_BLOCK_ROWS.of(df.sparkSession)
         one_in = max(smallest / max(MOST_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK), 1)
         sample = checkpointed(_sample(df.select(*timeline.columns), one_in))
-        sampled = sample.count()
+        lengths = sample.groupBy(*timeline.keys).agg(F.count("*").alias("_length"))
+        sampled, longest = (n or 0 for n in lengths.agg(F.sum("_length"), F.max("_length")).first())
 
+        # From here on, lengths count sampled rows.
         wanted_blocks = min(BLOCKS_PER_TASK * width, MAX_CUTS // 2)
-        in_block = max(sampled // wanted_blocks, round(smallest / one_in), lookback + 1)
-        # Thinning leaves wanted_blocks * per_block rows, however large the table is.
-        per_block = min(in_block, max(USUAL_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK))
-        thinned = _sample(sample, one_in * in_block / per_block)
-        cuts = _cuts(thinned, timeline, per_block, lookback) if sampled > in_block else []
+        block_length = max(sampled // wanted_blocks, round(smallest / one_in), lookback + 1)
+        cuts = []
+        if longest > block_length:
+            # Thinning leaves wanted_blocks * kept rows, however large the table is.
+            kept = min(block_length, max(USUAL_OVERLAP * lookback, MIN_SAMPLES_PER_BLOCK))
+            cuts = _cuts(_sample(sample, one_in * block_length / kept), timeline, kept, lookback)
 
         fences = [fence for cut in cuts for fence in (cut.overlap_start, cut.block_start)]
         return cls(
             timeline,
             SortedList(fences, sample.schema),
-            frozenset(cut.series for cut in cuts),
-            min(sampled // in_block + 1, width),
+            cut_series=frozenset(cut.series for cut in cuts),
+            tasks=min(max(math.ceil(sampled * one_in / MIN_TASK_ROWS), len(cuts) + 1), width),
         )
 
     @property
@@ -79,7 +84,7 @@ class Blocks:
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Label the rows and deal a series' blocks out in turn; hashing would pile some up."""
-        if not self.cut_series:
+        if self.tasks == 1 or not (self.timeline.keys or self.cut_series):
             return self.label(df).withColumn(TASK, F.lit(0))
         first = F.pmod(F.expr(_series_hash(self.timeline)), F.lit(self.tasks)).cast("int")
         dealt = self.label(df).withColumn(TASK, (first + F.col(BLOCK)) % self.tasks)

@@ -43,7 +43,12 @@ RATIO_EPSILON = 1e-6
 # The calendar features that the models use.
 MODEL_CYCLES = ("hour_sin", "hour_cos", "dow_sin", "dow_cos", "month_sin", "month_cos")
 MODEL_FLAGS = (
-    "is_weekend", "is_business_hours", "is_peak_morning", "is_peak_evening", "is_winter", "is_summer"
+    "is_weekend",
+    "is_business_hours",
+    "is_peak_morning",
+    "is_peak_evening",
+    "is_winter",
+    "is_summer",
 )
 MODEL_PARTS = ("hour", "day_of_week", "month", "day_of_year")
 

@@ -85,7 +85,8 @@ class FeatureStore:
         days = index.join(touched, cell, "full").fillna(0, ["row_count"])
 
         # These windows hold one row per day.
-        forwards, backwards = (Window.partitionBy(*keys).orderBy(by("day")) for by in (F.asc, F.desc))
+        series = Window.partitionBy(*keys)
+        forwards, backwards = series.orderBy("day"), series.orderBy(F.desc("day"))
         placed = days.withColumn("_end", F.sum("row_count").over(forwards))
         end, start = F.col("_end"), F.col("_end") - F.col("row_count")
         rows_between = F.least(

@@ -58,7 +58,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     salts = F.ceil(share * SALTS_PER_TASK * shuffle_width(rows.sparkSession))
-    return F.broadcast(checkpointed(counts.select(*keys, salts.alias("_salts")).where("_salts > 1")))
+    hot = counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
+    return F.broadcast(checkpointed(hot))
 
 
 def _salted_join(

@@ -117,14 +117,17 @@ def _narrow_down(
     """
     fractions = sorted({float(quantile.fraction) for quantile in wanted.values()})
     value, one_bin = F.col("_value"), (*keys, "_column", "_bin")
+    each_cell = F.posexplode(F.array(*map(quoted, columns))).alias("_column", "_value")
+    signed_log = F.signum(value) * F.log1p(F.abs(value))
     cells = (
-        values.select(*keys, F.posexplode(F.array(*map(quoted, columns))).alias("_column", "_value"))
+        values.select(*keys, each_cell)
         .where(value.isNotNull())
-        .withColumn("_bin", (F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT).cast("int"))
+        .withColumn("_bin", (signed_log * BINS_PER_LOG_UNIT).cast("int"))
     )
     candidates = attach(cells, _bins_holding(cells, keys, fractions), one_bin, "inner")
     tallies = checkpointed(candidates.groupBy(candidates.columns).agg(F.count("*").alias("_count")))
-    ranked = with_running(tallies, Timeline(one_bin, "_value"), {"_up_to": running_sum(F.col("_count"))})
+    up_to = running_sum(F.col("_count"))
+    ranked = with_running(tallies, Timeline(one_bin, "_value"), {"_up_to": up_to})
 
     neighbours = (
         ranked.withColumn("_below", F.col("_below") + F.col("_up_to") - F.col("_count"))
@@ -134,7 +137,7 @@ def _narrow_down(
     between = _interpolated("min(_value)", "max(_value)", "max((_total - 1) * _fraction)")
     found = neighbours.groupBy(*keys, "_column", "_fraction").agg(F.expr(between).alias("_found"))
     picks = (
-        F.expr(f"max(_found) FILTER (WHERE _column = {columns.index(column)} AND _fraction = {at}D)")
+        F.expr(f"max(if(_column = {columns.index(column)} AND _fraction = {at}D, _found, NULL))")
         for column, at in wanted.values()
     )
     by_series = found.unionByName(sizes, allowMissingColumns=True).groupBy(*keys)

@@ -69,7 +69,7 @@ def normalize_demand(df: DataFrame, load_order: Timeline | None = None) -> DataF
 
 def normalize_weather(df: DataFrame) -> DataFrame:
     """Rename the column that holds each weather measure to its standard name, as a number."""
-    sources = {measure: first_present(names, df.columns) for measure, names in WEATHER_NAMES.items()}
+    sources = {m: first_present(names, df.columns) for m, names in WEATHER_NAMES.items()}
     found = {measure: source for measure, source in sources.items() if source}
     standard = df.withColumns({m: _as(df, source, "double") for m, source in found.items()})
     return standard.drop(*(source for m, source in found.items() if source.lower() != m))

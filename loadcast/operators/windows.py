@@ -36,7 +36,7 @@ class RowFeature:
 
 @dataclass(frozen=True)
 class Frame:
-    """The non-null values of ``column`` in ``rows`` rows, up to the current row or the one before."""
+    """The non-null values of ``column`` in ``rows`` rows, up to this row or the one before."""
 
     column: str
     rows: int
@@ -56,9 +56,10 @@ class Frame:
         return RowFeature(self._oldest, over, {seen: so_far})
 
     def mean(self) -> RowFeature:
-        """Their mean. No value is ever subtracted, so a spike leaves no trace once it has passed."""
+        """Their mean. Nothing is ever subtracted, so a spike leaves no trace once it has passed."""
         end = self._oldest + 1
-        pieces = {back: min(PIECE_ROWS, end - back) for back in range(self._newest, end, PIECE_ROWS)}
+        starts = range(self._newest, end, PIECE_ROWS)
+        pieces = {back: min(PIECE_ROWS, end - back) for back in starts}
         names = {length: f"_sum_{length}_{self.column}" for length in pieces.values()}
         count = self.count()
 
@@ -76,7 +77,8 @@ class Frame:
         """Their sample standard deviation."""
         bounds = (-self._oldest, -self._newest)
         return RowFeature(
-            self._oldest, lambda series: F.stddev_samp(self.column).over(series.rowsBetween(*bounds))
+            self._oldest,
+            lambda series: F.stddev_samp(self.column).over(series.rowsBetween(*bounds)),
         )
 
     @property

@@ -1,2 +1,3 @@
-SELECT reading_id, row_number() OVER (ORDER BY ts NULLS LAST, reading_id) AS row_no, series_id, ts, nd
+SELECT reading_id, row_number() OVER (ORDER BY ts NULLS LAST, reading_id) AS row_no,
+    series_id, ts, nd
 FROM $readings

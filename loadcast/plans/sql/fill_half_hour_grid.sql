@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT series_id, time_bucket(INTERVAL 30 MINUTE, ts) AS slot_start, count(nd) AS n, avg(nd) AS mean
+    SELECT series_id, time_bucket(INTERVAL 30 MINUTE, ts) AS slot_start, count(nd) AS n,
+        avg(nd) AS mean
     FROM $current_readings GROUP BY ALL
 ), grid AS (
     SELECT series_id,

@@ -1,4 +1,5 @@
-SELECT model_name, ts::DATE AS forecast_date, count(*) AS prediction_count, count(nd) AS settled_count,
+SELECT model_name, ts::DATE AS forecast_date, count(*) AS prediction_count,
+    count(nd) AS settled_count,
     avg(predicted_demand - nd) AS bias, avg(abs(predicted_demand - nd)) AS mae,
     sqrt(avg(pow(predicted_demand - nd, 2))) AS rmse
 FROM $predictions LEFT JOIN $current_readings USING (series_id, ts)

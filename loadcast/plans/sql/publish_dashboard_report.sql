@@ -5,12 +5,14 @@ WITH logged AS $predictions, summary AS (
         max(predicted_demand) AS max_predicted_demand,
         stddev_samp(predicted_demand) AS std_predicted_demand,
         coalesce((
-            list({'datetime': strftime(ts, '%Y-%m-%d %H:%M:%S'), 'predicted_demand': predicted_demand}
+            list({'datetime': strftime(ts, '%Y-%m-%d %H:%M:%S'),
+                'predicted_demand': predicted_demand}
                  ORDER BY ts, prediction_id) FILTER (ts IS NOT NULL)
         )[-100:], []) AS time_series
     FROM logged GROUP BY ALL
 ), hourly AS (
-    SELECT series_id, model_name, list(hour ORDER BY hour) AS hours, list(mean ORDER BY hour) AS means
+    SELECT series_id, model_name, list(hour ORDER BY hour) AS hours,
+        list(mean ORDER BY hour) AS means
     FROM (
         SELECT series_id, model_name, hour(ts)::INT AS hour, avg(predicted_demand) AS mean
         FROM logged WHERE ts IS NOT NULL GROUP BY ALL

@@ -18,5 +18,6 @@ WITH pages AS (
         ELSE 'unknown_city' END AS verdict
     FROM pages
 )
-SELECT page_id, feed, verdict, (CASE WHEN verdict = 'ok' THEN listed ELSE 0 END)::INT AS record_count
+SELECT page_id, feed, verdict, (CASE WHEN verdict = 'ok' THEN listed ELSE 0 END)::INT
+    AS record_count
 FROM judged

@@ -2,13 +2,15 @@ WITH days AS (
     SELECT series_id, day::DATE AS settlement_date, day::DATE + 1 AS next_day
     FROM (
         SELECT series_id,
-            unnest(generate_series(min(settlement_date), max(settlement_date), INTERVAL 1 DAY)) AS day
+            unnest(generate_series(min(settlement_date), max(settlement_date), INTERVAL 1 DAY))
+                AS day
         FROM demand_readings GROUP BY series_id
     )
 ), counted AS (
     SELECT series_id, settlement_date, expected,
         coalesce(list(DISTINCT settlement_period)
-                 FILTER (settlement_period BETWEEN 1 AND expected AND nd IS NOT NULL), []) AS present,
+                 FILTER (settlement_period BETWEEN 1 AND expected AND nd IS NOT NULL),
+                 []) AS present,
         count(reading_id) AS reading_count,
         count(*) FILTER (settlement_period BETWEEN 1 AND expected) AS good
     FROM (

@@ -1,8 +1,10 @@
 WITH chosen AS (
     SELECT *,
-        [name FOR name IN ['datetime', 'timestamp', 'SETTLEMENT_DATE', 'time', 'date', 'datetime_from']
+        [name FOR name
+            IN ['datetime', 'timestamp', 'SETTLEMENT_DATE', 'time', 'date', 'datetime_from']
          IF list_contains(header, name)][1] AS time_column,
-        [name FOR name IN ['ND', 'TSD', 'ENGLAND_WALES_DEMAND', 'demand_mw', 'value', 'demand', 'Demand']
+        [name FOR name
+            IN ['ND', 'TSD', 'ENGLAND_WALES_DEMAND', 'demand_mw', 'value', 'demand', 'Demand']
          IF list_contains(header, name)][1] AS demand_column,
         fields[list_position(header, time_column)] AS time_text,
         fields[list_position(header, demand_column)] AS demand_text

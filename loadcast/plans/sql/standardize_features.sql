@@ -7,5 +7,6 @@ WITH features AS (
 )
 SELECT reading_id, series_id, split,
     (COLUMNS('^z_.*') - avg(COLUMNS('^z_.*')) FILTER (split = 'train') OVER ())
-        / coalesce(nullif(stddev_pop(COLUMNS('^z_.*')) FILTER (split = 'train') OVER (), 0), 1) AS "\0"
+        / coalesce(nullif(stddev_pop(COLUMNS('^z_.*')) FILTER (split = 'train') OVER (), 0), 1)
+            AS "\0"
 FROM features

@@ -12,7 +12,8 @@ SELECT reading_id, series_id, ts, nd AS target,
     (hour(ts) BETWEEN 9 AND 17 AND isodow(ts) <= 5)::INT AS is_business_hours,
     (hour(ts) BETWEEN 7 AND 9)::INT AS is_peak_morning,
     (hour(ts) BETWEEN 17 AND 20)::INT AS is_peak_evening,
-    (month(ts) NOT BETWEEN 3 AND 11)::INT AS is_winter, (month(ts) BETWEEN 6 AND 8)::INT AS is_summer,
+    (month(ts) NOT BETWEEN 3 AND 11)::INT AS is_winter,
+    (month(ts) BETWEEN 6 AND 8)::INT AS is_summer,
     $is_holiday AS is_holiday, city.* EXCLUDE (city_id),
     demand_lag_1h AS target_lag_1h, demand_lag_24h AS target_lag_24h,
     demand_lag_168h AS target_lag_168h, target_ma_24h, target_ma_168h

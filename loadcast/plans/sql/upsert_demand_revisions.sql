@@ -1,6 +1,7 @@
 SELECT series_id, ts, nd, version_at, origin
 FROM (
-    SELECT series_id, ts, nd, loaded_at AS version_at, 'lake' AS origin, reading_id AS id, 0 AS place
+    SELECT series_id, ts, nd, loaded_at AS version_at, 'lake' AS origin, reading_id AS id,
+        0 AS place
     FROM $readings
     UNION ALL SELECT series_id, ts, nd, fetched_at, 'feed', page_id, record_no FROM $demand_records
 )

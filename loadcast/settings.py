@@ -23,7 +23,7 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.loadcast.broadcastBytes", 64 << 20)
 
 # The smallest block into which a long series is cut.
-MIN_BLOCK_ROWS = Setting("spark.loadcast.minBlockRows", 20_000)
+MIN_BLOCK_ROWS = Setting("spark.loadcast.minBlockRows", 100_000)
 
 # The longest series whose quantiles are found by sorting its values in one task.
 IN_MEMORY_QUANTILE_ROWS = Setting("spark.loadcast.inMemoryQuantileRows", 50_000)

@@ -37,7 +37,9 @@ WEATHER_BODY = """
     visibility DOUBLE"""
 CARBON_BODY = """
     data ARRAY<STRUCT<
-        `from` STRING, `to` STRING, intensity STRUCT<forecast DOUBLE, actual DOUBLE, index STRING>>>"""
+        `from` STRING,
+        `to` STRING,
+        intensity STRUCT<forecast DOUBLE, actual DOUBLE, index STRING>>>"""
 
 
 @dataclass(frozen=True)
@@ -165,7 +167,8 @@ def judge_pages(pages: DataFrame, cities: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     record_count = F.when(verdict == "ok", length).otherwise(0)
-    return parsed.select(*pages.columns, verdict.alias("verdict"), record_count.alias("record_count"))
+    judged = parsed.withColumns({"verdict": verdict, "record_count": record_count})
+    return judged.drop("_listed", "_body", "_valid")
 
 
 def _bodies(pages: DataFrame, feed: Feed, schema: str) -> DataFrame:

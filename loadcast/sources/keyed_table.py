@@ -48,7 +48,8 @@ class KeyedTable:
         last = self.version()
         version = last + 1 if version is None else version
         if version > last:
-            self._write(rows.withColumn(VERSION, F.lit(version).cast("long")), _UPSERT, version, version)
+            versioned = rows.withColumn(VERSION, F.lit(version).cast("long"))
+            self._write(versioned, _UPSERT, first=version, last=version)
             self._compact_if_due()
 
     def merge(self, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
@@ -105,7 +106,9 @@ class KeyedTable:
         day = F.col(column).cast("date")
         # As text, even the dates that Python can't represent make the round trip.
         months, first, last = rows.agg(
-            F.collect_set(_month_of(day)), F.min(day).cast("string"), (F.max(day) + 1).cast("string")
+            F.collect_set(_month_of(day)),
+            F.min(day).cast("string"),
+            F.date_add(F.max(day), 1).cast("string"),
         ).first()
         start, stop = (F.lit(bound).cast("timestamp_ntz") for bound in (first, last))
         return F.col(_MONTH).isin(months) & (F.col(self.time) >= start) & (F.col(self.time) < stop)
@@ -125,7 +128,11 @@ class KeyedTable:
         arranged = filed.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, self.time)
         name = unused_name(self.spark, self.path, f"part={kind}_{last:010d}")
         Snapshot.write(
-            arranged, f"{self.path}/{name}", partition_by=[_MONTH], first_version=first, version=last
+            arranged,
+            f"{self.path}/{name}",
+            partition_by=[_MONTH],
+            first_version=first,
+            version=last,
         )
 
     def _entries(self) -> list[tuple[int, str, str]]:

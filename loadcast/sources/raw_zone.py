@@ -56,7 +56,7 @@ class DatedDataset:
             spread = filed.hint("rebalance", *DATE_FOLDERS)
         arranged = spread.sortWithinPartitions(*DATE_FOLDERS, *map(F.asc_nulls_last, order))
 
-        # Under an attempt number of its own, the commit can't publish what a killed run left behind.
+        # Under an attempt number of its own, the commit can't publish a killed run's leftovers.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         arranged.write.options(**attempt).parquet(self.path, "append", list(DATE_FOLDERS))
 
@@ -82,7 +82,8 @@ class DatedDataset:
         wanted: dict[str, set[str]] = {}
         for day in days:
             year, month, of_month = day.isoformat().split("-") if day else [_UNDATED] * 3
-            wanted.setdefault(f"{self.path}/year={year}/month={month}", set()).add(f"day={of_month}")
+            month_folder = f"{self.path}/year={year}/month={month}"
+            wanted.setdefault(month_folder, set()).add(f"day={of_month}")
         return [
             f"{month}/{name}"
             for month, names in wanted.items()

@@ -1,4 +1,4 @@
-"""Uploaded CSV files, each held whole in one row of ``csv_uploads`` and each with its own header."""
+"""Uploaded CSV files, each whole in one row of ``csv_uploads`` and each with its own header."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def weather_lines(uploads: DataFrame) -> DataFrame:
 
 
 def column_census(uploads: DataFrame) -> DataFrame:
-    """Unite each owner's files by column name; count its distinct lines and each column's values."""
+    """Unite each owner's files by column name; count distinct lines and each column's values."""
     header = F.col("header")
 
     def filled_cells(fields: Column) -> Column:

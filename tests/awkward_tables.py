@@ -39,7 +39,7 @@ TIMES = [
     "",
     None,
 ]
-TEXTS = ["rain", "rain", "Rain", "rain ", "", "ciel dégagé", '"quoted"\nand broken \U0001f326', None]
+TEXTS = ["rain", "rain", "Rain", "rain ", "", "ciel dégagé", '"quoted"\nbroken \U0001f326', None]
 
 
 def write_awkward_tables(folder: Path) -> None:
@@ -94,9 +94,13 @@ def _readings(rng: random.Random) -> Iterator[dict]:
         return [start + step * HALF_HOUR for step in range(count)]
 
     def daily_cycle(level: float):
-        return lambda ts: _gappy(rng, level * (1 + 0.3 * math.sin(ts.hour / 4) + rng.gauss(0, 0.01)))
+        def demand(ts: datetime) -> float | None:
+            return _gappy(rng, level * (1 + 0.3 * math.sin(ts.hour / 4) + rng.gauss(0, 0.01)))
 
-    irregular = [START + timedelta(microseconds=rng.randrange(9 * 86_400 * 10**6)) for _ in range(330)]
+        return demand
+
+    nine_days = 9 * 86_400 * 10**6
+    irregular = [START + timedelta(microseconds=rng.randrange(nine_days)) for _ in range(330)]
     crowded_instant = [START + 60 * HALF_HOUR] * 200
     with_gaps = [ts for ts in regular(400) if ts.day != 29 and rng.random() < 0.95]
     series = [
@@ -124,7 +128,7 @@ def _readings(rng: random.Random) -> Iterator[dict]:
                 "wind_capacity": rng.choice([0.0, 80.0, None]),
                 "solar_generation": _gappy(rng, 5.0),
                 "solar_capacity": 20.0,
-                "loaded_at": ts.replace(minute=0) + timedelta(hours=rng.choices([1, 90], [30, 1])[0]),
+                "loaded_at": ts.replace(minute=0) + rng.choices([2, 180], [30, 1])[0] * HALF_HOUR,
             }
 
 
@@ -134,9 +138,9 @@ def _observations(rng: random.Random) -> Iterator[dict]:
             yield {
                 "city_id": city_id,
                 "ts": START + timedelta(hours=hour, minutes=rng.choice([0, 0, 0, 7])),
-                "temperature_c": _gappy(rng, rng.choice([-3.5, 0.0, 9.0, 10.0, 18.0, 22.0, 30.0, 31.5])),
+                "temperature_c": _gappy(rng, rng.choice([-3.5, 0, 9, 10, 18, 22, 30, 31.5])),
                 "humidity_percent": _gappy(rng, rng.choice([29.0, 30.0, 80.0, 81.0])),
-                "pressure_hpa": None if city_id == 2 else rng.choice([999.0, 1000.0, 1020.0, 1021.0]),
+                "pressure_hpa": None if city_id == 2 else rng.choice([999, 1000, 1020, 1021]),
                 "wind_speed_ms": _gappy(rng, rng.choice([1.0, 2.0, 15.0, 16.0])),
                 "weather_description": None if city_id == 3 else rng.choice(TEXTS),
             }
@@ -146,7 +150,7 @@ def _intervals(rng: random.Random) -> Iterator[dict]:
     odd_lengths = [timedelta(0), -HALF_HOUR, timedelta(microseconds=1), timedelta(days=900), None]
     for city_id, slots in ((1, 250), (2, 200), (7, 2)):
         for slot in rng.choices(range(slots), k=slots):
-            start = START + slot * HALF_HOUR + rng.choices([0, 1], [9, 1])[0] * timedelta(minutes=11)
+            start = START + slot * HALF_HOUR + timedelta(minutes=rng.choices([0, 11], [9, 1])[0])
             length = rng.choice([HALF_HOUR] * 40 + [7 * HALF_HOUR] * 5 + odd_lengths)
             yield {
                 "city_id": city_id,
@@ -194,7 +198,8 @@ def _pages(rng: random.Random) -> Iterator[dict]:
         good, *others = map(json.dumps, examples)
         broken = [good[:-1], good + " x", good + good, good.replace('"', "'"), "<html>", " ", None]
         cases = [(200, 1, body) for body in (good, f" {good}\n", "{}", *others, *broken)]
-        cases += [(500, 1, good), (None, 1, good), (200, None, good), (200, 2, good), (200, 8, good)]
+        cases += [(status, 1, good) for status in (500, None)]
+        cases += [(200, owner, good) for owner in (None, 2, 8)]
         for status, owner, body in cases:
             yield {
                 "feed": feed,
@@ -225,7 +230,8 @@ def _uploads() -> Iterator[dict]:
     ):
         for owner_id, suffix in ((1, "csv"), (50, "csv"), (None, "csv"), (51, "CSV")):
             for text in texts:
-                yield {"folder": folder, owner: owner_id, "file_name": f"f.{suffix}", "file_text": text}
+                file = {"file_name": f"f.{suffix}", "file_text": text}
+                yield {"folder": folder, owner: owner_id, **file}
 
 
 def _telemetry(rng: random.Random) -> Iterator[dict]:

@@ -22,7 +22,8 @@ def with_time_of_day(rows: pd.DataFrame, hour: pd.Series) -> pd.DataFrame:
 def lagged_readings(folder: str) -> pd.DataFrame:
     rows = table(folder, "demand_readings").dropna(subset="ts").sort_values(["ts", "reading_id"])
     demand = rows.groupby("series_id").nd
-    return with_time_of_day(rows.assign(lag_1=demand.shift(1), lag_24=demand.shift(24)), rows.ts.dt.hour)
+    lagged = rows.assign(lag_1=demand.shift(1), lag_24=demand.shift(24))
+    return with_time_of_day(lagged, rows.ts.dt.hour)
 
 
 def examples(folder: str) -> pd.DataFrame:
@@ -93,8 +94,10 @@ def weather_what_if(folder: str) -> pd.DataFrame:
         degrees = {"hdd": (18 - temperature).clip(lower=0), "cdd": (temperature - 22).clip(lower=0)}
         return with_time_of_day(rows, hour).assign(**degrees)
 
-    pairs = table(folder, "demand_readings").merge(table(folder, "weather_obs"), on=["city_id", "ts"])
-    pairs = pairs.assign(is_weekend=(pairs.ts.dt.weekday > 4) * 1).dropna(subset=["nd", "temperature_c"])
+    readings = table(folder, "demand_readings").dropna(subset="nd")
+    weather = table(folder, "weather_obs").dropna(subset="temperature_c")
+    pairs = readings.merge(weather, on=["city_id", "ts"])
+    pairs = pairs.assign(is_weekend=(pairs.ts.dt.weekday > 4) * 1)
     predict = fit(
         with_features(pairs, pairs.ts.dt.hour, pairs.temperature_c),
         ["hour_sin", "hour_cos", "is_weekend", "hdd", "cdd"],
@@ -107,8 +110,8 @@ def weather_what_if(folder: str) -> pd.DataFrame:
 def recursive_day_ahead(folder: str) -> pd.DataFrame:
     lags = [1, 48, 49]
     rows = table(folder, "demand_readings").dropna(subset=["ts", "nd"]).set_index("ts")
-    grids = {key: series.nd.resample(HALF_HOUR).mean().ffill() for key, series in rows.groupby("series_id")}
-    lagged = (pd.DataFrame({"nd": y, **{lag: y.shift(lag) for lag in lags}}) for y in grids.values())
+    grids = {key: nd.resample(HALF_HOUR).mean().ffill() for key, nd in rows.groupby("series_id").nd}
+    lagged = (pd.DataFrame({"nd": y} | {k: y.shift(k) for k in lags}) for y in grids.values())
     predict = fit(pd.concat(lagged, ignore_index=True).dropna(), lags)
     forecasts = []
     for series_id, grid in grids.items():
@@ -126,8 +129,10 @@ def score_with_saved_model(folder: str) -> pd.DataFrame:
 
 
 def stream_predictions(folder: str, predict: Callable | None = None) -> pd.DataFrame:
-    return _scored(lagged_readings(folder).dropna(subset=FEATURES), predict or fit(examples(folder)))
+    complete = lagged_readings(folder).dropna(subset=FEATURES)
+    return _scored(complete, predict or fit(examples(folder)))
 
 
 def _scored(rows: pd.DataFrame, predict: Callable) -> pd.DataFrame:
-    return rows[["reading_id", "series_id", "ts"]].assign(target=rows.nd, predicted_demand=predict(rows))
+    identified = rows[["reading_id", "series_id", "ts"]]
+    return identified.assign(target=rows.nd, predicted_demand=predict(rows))

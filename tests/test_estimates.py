@@ -26,7 +26,8 @@ def assert_within_one_percent(estimate: float, values: pd.Series, fraction: floa
 def test_approximate_quartiles(inputs, tables):
     session, folder = inputs[tables]
     found = features.approx_demand_quartiles(session, folder).toPandas().set_index("series_id")
-    demand = brute_force.table(folder, "demand_readings").dropna(subset="nd").groupby("series_id").nd
+    readings = brute_force.table(folder, "demand_readings").dropna(subset="nd")
+    demand = readings.groupby("series_id").nd
     assert found.value_count.to_dict() == demand.size().to_dict()
     for series_id, values in demand:
         for percent in (25, 50, 75):

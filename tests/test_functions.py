@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ def raised_flags(flags: dict):
 
 def test_numbers_are_read_strictly(spark):
     good = {"12": 12, " 12 ": 12, "-1.5e2": -150, "+.5": 0.5, "3.": 3}
-    bad = dict.fromkeys(["12d", "1f", "NaN", "Infinity", "1e999", "1,204", "0x1f", ".", "", "1\n", None])
+    junk = ["12d", "1f", "NaN", "Infinity", "1e999", "1,204", "0x1f", ".", "", "1\n", None]
+    bad = dict.fromkeys(junk)
     assert applied(spark, parsing.number, good | bad) == good | bad
 
 
@@ -53,7 +55,8 @@ def test_iso_times_are_converted_to_utc(either):
         "2024-06-01T00:30:05+01:00": datetime(2024, 5, 31, 23, 30, 5),
         "2024-06-01T00:30-00:45": datetime(2024, 6, 1, 1, 15),
         "2024-06-01T23:59:59.9999999": datetime(2024, 6, 1, 23, 59, 59, 999_999),
-        **dict.fromkeys(["2024-06-01T24:00", "2024-06-01T10:00:60", "2024-06-01Z", "2024-06-01T10"]),
+        **dict.fromkeys(["2024-06-01T24:00", "2024-06-01T10:00:60"]),
+        **dict.fromkeys(["2024-06-01Z", "2024-06-01T10"]),
         **dict.fromkeys(["2024-06-01T10:00+0100", "2024-06-01T10:00 UTC", "now", "", None]),
     }
     assert applied(either, parsing.iso_timestamp, expected) == expected
@@ -87,7 +90,8 @@ def test_settlement_periods_follow_clock_changes_only_given_a_zone(either):
     assert applied(either, times.periods_in_day, lengths, "DATE") == lengths
 
     def starts(zone):
-        return applied(either, lambda p: times.period_start(F.lit(autumn), p, zone), [1, 49, None], "INT")
+        start = partial(times.period_start, F.lit(autumn), zone=zone)
+        return applied(either, start, [1, 49, None], "INT")
 
     assert starts(None) == {1: datetime(2024, 10, 27), 49: datetime(2024, 10, 28), None: None}
     assert starts("Europe/London") == {
@@ -125,12 +129,16 @@ def test_parts_of_a_weekday_include_their_bounds(spark):
         22: "is_night",
         None: "",
     }
-    flags = applied(spark, lambda h: raised_flags(calendar.daypart_flags(h, F.lit(0))), expected, "INT")
+
+    def on_a_weekday(hour):
+        return raised_flags(calendar.daypart_flags(hour, F.lit(0)))
+
+    flags = applied(spark, on_a_weekday, expected, "INT")
     assert flags == expected
 
 
 def test_weather_thresholds_are_ordinary_and_missing_values_raise_no_flag(spark):
-    rows = [(0.0, 30.0, 1000.0, 2.0), (30.0, 80.0, 1020.0, 15.0), (None,) * 4, (-1.0, 81.0, 999.0, 16.0)]
+    rows = [(0, 30, 1000, 2), (30, 80, 1020, 15), (None,) * 4, (-1, 81, 999, 16)]
     observed = small_table(spark, rows, ", ".join(f"{name} DOUBLE" for name in weather.MEASURES))
     flags = observed.select(raised_flags(weather.weather_flags(observed.columns))).collect()
     storm = "temp_extreme_cold wind_strong humidity_high pressure_low"
@@ -138,7 +146,7 @@ def test_weather_thresholds_are_ordinary_and_missing_values_raise_no_flag(spark)
 
 
 def test_weather_indices_need_only_the_values_they_use(spark):
-    rows = [(2.0, 80.0, 12.0), (32.0, 45.0, 3.0), (10.0, None, None), (9.0, 50.0, None), (None, 1.0, 1.0)]
+    rows = [(2, 80, 12), (32, 45, 3), (10, None, None), (9, 50, None), (None, 1, 1)]
     observed = small_table(spark, rows, "temperature DOUBLE, humidity DOUBLE, wind_speed DOUBLE")
     indices = weather.weather_indices(observed.columns)
     assert list(indices) == ["hdd", "cdd", "heat_index", "wind_chill"]
@@ -177,10 +185,12 @@ def test_equal_values_have_no_spread_however_they_are_partitioned(spark):
 def test_messages_spell_out_missing_values_and_keep_text_exactly(spark):
     text = ' "quoted"\r\n\\ é \U0001f326 '
     schema = "text STRING, absent DOUBLE, broken DOUBLE"
-    rows = small_table(spark, [(text, None, math.nan, datetime(2024, 6, 1))], f"{schema}, ts TIMESTAMP_NTZ")
+    row = (text, None, math.nan, datetime(2024, 6, 1))
+    rows = small_table(spark, [row], f"{schema}, ts TIMESTAMP_NTZ")
     messages = encode_messages(rows, F.lit("key"))
-    decoded = decode_messages(messages, schema).withColumn("nulls", null_members(F.col("message"))).first()
+    decoded = decode_messages(messages, schema).first()
     assert json.loads(decoded.message) == {
         "text": text, "absent": None, "broken": None, "ts": "2024-06-01 00:00:00"
     }
-    assert (decoded.partition_key, decoded.text, decoded.broken, decoded.nulls) == ("key", text, None, 2)
+    assert (decoded.partition_key, decoded.text, decoded.broken) == ("key", text, None)
+    assert messages.select(null_members(F.col("message"))).first()[0] == 2

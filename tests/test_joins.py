@@ -83,7 +83,8 @@ def test_deeply_overlapping_intervals_of_any_length_match_brute_force(either):
     intervals = []
     for number in range(300):
         start = minutes(rng.randrange(0, 3000, 10))
-        length = rng.choice([1, 1, 1, 1, 0, -1]) * timedelta(microseconds=int(2 ** rng.uniform(0, 48)))
+        sign = rng.choice([1, 1, 1, 1, 0, -1])
+        length = sign * timedelta(microseconds=int(2 ** rng.uniform(0, 48)))
         end = rng.choice([start + length, start + timedelta(minutes=30), None])
         intervals.append((number, rng.choice([1, 1, 2]), start, end, rng.randrange(9)))
     edges = [edge for _, _, *ends, _ in intervals for edge in ends if edge]
@@ -91,7 +92,11 @@ def test_deeply_overlapping_intervals_of_any_length_match_brute_force(either):
     probes = [(n, rng.choice([1, 1, 2, 3, None]), ts) for n, ts in enumerate(instants)]
 
     def covering(city, ts) -> dict:
-        found = [(v, n) for n, c, start, end, v in intervals if c == city and end and start <= ts < end]
+        found = [
+            (version, number)
+            for number, place, start, end, version in intervals
+            if place == city and end and start <= ts < end
+        ]
         return {"match_count": len(found), "number": max(found)[1] if found else None}
 
     schema = "number BIGINT, city BIGINT, starts TIMESTAMP_NTZ, ends TIMESTAMP_NTZ, version INT"
@@ -100,7 +105,7 @@ def test_deeply_overlapping_intervals_of_any_length_match_brute_force(either):
     )
     joined = asof_join(small_table(either, probes, PROBES), ["city"], "ts", {"cover": side})
     assert_same_rows(
-        joined.select("probe", F.zeroifnull("cover.match_count").alias("match_count"), "cover.best.number"),
+        joined.selectExpr("probe", "nvl(cover.match_count, 0) match_count", "cover.best.number"),
         [{"probe": probe, **covering(city, ts)} for probe, city, ts in probes],
     )
 
@@ -109,7 +114,8 @@ def test_an_exact_join_fans_out_suffixes_clashes_and_never_matches_null(spark):
     schema = "city_id BIGINT, ts TIMESTAMP_NTZ, note STRING"
     readings = small_table(spark, [(1, START, "a"), (None, START, "b"), (1, None, "c")], schema)
     others = [(1, START, "x"), (1, START, "y"), (None, START, "z"), (1, None, "z")]
-    joined = enrich.join_at_same_time(readings, small_table(spark, others, schema), "ts", "_weather")
+    weather = small_table(spark, others, schema)
+    joined = enrich.join_at_same_time(readings, weather, "ts", "_weather")
     pairs = joined.select("note", "note_weather").collect()
     assert sorted(pairs) == [("a", "x"), ("a", "y"), ("b", None), ("c", None)]
 
@@ -123,5 +129,6 @@ def test_bank_holidays_get_substitutes_and_one_off_changes(spark):
 
 
 def test_an_empty_calendar_has_no_next_holiday(spark):
-    counted = with_days_to_holiday(small_table(spark, [(1, 1, START)], PROBES), bank_holidays(spark, []))
+    probe = small_table(spark, [(1, 1, START)], PROBES)
+    counted = with_days_to_holiday(probe, bank_holidays(spark, []))
     assert counted.first().days_to_holiday is None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ def outcomes(inputs):
     def run(job, tables):
         return catalog.jobs()[job](*inputs[tables]).drop("prediction_timestamp").toArrow()
 
-    yield from run_ahead({(job, tables): partial(run, job, tables) for job in JOBS for tables in inputs})
+    yield from run_ahead({case: partial(run, *case) for case in product(JOBS, inputs)})
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,8 @@ def test_job_matches_brute_force(outcomes, inputs, job, tables):
 
 
 def test_constant_dependent_and_far_off_features_get_the_smallest_weights(spark, noise):
-    rows = noise.assign(twice=2 * noise.a, flat=0.1, far=1e6 + noise.b, nd=5 * noise.a - noise.b + 7)
+    a, b = noise.a, noise.b
+    rows = noise.assign(twice=2 * a, flat=0.1, far=1e6 + b, nd=5 * a - b + 7)
     fit = fit_least_squares(spark.createDataFrame(rows), ["a", "twice", "flat", "far"], "nd")
     assert fit.weights == pytest.approx({"a": 1, "twice": 2, "flat": 0, "far": -1}, abs=1e-8)
     assert fit.intercept == pytest.approx(1e6 + 7)

@@ -81,7 +81,8 @@ def test_row_features_match_brute_force(table, timeline):
     expected = []
     for series in each_series(timeline):
         for at, row in enumerate(series):
-            values, before = known(series[max(at - 30, 0) : at + 1]), known(series[max(at - 24, 0) : at])
+            values = known(series[max(at - 30, 0) : at + 1])
+            before = known(series[max(at - 24, 0) : at])
             expected.append({
                 "id": row[2],
                 "lag": series[at - 30][3] if at >= 30 else None,
@@ -97,7 +98,8 @@ def test_row_features_match_brute_force(table, timeline):
 
 def test_any_mix_of_row_features_takes_one_shuffle_and_one_sort(strained):
     features = {"a": windows.lag("mw", 1), "b": windows.anomaly_score("mw", 48)}
-    plan = physical_plan(windows.with_row_features(small_table(strained, ROWS, SCHEMA), METERS, features))
+    table = small_table(strained, ROWS, SCHEMA)
+    plan = physical_plan(windows.with_row_features(table, METERS, features))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
@@ -124,7 +126,7 @@ def test_running_values_match_brute_force(table, timeline):
 
 
 def test_a_series_with_a_third_of_all_rows_at_one_instant_is_spread_evenly(spark):
-    rows = 600_000
+    rows = 3_000_000
     skewed = spark.range(rows).select(
         F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("meter"),
         F.lit(START).alias("ts"),
@@ -141,7 +143,8 @@ def test_a_series_with_a_third_of_all_rows_at_one_instant_is_spread_evenly(spark
 def test_binary_search_counts_the_items_up_to_a_value(spark, length):
     items = [index // 2 * 3 for index in range(length)]
     sought = spark.range(-2, 60).select(F.col("id").cast("int"))
-    placed = SortedList(list(map(str, items)), IntegerType()).with_place(sought, F.col("id"), "place")
+    listed = SortedList([str(item) for item in items], IntegerType())
+    placed = listed.with_place(sought, F.col("id"), "place")
     assert dict(placed.collect()) == {x: sum(item <= x for item in items) for x in range(-2, 60)}
 
 
@@ -172,7 +175,7 @@ def test_medians_of_a_whole_table(table):
 
 
 def test_a_single_unkeyed_series_is_filled_from_itself(spark):
-    rows = [(10.0, "b", None), (20.0, "b", None), (None, None, None), (40.0, "a", None), (80.0, "a", None)]
+    rows = [(10, "b", None), (20, "b", None), (None, None, None), (40, "a", None), (80, "a", None)]
     gappy = small_table(spark, rows, "mw DOUBLE, tied STRING, empty STRING")
     filled = fill_with_modes(fill_with_medians(gappy, (), ["mw"]), (), ["tied", "empty"])
     assert sorted(filled.collect())[2] == (30, "a", "unknown")
@@ -190,12 +193,18 @@ def test_first_and_last_rows_are_the_same_above_sparks_rank_limit(strained):
 def test_elapsed_features_ignore_gaps_and_forget_a_spike(either):
     hours = {0: 1e18, 1: 2.0, 24: 4.0, 25: None, 49: 8.0}
     rows = small_table(
-        either, [(START + timedelta(hours=h), mw) for h, mw in hours.items()], "ts TIMESTAMP_NTZ, mw DOUBLE"
+        either,
+        [(START + timedelta(hours=hour), mw) for hour, mw in hours.items()],
+        "ts TIMESTAMP_NTZ, mw DOUBLE",
     )
     lagged = with_elapsed_lags(rows, Timeline(), "mw", [1, 24])
     result = with_elapsed_means(lagged, Timeline(), "mw", [1, 2]).orderBy("ts")
     assert result.select("lag_1h", "lag_24h", "mean_24h", "count_48h").collect() == [
-        (None, None, 1e18, 1), (1e18, None, 5e17, 2), (None, 1e18, 3, 3), (4, 2, 4, 3), (None, None, 8, 2)
+        (None, None, 1e18, 1),
+        (1e18, None, 5e17, 2),
+        (None, 1e18, 3, 3),
+        (4, 2, 4, 3),
+        (None, None, 8, 2),
     ]
 
 
@@ -203,5 +212,7 @@ def test_the_grid_spans_a_gap_of_many_chunks(spark):
     slots = 2 * GAP_CHUNK + 1
     ends = [(START, 5.0), (START + slots * timedelta(minutes=30, microseconds=1), 7.0)]
     grid = half_hour_grid(small_table(spark, ends, "ts TIMESTAMP_NTZ, mw DOUBLE"), Timeline(), "mw")
-    totals = grid.agg(F.count("*"), F.count_distinct("slot_start"), F.count_if("is_filled"), F.sum("mw"))
+    totals = grid.selectExpr(
+        "count(*)", "count(DISTINCT slot_start)", "count_if(is_filled)", "sum(mw)"
+    )
     assert totals.first() == (slots + 1, slots + 1, slots - 1, 5 * slots + 7)

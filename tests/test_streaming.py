@@ -68,7 +68,8 @@ def interrupted(spark, tmp_path_factory):
             forget_last_commit(f"{folder}/lake")
         return rows, folder
 
-    yield from run_ahead({job: partial(run, job, tmp_path_factory.mktemp(job)) for job in STREAMED_TABLES})
+    folders = {job: tmp_path_factory.mktemp(job) for job in STREAMED_TABLES}
+    yield from run_ahead({job: partial(run, job, folder) for job, folder in folders.items()})
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
@@ -108,10 +109,11 @@ def test_telemetry_makes_the_round_trip_once_per_delivery(spark, tmp_path, lake_
     for row in records(published):
         message = json.loads(row["message"])
         assert message == {member: row[c] for member, c in publishing.TELEMETRY_MEMBERS.items()}
-        assert (row["partition_key"], row["null_members"]) == ("test", [*message.values()].count(None))
+        assert row["partition_key"] == "test"
+        assert row["null_members"] == list(message.values()).count(None)
 
 
-def test_a_stopped_feature_publication_sends_each_row_once(strained, awkward_dir, lake_root, monkeypatch):
+def test_a_stopped_publication_sends_each_row_once(strained, awkward_dir, lake_root, monkeypatch):
     with monkeypatch.context() as patched:
         patched.setattr(Run, "finish", lambda run: None)
         publishing.publish_feature_stream(strained, awkward_dir, lake_root)
@@ -158,7 +160,10 @@ def repeats_last_value(plus: float) -> Model:
 
 
 def telemetry(*hours: int) -> list[dict]:
-    return [{"record_id": h, "event_time": f"2024-06-01T{h:02}:00Z", "demand": 10.0 * h} for h in hours]
+    return [
+        {"record_id": hour, "event_time": f"2024-06-01T{hour:02}:00Z", "demand": 10.0 * hour}
+        for hour in hours
+    ]
 
 
 def test_the_live_chain_switches_to_a_newly_saved_model(spark, tmp_path, lake_root):
@@ -188,7 +193,7 @@ def test_the_live_chain_trains_a_model_that_forecasts_an_unseen_series(spark, sa
     assert brute_force.mae(rows.predicted_demand - rows.target) <= 0.75 * baseline
 
 
-def test_with_a_trigger_the_live_chain_keeps_running_until_it_is_stopped(spark, tmp_path, lake_root):
+def test_with_a_trigger_the_live_chain_runs_until_it_is_stopped(spark, tmp_path, lake_root):
     session = spark.newSession()
     session.conf.set(TRIGGER_SECONDS.name, "1")
     ModelRegistry.of(Lake.at(spark, lake_root)).save_best(repeats_last_value(0.0), CLOCK)

@@ -36,7 +36,7 @@ CLOCK = datetime(2025, 1, 2, 3, 4, 5)
 # Jobs that fit many ensembles are run with small ones; the full-size ones are tested on their own.
 SMALL_TREES = TreeSettings(forest_trees=8, boosting_stages=6, learning_rate=0.5)
 
-PLAIN = Model("plain", ("hdd", "target_lag_1h"), LinearFit({"hdd": 10.0, "target_lag_1h": 1.0}, 5.0))
+PLAIN = Model("plain", ("hdd", "target_lag_1h"), LinearFit({"hdd": 10, "target_lag_1h": 1}, 5))
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +102,10 @@ def test_no_feature_sees_its_own_or_a_later_label(spark, awkward_dir, tmp_path):
     cutoff = START.replace(day=26, hour=20)
     for table, rows in awkward_rows().items():
         is_demand = table == "demand_readings"
-        changed = [r | {"nd": 1e6} if is_demand and r["ts"] and r["ts"] >= cutoff else r for r in rows]
+        changed = [
+            row | {"nd": 1e6} if is_demand and row["ts"] and row["ts"] >= cutoff else row
+            for row in rows
+        ]
         add_file(tmp_path, table, changed)
     frames = [training.training_frame(spark, folder) for folder in (awkward_dir, str(tmp_path))]
     before, after = (frame.where(f"ts <= '{cutoff}' AND series_id = 2") for frame in frames)
@@ -164,12 +167,13 @@ def test_equally_accurate_models_are_ranked_in_the_order_given():
     assert best_of(models).name == "first"
 
 
-def test_scenarios_get_zero_for_history_and_their_own_median_for_gaps(spark, awkward_dir, lake_root):
+def test_scenarios_get_zero_for_history_and_their_median_for_gaps(spark, awkward_dir, lake_root):
     with pytest.raises(NoModelError):
         scoring.predict_scenarios(spark, awkward_dir, lake_root)
     ModelRegistry.of(Lake.at(spark, lake_root)).save_best(PLAIN, CLOCK)
     cases = brute_force.table(awkward_dir, "scenarios")
-    hour, month, hdd = cases.hour_of_day, cases.month_of_year, (18 - cases.temperature).clip(lower=0)
+    hour, month = cases.hour_of_day, cases.month_of_year
+    hdd = (18 - cases.temperature).clip(lower=0)
     expected = cases[["scenario_id"]].assign(
         hour_sin=np.sin(hour * np.pi / 12),
         dow_cos=np.cos(cases.day_of_week * 2 * np.pi / 7),
@@ -197,7 +201,8 @@ def test_scoring_names_the_features_that_are_lacking(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [scoring.train_score_report, feature_tables.build_model_features, chain.feeds_to_dashboard]
+    "job",
+    [scoring.train_score_report, feature_tables.build_model_features, chain.feeds_to_dashboard],
 )
 def test_without_demand_data_a_job_says_so(spark, tmp_path, job):
     for table in ("demand_readings", "feed_pages", "cities"):
@@ -218,6 +223,7 @@ def test_the_chain_carries_on_at_the_step_that_failed(spark, awkward_dir, lake_r
     report = chain.feeds_to_dashboard(spark, awkward_dir, lake_root)
 
     current = chain.current_demand(Lake.at(spark, lake_root)).read().dropna(subset="nd")
-    scored = current.groupBy("series_id").agg(F.least(F.count("*"), F.lit(100)).alias("total_predictions"))
+    at_most_100 = F.least(F.count("*"), F.lit(100)).alias("total_predictions")
+    scored = current.groupBy("series_id").agg(at_most_100)
     assert not current.where("origin = 'feed'").isEmpty()
     assert_same_rows(report.select(scored.columns), scored)

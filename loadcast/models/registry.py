@@ -34,9 +34,9 @@ class ModelRegistry:
     folder: str
 
     @classmethod
-    def of(cls, lake: Lake) -> ModelRegistry:
-        """The registry in a lake's models zone."""
-        return cls(lake.spark, lake.path("models"))
+    def of(cls, lake: Lake, *subfolder: str) -> ModelRegistry:
+        """The main registry in a lake's models zone, or a separate one below it."""
+        return cls(lake.spark, lake.path("models", *subfolder))
 
     def save(self, model: Model, clock: datetime) -> str:
         """Save a model under its name and the run's stamp, and return its path."""

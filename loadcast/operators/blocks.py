@@ -7,7 +7,6 @@ Short series are not cut at all. The sample only balances the work; results neve
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -25,7 +24,6 @@ TASK = "_task"
 
 MAX_CUTS = 16_384
 BLOCKS_PER_TASK = 2
-MIN_TASK_ROWS = 10_000
 
 # A block borrows about one row in 4 from the one before if it is small, and one in 16 if it is not.
 MOST_OVERLAP, USUAL_OVERLAP = 4, 16
@@ -69,7 +67,7 @@ class Blocks:
             timeline,
             SortedList(fences, sample.schema),
             cut_series=frozenset(cut.series for cut in cuts),
-            tasks=min(max(math.ceil(sampled * one_in / MIN_TASK_ROWS), len(cuts) + 1), width),
+            tasks=min(sampled // block_length + 1, width),
         )
 
     @property
@@ -84,7 +82,7 @@ class Blocks:
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Label the rows and deal a series' blocks out in turn; hashing would pile some up."""
-        if self.tasks == 1 or not (self.timeline.keys or self.cut_series):
+        if not self.cut_series:
             return self.label(df).withColumn(TASK, F.lit(0))
         first = F.pmod(F.expr(_series_hash(self.timeline)), F.lit(self.tasks)).cast("int")
         dealt = self.label(df).withColumn(TASK, (first + F.col(BLOCK)) % self.tasks)

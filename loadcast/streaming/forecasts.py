@@ -63,7 +63,7 @@ def stream_predictions(
     from a row, a message with a null prediction withdraws the earlier one.
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    registry = ModelRegistry(spark, lake.path("models", "lag_model"))
+    registry = ModelRegistry.of(lake, "prediction_stream")
     if registry.latest_best_path() is None:
         history = checkpointed(examples.lag_examples(tables.timed_readings("nd")))
         fitted = linear_model(measure(history, [*LAG_FEATURES, TARGET]), LAG_FEATURES)

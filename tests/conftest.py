@@ -22,8 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +37,13 @@ CLOCK = datetime(2025, 1, 2, 3, 4, 5)
 # Jobs that fit many ensembles are run with small ones; the full-size ones are tested on their own.
 SMALL_TREES = TreeSettings(forest_trees=8, boosting_stages=6, learning_rate=0.5)
 
+# The job that fits each model, and the share of the series mean's error that it has to stay under.
+SINGLE_MODELS = {
+    GRADIENT_BOOST: (training.train_gradient_boost, 0.6),
+    RANDOM_FOREST: (training.train_random_forest, 0.6),
+    LINEAR_REGRESSION: (training.train_linear_regression, 0.75),
+}
+
 PLAIN = Model("plain", ("hdd", "target_lag_1h"), LinearFit({"hdd": 10, "target_lag_1h": 1}, 5))
 
 
@@ -45,33 +53,36 @@ def trained_lake(spark, tmp_path_factory) -> Lake:
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, sample_dir, awkward_dir, trained_lake):
+def outcomes(spark, inputs, awkward_dir, trained_lake):
+    on_awkward = {"spark": spark, "data_dir": awkward_dir, "trees": SMALL_TREES}
     yield from run_ahead({
-        GRADIENT_BOOST: lambda: training.train_gradient_boost(spark, sample_dir),
-        RANDOM_FOREST: lambda: training.train_random_forest(spark, sample_dir),
-        LINEAR_REGRESSION: lambda: training.train_linear_regression(spark, sample_dir),
-        "leaderboard": lambda: training.model_leaderboard(spark, sample_dir, SMALL_TREES),
-        "scenarios": lambda: scoring.score_scenarios(spark, awkward_dir, trees=SMALL_TREES),
+        **{
+            (name, tables): partial(job, *inputs[tables])
+            for name, (job, _) in SINGLE_MODELS.items()
+            for tables in inputs
+        },
+        "leaderboard": lambda: training.model_leaderboard(**on_awkward),
+        "scenarios": lambda: scoring.score_scenarios(**on_awkward),
         "run": lambda: scoring.train_score_report(
-            spark, sample_dir, trained_lake.root, CLOCK, SMALL_TREES
+            lake_root=trained_lake.root, clock=CLOCK, **on_awkward
         ),
     })
 
 
-@pytest.mark.parametrize(
-    ("name", "share"), [(LINEAR_REGRESSION, 0.75), (RANDOM_FOREST, 0.6), (GRADIENT_BOOST, 0.6)]
-)
-def test_each_model_beats_the_series_mean_on_the_holdout(outcomes, sample_dir, name, share):
-    rows = outcomes[name].result().toPandas()
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", SINGLE_MODELS)
+def test_each_model_beats_the_series_mean_on_the_holdout(outcomes, inputs, name, tables):
+    (_, folder), (_, share) = inputs[tables], SINGLE_MODELS[name]
+    rows = outcomes[name, tables].result().toPandas()
     holdout = rows[rows.split == "test"]
-    baseline = brute_force.series_mean_error(sample_dir, holdout.reading_id)
+    baseline = brute_force.series_mean_error(folder, holdout.reading_id)
     assert rows.reading_id.is_unique and np.isfinite(rows.predicted_demand).all()
     assert brute_force.mae(holdout.predicted_demand - holdout.target) <= share * baseline
 
 
 def test_the_leaderboard_grades_all_models_on_one_holdout(outcomes):
     board = outcomes["leaderboard"].result().toPandas().set_index("model_name")
-    linear = outcomes[LINEAR_REGRESSION].result().toPandas()
+    linear = outcomes[LINEAR_REGRESSION, "awkward"].result().toPandas()
     holdout = linear[linear.split == "test"]
     assert tuple(board.index) == MODEL_NAMES and set(board.example_count) == {len(linear)}
     assert list(board.index[board.is_best]) == [board.mae.idxmin()]
@@ -114,10 +125,10 @@ def test_no_feature_sees_its_own_or_a_later_label(spark, awkward_dir, tmp_path):
 
 
 def test_a_run_scores_the_last_examples_of_each_series_with_its_best_model(
-    outcomes, sample_dir, trained_lake
+    outcomes, awkward_dir, trained_lake
 ):
     rows = outcomes["run"].result().toPandas()
-    labelled = brute_force.lagged_readings(sample_dir).dropna(subset="nd")
+    labelled = brute_force.lagged_readings(awkward_dir).dropna(subset="nd")
     assert sorted(rows.reading_id) == sorted(labelled.groupby("series_id").tail(100).reading_id)
     assert set(rows.prediction_timestamp) == {CLOCK}
 
@@ -133,6 +144,12 @@ def test_a_run_scores_the_last_examples_of_each_series_with_its_best_model(
     assert reported == pytest.approx(errors.to_dict())
 
 
+def test_scoring_alone_repeats_the_predictions_of_the_run(outcomes, awkward_dir, trained_lake):
+    first = outcomes["run"].result()
+    again = scoring.predict_latest(trained_lake.spark, awkward_dir, trained_lake.root, CLOCK)
+    assert_same_rows(again, first)
+
+
 def test_models_predict_the_same_after_saving_and_after_refitting(spark, awkward_dir, lake_root):
     examples = training.split_examples(Tables(spark, awkward_dir))
     trainer, registry = Trainer(examples, trees=SMALL_TREES), ModelRegistry(spark, lake_root)
@@ -187,6 +204,13 @@ def test_scenarios_get_zero_for_history_and_their_median_for_gaps(spark, awkward
     assert_same_rows(scored.select(*expected.columns), expected)
 
 
+def test_scenarios_may_assume_a_typical_history(spark, awkward_dir, lake_root):
+    model = replace(PLAIN, medians={"target_lag_1h": 1000})
+    ModelRegistry.of(Lake.at(spark, lake_root)).save_best(model, CLOCK)
+    scored = scoring.predict_scenarios(spark, awkward_dir, lake_root, typical_history=True)
+    assert scored.where("hdd = 0").first().predicted_demand == 1005
+
+
 def test_equal_scenarios_get_equal_predictions_from_a_newly_trained_model(outcomes, awkward_dir):
     cases = brute_force.table(awkward_dir, "scenarios")
     scored = cases.merge(outcomes["scenarios"].result().toPandas(), validate="1:1")
@@ -227,3 +251,4 @@ def test_the_chain_carries_on_at_the_step_that_failed(spark, awkward_dir, lake_r
     scored = current.groupBy("series_id").agg(at_most_100)
     assert not current.where("origin = 'feed'").isEmpty()
     assert_same_rows(report.select(scored.columns), scored)
+    assert report.where("series_id = 0").first().r2 > 0.5

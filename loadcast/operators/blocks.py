@@ -22,7 +22,8 @@ BLOCK = "_block"
 BORROWED = "_borrowed"
 TASK = "_task"
 
-MAX_CUTS = 16_384
+# The cuts are collected and become part of the plan, so their number has a fixed bound.
+MAX_CUTS = 65_536
 BLOCKS_PER_TASK = 2
 
 # A block borrows about one row in 4 from the one before if it is small, and one in 16 if it is not.

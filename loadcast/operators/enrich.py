@@ -27,7 +27,7 @@ def join_at_same_time(
     """Left-join the rows of ``other`` whose ``time`` equals the reading's ``ts`` exactly.
 
     Columns that both sides have get ``suffix`` on the right. With time in the join key, a hot city
-    is spread over all tasks.
+    is spread over all tasks, and adaptive execution splits a crowded instant.
     """
     on = [*keys, "ts"]
     clashing = (set(readings.columns) & set(other.columns)) - {*keys, time}

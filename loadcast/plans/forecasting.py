@@ -21,6 +21,7 @@ from loadcast.models.examples import (
 from loadcast.models.least_squares import PREDICTION, TRAIN_COUNT, LinearFit
 from loadcast.models.splits import FOLDS, consecutive_fold, is_train, with_time_split
 from loadcast.operators.grid import half_hour_grid
+from loadcast.operators.lookup import attach
 from loadcast.operators.running import with_row_numbers
 from loadcast.operators.timeline import READINGS, Timeline
 from loadcast.session import checkpointed
@@ -96,11 +97,11 @@ def heating_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     heating = _temperatures(tables).groupBy("city_id", day).agg(
         F.avg(degree_days(F.col("temperature_c"))["hdd"]).alias("hdd")
     )
-    demand = _located_demand(tables).groupBy("series_id", "city_id", day).agg(
-        F.avg("nd").alias("nd")
-    )
+    readings = _located_demand(tables).withColumn("day", day)
+    demand = readings.groupBy("series_id", "city_id", "day").agg(F.avg("nd").alias("nd"))
+    points = attach(demand, heating, ["city_id", "day"], "inner", skewed_like=readings)
     varies = F.max("hdd") - F.min("hdd") > MIN_HDD_SPREAD
-    return demand.join(heating, ["city_id", "day"]).groupBy("series_id").agg(
+    return points.groupBy("series_id").agg(
         F.count("*").alias("day_count"),
         F.when(varies, F.regr_slope("nd", "hdd")).alias("mw_per_degree"),
         F.when(varies, F.regr_intercept("nd", "hdd")).alias("base_load"),

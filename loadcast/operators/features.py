@@ -57,7 +57,7 @@ _SERIES_ROWS = "_series_rows"
 
 @dataclass(frozen=True)
 class History:
-    """The distinct rows of the raw zone that features are built from."""
+    """The tables that features are built from. Copies of a row would count as rows."""
 
     readings: DataFrame
     weather: DataFrame

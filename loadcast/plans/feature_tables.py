@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +35,23 @@ def model_history(tables: Tables, *, demand_required: bool = True) -> features.H
     """What the models' features need of the raw zone. Weather and carbon may be missing."""
     if demand_required and not tables.has_demand():
         raise NoDataError(f"there is no demand data in {tables.folder}")
-    return _history(
-        tables,
-        readings=("series_id", "city_id", "ts", "nd"),
-        weather=("city_id", *RAW_MEASURES),
-        carbon=("city_id", *INTENSITIES),
+    return features.History(
+        tables.rows("demand_readings", "series_id", "city_id", "ts", "nd", optional=True),
+        tables.rows("weather_obs", "city_id", *RAW_MEASURES, optional=True),
+        tables.rows("carbon_intervals", "city_id", *INTENSITIES, optional=True),
+        tables.holidays(),
     )
 
 
 def wide_features(tables: Tables) -> DataFrame:
     """The wide feature table of the raw zone; empty without demand data."""
-    return features.full_features(_history(tables, carbon=("city_id", *INTENSITIES)))
+    history = features.History(
+        tables.rows("demand_readings", optional=True),
+        tables.rows("weather_obs", optional=True),
+        tables.rows("carbon_intervals", "city_id", *INTENSITIES, optional=True),
+        tables.holidays(),
+    )
+    return features.full_features(history)
 
 
 def save_features(table: DataFrame, lake: Lake, name: str, clock: datetime | None) -> Snapshot:
@@ -84,11 +89,14 @@ def build_aligned_features(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, clock: datetime | None = None
 ) -> DataFrame:
     """Save a table in which each current reading has the weather and carbon of its own time."""
-    history = _history(
-        Tables(spark, data_dir),
-        readings=("series_id", "city_id", "ts", "nd", "loaded_at"),
-        weather=("city_id", "ts", "temperature_c"),
-        carbon=("city_id", "datetime_from", "datetime_to", "fetched_at", *INTENSITIES),
+    tables = Tables(spark, data_dir)
+    spans = ("city_id", "datetime_from", "datetime_to", "fetched_at")
+    # Choosing the newest reading or interval drops its copies too, which saves a shuffle each.
+    history = features.History(
+        tables.with_copies("demand_readings", "series_id", "city_id", "ts", "nd", "loaded_at"),
+        tables.rows("weather_obs", "city_id", "ts", "temperature_c", optional=True),
+        tables.with_copies("carbon_intervals", *spans, *INTENSITIES, optional=True),
+        tables.holidays(),
     )
     lake = Lake.at(spark, lake_root)
     return save_features(features.aligned_features(history), lake, "aligned_features", clock).read()
@@ -115,18 +123,3 @@ def refresh_features_incrementally(
         store.refresh(earlier)
     store.refresh(later)
     return store.read(since=1).drop("nd")
-
-
-def _history(
-    tables: Tables,
-    readings: Sequence[str] = (),
-    weather: Sequence[str] = (),
-    carbon: Sequence[str] = (),
-) -> features.History:
-    """The named columns of each table, or all of them. A missing table reads as empty."""
-    return features.History(
-        tables.rows("demand_readings", *readings, optional=True),
-        tables.rows("weather_obs", *weather, optional=True),
-        tables.rows("carbon_intervals", *carbon, optional=True),
-        tables.holidays(),
-    )

@@ -41,7 +41,7 @@ def attach_first_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading its city's first observation, where weather can't be aligned in time."""
     tables = Tables(spark, data_dir)
     readings = tables.rows("demand_readings", "series_id", "city_id", "ts")
-    weather = tables.rows("weather_obs", *_OBSERVED)
+    weather = tables.with_copies("weather_obs", *_OBSERVED)
     return enrich.attach_first_observation(readings, weather).drop("city_id")
 
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from loadcast.session import on_one_machine
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -39,6 +41,13 @@ MAX_TABLE_PARTS = Setting("spark.loadcast.maxTableParts", 32)
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which the session can spread a shuffle."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks over which to spread a shuffle that adaptive execution can't resize.
+
+    It is what the session sets. Failing that, one machine takes its cores and not Spark's 200.
+    """
+    usual = "spark.sql.shuffle.partitions"
+    adaptive = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    chosen = spark.conf.get(adaptive, None) or spark.conf.get(usual, None)
+    if chosen is None and on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get(usual))

@@ -125,7 +125,9 @@ class Tables:
         """The table as a stream of its files, with NaN as null."""
         if not self.has(table):
             raise NoDataError(f"table {table} is missing from {self.folder}")
-        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**stream_options(self.spark))
+        # By default, a stream ignores a file that is a week older than the newest one it has seen.
+        options = {**stream_options(self.spark), "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**options)
         # Given as a pattern, the path may be a single file as well as a folder.
         return nan_as_null(reader.parquet(f"{files.literal_path(self.folder)}/{{{table}}}.parquet"))
 

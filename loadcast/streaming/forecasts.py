@@ -20,7 +20,7 @@ from loadcast.models.least_squares import PREDICTION
 from loadcast.models.moments import measure
 from loadcast.models.registry import ModelRegistry
 from loadcast.models.training import LINEAR_REGRESSION, Trainer, graded, linear_model
-from loadcast.operators import features
+from loadcast.operators import features, windows
 from loadcast.operators.impute import UNKNOWN
 from loadcast.operators.incremental import NEW, STATE, FeatureStore
 from loadcast.operators.selection import latest_per_key
@@ -46,7 +46,7 @@ def stream_demand_features(
     by_row = {
         **features.lags("nd", "demand"),
         **features.rolling_means("nd", "demand"),
-        **features.demand_lags("nd"),
+        "demand_rate_1h": windows.change("nd"),
     }
     store = FeatureStore(lake, "live_demand", READINGS, by_row)
     readings = Tables(spark, data_dir).stream("demand_readings").select(*_READING, "nd")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from loadcast.session import checkpointed, session_settings
-from loadcast.settings import TRIGGER_SECONDS
+from loadcast.settings import TRIGGER_SECONDS, shuffle_width
 from loadcast.sources import files
 from loadcast.sources.lake import Lake
 from loadcast.sources.tables import stream_options
@@ -88,6 +88,7 @@ class FileStream:
 def _start(lake: Lake, name: str, writer: DataStreamWriter) -> StreamingQuery:
     """A query keeps the settings it started with, so the caller's session is left as it was."""
     spark = lake.spark
-    unset = {key: value for key, value in STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with session_settings(spark, unset):
         return writer.option("checkpointLocation", lake.path("checkpoints", name)).start()

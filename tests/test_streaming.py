@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -47,6 +48,17 @@ def deliveries(table: str) -> list[list[dict]]:
     return parts[::-1] if table == "weather_obs" else parts
 
 
+def repeats_last_value(plus: float) -> Model:
+    return Model("persistence", ("target_lag_1h",), LinearFit({"target_lag_1h": 1.0}, plus))
+
+
+def telemetry(*hours: int) -> list[dict]:
+    return [
+        {"record_id": hour, "event_time": f"2024-06-01T{hour:02}:00Z", "demand": 10.0 * hour}
+        for hour in hours
+    ]
+
+
 def forget_last_commit(lake_root: str) -> None:
     """Leave the checkpoints as a crash between writing a batch and committing it would."""
     for commits in Path(lake_root, "checkpoints").rglob("commits"):
@@ -95,6 +107,15 @@ def test_a_backlog_is_taken_in_bounded_batches_and_routed(spark, awkward_dir, la
         assert_same_rows(routed.select(judged.columns), judged.where(condition))
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, tmp_path, lake_root):
+    for hour in (1, 2, 3):
+        add_file(tmp_path, "stream_records", telemetry(hour))
+        if hour == 3:
+            os.utime(tmp_path / "stream_records.parquet/part-2.parquet", (1e9, 1e9))
+        published = publishing.publish_raw_stream(spark, str(tmp_path), lake_root)
+    assert published.count() == 3
+
+
 def test_telemetry_makes_the_round_trip_once_per_delivery(spark, tmp_path, lake_root):
     sent = []
     for part in deliveries("stream_records"):
@@ -155,17 +176,6 @@ def test_late_readings_correct_and_withdraw_predictions(spark, tmp_path, lake_ro
     assert_same_rows(corrected, brute_force.stream_predictions(folder, predict))
 
 
-def repeats_last_value(plus: float) -> Model:
-    return Model("persistence", ("target_lag_1h",), LinearFit({"target_lag_1h": 1.0}, plus))
-
-
-def telemetry(*hours: int) -> list[dict]:
-    return [
-        {"record_id": hour, "event_time": f"2024-06-01T{hour:02}:00Z", "demand": 10.0 * hour}
-        for hour in hours
-    ]
-
-
 def test_the_live_chain_switches_to_a_newly_saved_model(spark, tmp_path, lake_root):
     registry = ModelRegistry.of(Lake.at(spark, lake_root))
     for plus, hours in ((0.0, (1, 2, 4, 4, 99)), (0.5, (1, 3, 5))):

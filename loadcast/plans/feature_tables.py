@@ -12,9 +12,9 @@ from loadcast.functions.energy import INTENSITIES
 from loadcast.functions.times import utc_now
 from loadcast.functions.weather import RAW_MEASURES
 from loadcast.operators import features, windows
-from loadcast.operators.incremental import FeatureStore
 from loadcast.operators.timeline import READINGS
 from loadcast.plans.storage import SECOND_LOAD, load_batches
+from loadcast.sources.feature_store import FeatureStore
 from loadcast.sources.lake import Lake
 from loadcast.sources.snapshots import Snapshot
 from loadcast.sources.tables import Tables

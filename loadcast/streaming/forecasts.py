@@ -22,11 +22,11 @@ from loadcast.models.registry import ModelRegistry
 from loadcast.models.training import LINEAR_REGRESSION, Trainer, graded, linear_model
 from loadcast.operators import features, windows
 from loadcast.operators.impute import UNKNOWN
-from loadcast.operators.incremental import NEW, STATE, FeatureStore
 from loadcast.operators.selection import latest_per_key
 from loadcast.operators.timeline import READINGS, Timeline
 from loadcast.plans.training import split_examples
 from loadcast.session import checkpointed
+from loadcast.sources.feature_store import NEW, STATE, FeatureStore
 from loadcast.sources.keyed_table import VERSION, KeyedTable
 from loadcast.sources.lake import Lake
 from loadcast.sources.tables import Tables

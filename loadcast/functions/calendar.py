@@ -83,3 +83,8 @@ def time_flags(ts: Column) -> dict[str, Column]:
         **daypart_flags(F.hour(ts), weekend_flag(ts)),
         **season_flags(F.month(ts)),
     }
+
+
+def calendar_features(ts: Column) -> dict[str, Column]:
+    """Every part, cyclical encoding and flag of a timestamp."""
+    return calendar_parts(ts) | calendar_cycles(ts) | time_flags(ts)

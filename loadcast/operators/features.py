@@ -118,13 +118,10 @@ def with_quartile_flags(df: DataFrame, keys: Sequence[str], column: str) -> Data
     return _flag_quartiles(attach(df, quartiles, keys), column)
 
 
-def with_calendar(
-    df: DataFrame, holidays: DataFrame, only: Sequence[str] | None = None
-) -> DataFrame:
-    """Add ``is_holiday`` and the calendar features of ``ts``: all of them, or ``only`` some."""
-    ts = F.col("ts")
-    known = calendar.calendar_parts(ts) | calendar.calendar_cycles(ts) | calendar.time_flags(ts)
-    return with_holiday_flag(df.withColumns({n: known[n] for n in only or known}), holidays)
+def with_calendar(df: DataFrame, holidays: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named calendar features of ``ts``, and ``is_holiday``."""
+    known = calendar.calendar_features(F.col("ts"))
+    return with_holiday_flag(df.withColumns({name: known[name] for name in names}), holidays)
 
 
 def full_features(history: History) -> DataFrame:
@@ -150,7 +147,8 @@ def full_features(history: History) -> DataFrame:
         **energy.band_flags(available),
         **energy.forecast_errors(available),
     })
-    return with_calendar(_flagged_and_filled(derived), history.holidays)
+    dated = _flagged_and_filled(derived).withColumns(calendar.calendar_features(F.col("ts")))
+    return with_holiday_flag(dated, history.holidays)
 
 
 def model_features(history: History) -> DataFrame:

@@ -24,7 +24,7 @@ class Setting:
 # The largest lookup table that is broadcast.
 BROADCAST_BYTES = Setting("spark.loadcast.broadcastBytes", 64 << 20)
 
-# The smallest block into which a long series is cut.
+# The smallest block into which a long series, or a heavy day of the raw zone, is cut.
 MIN_BLOCK_ROWS = Setting("spark.loadcast.minBlockRows", 100_000)
 
 # The longest series whose quantiles are found by sorting its values in one task.

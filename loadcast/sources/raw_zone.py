@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadcast.errors import NoDataError
 from loadcast.functions.times import date_parts
-from loadcast.settings import shuffle_width
+from loadcast.session import small_table
+from loadcast.settings import MIN_BLOCK_ROWS, shuffle_width
 from loadcast.sources import files
 
 DATE_FOLDERS = ("year", "month", "day")
-SMALL_BATCH_ROWS = 500_000
+FILES_PER_TASK = 4
 
 _SCHEMA_FILE = "_schema.json"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -42,18 +44,13 @@ class DatedDataset:
         Given a ``key``, rows that are already stored are left out. A stopped or repeated append
         can then simply be run again. ``rows`` is read more than once.
         """
-        known, is_small = self._schema(), rows.count() <= SMALL_BATCH_ROWS
+        known, filed = self._schema(), rows.withColumns(date_parts(F.col(day)))
+        files_per_day = _files_per_day(filed)
         if key and known is not None:
-            rows = self._not_yet_stored(rows, day, list(key))
-        filed = rows.withColumns(date_parts(F.col(day)))
+            filed = self._not_yet_stored(filed, day, list(key))
         self._extend_schema(known or StructType(), filed.schema)
 
-        # Rebalancing gives an ordinary day one file and spreads a heavy day over many tasks, but
-        # it would leave one task to create all the files of a small batch.
-        if is_small:
-            spread = filed.repartition(shuffle_width(self.spark), *DATE_FOLDERS)
-        else:
-            spread = filed.hint("rebalance", *DATE_FOLDERS)
+        spread = _grouped_by_file(filed, files_per_day)
         arranged = spread.sortWithinPartitions(*DATE_FOLDERS, *map(F.asc_nulls_last, order))
 
         # Under an attempt number of its own, the commit can't publish a killed run's leftovers.
@@ -107,3 +104,30 @@ class DatedDataset:
         if added:
             extended = StructType([*known, *added])
             files.write_json(self.spark, f"{self.path}/{_SCHEMA_FILE}", extended.jsonValue())
+
+
+def _day_name() -> Column:
+    return F.concat_ws("-", *DATE_FOLDERS)
+
+
+def _files_per_day(filed: DataFrame) -> dict[str, int]:
+    """One file for an ordinary day, and for a heavy one enough to share it out over the tasks."""
+    spark = filed.sparkSession
+    sizes = dict(filed.groupBy(_day_name()).count().collect())
+    wanted_files = FILES_PER_TASK * shuffle_width(spark)
+    file_rows = max(sum(sizes.values()) / wanted_files, MIN_BLOCK_ROWS.of(spark))
+    return {day: math.ceil(rows / file_rows) for day, rows in sizes.items()}
+
+
+def _grouped_by_file(filed: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
+    """A heavy day is divided by input partition, since no hash could part the copies of a row."""
+    spark = filed.sparkSession
+    tasks = min(max(sum(files_per_day.values()), 1), shuffle_width(spark))
+    heavy = [(day, count) for day, count in files_per_day.items() if count > 1]
+    if not heavy:
+        return filed.repartition(tasks, *DATE_FOLDERS)
+    # The calendar bounds this table.
+    divided = F.broadcast(small_table(spark, heavy, "_day STRING, _files INT"))
+    marked = filed.join(divided, _day_name() == F.col("_day"), "left")
+    numbered = marked.withColumn("_file", F.spark_partition_id() % F.col("_files"))
+    return numbered.repartition(tasks, *DATE_FOLDERS, "_file").drop("_day", "_files", "_file")

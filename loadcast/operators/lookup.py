@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.values import any_null, columns_of_type, quoted
-from loadcast.session import checkpointed
+from loadcast.session import checkpointed, staged
 from loadcast.settings import BROADCAST_BYTES, shuffle_width
 
 HOT_KEY_SAMPLE_ONE_IN = 100
@@ -27,10 +27,9 @@ def attach(
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` on ``keys``; ``how`` is left, inner, left_semi or left_anti.
 
-    The lookup is computed once and measured. A small one is broadcast, so the rows don't move. A
-    large one is shuffled, with each hot key spread over as many tasks as its share of the rows
-    calls for. Those shares come from a sample of ``rows``, or of the cheaper frame ``skewed_like``.
-    Without keys the lookup must have at most one row, which every row receives.
+    The lookup is computed once and measured. A small one is broadcast, so the rows don't move; a
+    large one goes through :func:`salted_join`. Without keys the lookup must have at most one row,
+    which every row receives.
     """
     if not keys:
         only_row = lookup.select(F.struct(*lookup.columns)).scalar()
@@ -40,11 +39,35 @@ def attach(
     if _size_in_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        hot = _hot_keys(rows if skewed_like is None else skewed_like, keys)
-        joined = _salted_join(rows, lookup, hot, list(keys), how)
+        joined = salted_join(rows, lookup, keys, how, skewed_like=skewed_like)
     return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join that spreads each hot key over as many tasks as its share of rows calls for.
+
+    Those shares come from a sample of ``rows``, or of the cheaper frame ``skewed_like``.
+    """
+    keys = list(keys)
+    hot = _hot_keys(rows if skewed_like is None else skewed_like, keys)
+    salts, row_hash = F.coalesce("_salts", F.lit(1)), F.xxhash64(*map(quoted, rows.columns))
+    # A row with a null key matches nothing, and so may go to any task.
+    salt = F.when(any_null(keys), row_hash).otherwise(F.pmod(row_hash, salts))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
+    # The hint keeps a low size estimate from getting the lookup broadcast after all.
+    shuffled = copies.drop("_salts").hint("merge")
+    return salted.drop("_salts").join(shuffled, [*keys, "_salt"], how).drop("_salt")
+
+
 def _size_in_bytes(df: DataFrame) -> int:
     """The size of a table of scalar columns in Spark's row format."""
     fixed = F.count("*") * (8 * len(df.columns) + 8)
@@ -59,18 +82,4 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     salts = F.ceil(share * SALTS_PER_TASK * shuffle_width(rows.sparkSession))
     hot = counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
-    return F.broadcast(checkpointed(hot))
-
-
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: list[str], how: str
-) -> DataFrame:
-    salts, row_hash = F.coalesce("_salts", F.lit(1)), F.xxhash64(*map(quoted, rows.columns))
-    # A row with a null key matches nothing, and so may go to any task.
-    salt = F.when(any_null(keys), row_hash).otherwise(F.pmod(row_hash, salts))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
-    # The hint keeps a low size estimate from getting the lookup broadcast after all.
-    shuffled = copies.drop("_salts").hint("merge")
-    return salted.drop("_salts").join(shuffled, [*keys, "_salt"], how).drop("_salt")
+    return F.broadcast(staged(hot))

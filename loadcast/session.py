@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadcast.errors import LoadcastError
+from loadcast.sources import files
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +29,16 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Row groups stay small, even where single rows take megabytes.
+STAGED_FILES = {
+    "compression": "zstd",
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "2",
+}
+
+Stage = Callable[[DataFrame], DataFrame]
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -69,9 +80,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, for wide rows of which later passes read parts."""
-    path = scratch_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, "staged"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a form of :func:`staged` whose tables are removed when the ``with`` block ends."""
+    folder = scratch_folder(spark, "staging")
+    files.make_folder(spark, folder)
+    try:
+        yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Store the rows, and let go of the shuffle files behind them, which nothing needs again."""
+    spark = df.sparkSession
+    with session_settings(spark, {RELEASE_SHUFFLES: "true"}):
+        df.write.options(**STAGED_FILES).parquet(path)
+    return spark.read.schema(df.schema).parquet(files.literal_path(path))
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:

@@ -17,42 +17,45 @@ def literal_path(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def read_json(spark: SparkSession, path: str) -> Any | None:
-    """The content of a JSON file, or ``None`` if it is missing."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any | None:
+    """The content of a JSON file, or ``None`` if it is missing."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write ``document`` as a JSON file, in one step."""
     write_text(spark, path, json.dumps(document, indent=2))
@@ -61,8 +64,8 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a file under a hidden name and rename it, so that nobody sees half of it."""
     folder, _, name = path.rpartition("/")
-    system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    system, target = locate(spark, path)
+    _, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(text.encode())
@@ -76,6 +79,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, target, options)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

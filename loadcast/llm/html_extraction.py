@@ -125,14 +125,16 @@ def _valid_placements(members: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def _slot_contents(tokens: DataFrame) -> DataFrame:
-    """By element: how linked and varied its own texts are, and the distinct text it contains."""
+    """By element: how linked, varied and long its own texts are, and the distinct text it contains."""
     texts = tokens.where("slot IS NOT NULL")
+    plain_chars = F.sum(F.col("chars") - F.col("link_chars"))
     own = texts.groupBy("host", F.col("slot").alias("token")).agg(
         F.expr("sum(occurrences * link_chars) / sum(occurrences * chars)").alias("link_share"),
         (F.count("*") / F.sum("pages")).alias("variety"),
+        plain_chars.alias("own_chars"),
     )
     contained = texts.groupBy("host", F.col("container").alias("token")).agg(
-        F.sum(F.col("chars") - F.col("link_chars")).alias("mass")
+        plain_chars.alias("mass")
     )
     return own.join(contained, ["host", "token"], "full")
 
@@ -171,8 +173,8 @@ class Template:
         container = self._main_container(candidates, fixed)
         inside = _region(page, container)
 
-        longest = max(inside, key=lambda block: len(block.text))
-        usual_variety = self.entries.get(longest.element.path, {}).get("variety", 0.0)
+        slots = (self.entries.get(block.element.path, {}) for block in inside)
+        usual_variety = max(slots, key=lambda slot: slot.get("own_chars", 0)).get("variety", 0.0)
         data = [block for block in inside if not self._is_stock(block, fixed, usual_variety)]
         return data or inside
 

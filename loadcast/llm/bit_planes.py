@@ -35,7 +35,7 @@ def from_bits(bits: np.ndarray) -> np.ndarray:
 def close_pairs(
     fingerprints: np.ndarray, starts: np.ndarray, stops: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, all ``(i, j)`` within ``radius`` bits that have ``starts[i] <= j < stops[i]``."""
+    """In portions, all ``(i, j)`` within ``radius`` bits with ``starts[i] <= j < stops[i]``."""
     padded = np.pad(fingerprints, (0, -len(fingerprints) % LANES))
     planes = from_bits(bits_of(padded).reshape(-1, LANES, 64).transpose(2, 0, 1))
     first_block = starts // LANES

@@ -125,7 +125,7 @@ def _valid_placements(members: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def _slot_contents(tokens: DataFrame) -> DataFrame:
-    """By element: how linked, varied and long its own texts are, and the distinct text it contains."""
+    """By element: how linked, varied and long its own texts are, and the text it contains."""
     texts = tokens.where("slot IS NOT NULL")
     plain_chars = F.sum(F.col("chars") - F.col("link_chars"))
     own = texts.groupBy("host", F.col("slot").alias("token")).agg(

@@ -167,9 +167,10 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     return Tokenizer.load(spark, f"{folder}/{RANK_FILE}")
 
 
-def sql_definition(name: str) -> str:
-    """A DuckDB query in ``sql/`` that states some columns of a job's result without Spark."""
-    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def sql_definitions() -> dict[str, str]:
+    """By job, the DuckDB queries in ``sql/`` that state its result independently of Spark."""
+    stored = (resources.files(__package__) / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in stored}
 
 
 def _digests_of_ids(id_lists: pa.Array) -> list[str]:

@@ -82,4 +82,4 @@ def run_definition(name: str, folder: Path | str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return pa.table(database.sql(jobs.sql_definition(name)))
+        return pa.table(database.sql(jobs.sql_definitions()[name]))

@@ -30,7 +30,9 @@ def rank_file() -> bytes:
 @pytest.fixture(scope="module")
 def library(rank_file):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("t", pat_str=bpe.GPT2_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=bpe.GPT2_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,7 @@ def sentence(seed: int, words: int) -> str:
 def article_of(page: int) -> list[str]:
     """Some articles are shorter than any comment, some are copies, and some share a paragraph."""
     seed = 1000 * (page if page % 4 else 4)
-    paragraphs = [sentence(seed + n, 60) for n in range(1, seed // 1000 % 5 + 1)] or ["Brief & new."]
+    paragraphs = [sentence(seed + n, 60) for n in range(1, seed // 1000 % 5 + 1)] or ["A & B."]
     return [sentence(seed, 5), *paragraphs, *["A line that many articles have."] * (page % 3 > 0)]
 
 

@@ -68,7 +68,8 @@ def test_job_matches_its_sql(results, sample_dir, job):
 
 def test_sample_pages_give_their_article_element(results, sample):
     for row in results[jobs.page_articles, "sample"].result().to_pylist():
-        article = re.search("<article>(.*)</article>", sample["pages"][row["page_id"]]["html"], re.S)
+        page = sample["pages"][row["page_id"]]["html"]
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<.*?>", article[1]))
         assert row["text"] == "\n".join(filter(None, blocks))
 

@@ -21,7 +21,8 @@ def chained_text(draw: random.Random, length: int) -> str:
     """Made-up text in which the two words before mostly decide the next."""
     words = [draw.randrange(12), draw.randrange(12)]
     while len(words) < length:
-        words.append((words[-1] + 5 * words[-2]) % 12 if draw.random() < 0.8 else draw.randrange(12))
+        usual = (words[-1] + 5 * words[-2]) % 12
+        words.append(usual if draw.random() < 0.8 else draw.randrange(12))
     return " ".join(f"{draw.choice('wW')}{word}" for word in words)
 
 

@@ -33,7 +33,7 @@ def test_epochs_come_first_and_the_rest_follows_the_keys(either):
     draw = random.Random(2)
     counts = {"big": 800, "mid": 120, "small": 70, None: 10}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    rows = [(n, source, 5 + n % 2 * 10, draw.choice([1.0, 9.0])) for n, source in enumerate(sources)]
+    rows = [(n, name, 5 + n % 2 * 10, draw.choice([1.0, 9.0])) for n, name in enumerate(sources)]
     weights = [("big", 4.0), ("mid", 2.0), ("small", 0.7), ("small", 1.0), (None, 2.3)]
     found = in_document_order(mixed(either, rows, weights))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.times import epoch_micros, instant
@@ -16,6 +16,7 @@ from loadcast.session import small_table
 FRESH_FOR = timedelta(days=7)
 SAMPLE_PATHS = 3
 MIB = 1 << 20
+DAY_FOLDER = r"\A(.+)/year=([^/]+)/month=([^/]+)/day=([^/]+)/"
 
 
 def is_recent(clock: datetime) -> Column:
@@ -62,6 +63,26 @@ def dataset_freshness(objects: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
+def folder_freshness(objects: DataFrame, clock: datetime) -> DataFrame:
+    """For each ``DATASET/year=…/month=…/day=…``, its files and whether it or its dataset is recent.
+
+    The folder of a dataset's undated rows has a null date.
+    """
+    dataset, *day = (F.regexp_extract("object_path", DAY_FOLDER, group) for group in range(1, 5))
+    folder_date = F.concat_ws("-", *day).try_cast("date").alias("folder_date")
+    filed = objects.where(F.col("object_path").rlike(DAY_FOLDER))
+    folders = filed.groupBy(dataset.alias("dataset"), folder_date).agg(
+        F.count("*").alias("object_count"),
+        F.count_if(F.col("size_bytes") == 0).alias("empty_count"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.max("modified_at").alias("last_modified"),
+        F.bool_or(is_recent(clock)).alias("is_recent"),
+    )
+    # This window holds one row per day.
+    any_recent = F.bool_or("is_recent").over(Window.partitionBy("dataset"))
+    return folders.withColumn("dataset_fresh", any_recent)
+
+
 def newest_best_models(objects: DataFrame) -> DataFrame:
     """For each site, its most recently modified best model; the first path wins a tie."""
     is_best_model = F.col("object_path").rlike(r"\Amodels/[^/]+/models/best_model_")

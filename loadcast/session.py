@@ -86,12 +86,19 @@ def staged(df: DataFrame) -> DataFrame:
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Gives a form of :func:`staged` whose tables are removed when the ``with`` block ends."""
-    folder = scratch_folder(spark, "staging")
-    files.make_folder(spark, folder)
-    try:
+    with own_folder(spark, f"{shared_folder(spark)}/staging") as folder:
         yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder, named ``prefix`` and a random suffix, and remove it after the block."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
     finally:
-        system, location = files.locate(spark, folder)
         system.delete(location, True)
 
 

@@ -7,7 +7,8 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -15,6 +16,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def path_of_uri(uri: str) -> Column:
+    """A column of escaped file URIs, spelt as Hadoop spells paths."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(unescaped, r"^(\w+):///", "$1:/")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme."""
     system, location = locate(spark, path)
@@ -38,14 +45,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location)))
+
+
+def list_tree(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths of all files and empty folders under ``folder``, hidden ones included."""
+    found, pattern = set(), literal_path(folder.rstrip("/"))
+    while True:
+        pattern += "/*"
+        system, location = locate(spark, pattern)
+        if not (level := _paths(spark, system.globStatus(location))):
+            return sorted(found)
+        found = found.union(level).difference(path.rpartition("/")[0] for path in level)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path."""
+    places, delete_source = (*locate(spark, source), *locate(spark, target)), False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, delete_source, places[0].getConf())
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path on the same file system."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def read_bytes(spark: SparkSession, path: str, start: int = 0) -> bytes:
+    """The content of a small file, or the end of a large one from byte ``start`` on."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
+        stream.seek(start)
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
@@ -83,3 +115,11 @@ def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched in one call however many they are."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")

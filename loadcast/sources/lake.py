@@ -5,12 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadcast.functions.times import as_utc
 from loadcast.session import scratch_folder
-from loadcast.sources import files
 from loadcast.sources.keyed_table import KeyedTable
+from loadcast.sources.listing import list_objects
 from loadcast.sources.raw_zone import DatedDataset
 from loadcast.sources.snapshots import SnapshotSeries
 
@@ -58,11 +56,5 @@ class Lake:
         return SnapshotSeries(self.spark, self.path("quarantine", name), name)
 
     def objects(self) -> DataFrame:
-        """The lake's non-empty data files, shaped like the ``lake_objects`` table."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        prefix = files.qualified(self.spark, self.root) + "/"
-        return reader.load(files.literal_path(self.root)).select(
-            F.substr("path", F.lit(len(prefix) + 1)).alias("object_path"),
-            F.col("length").alias("size_bytes"),
-            as_utc(F.col("modificationTime")).alias("modified_at"),
-        )
+        """The lake's data files, shaped like the ``lake_objects`` table."""
+        return list_objects(self.spark, self.root)

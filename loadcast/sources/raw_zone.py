@@ -13,21 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadcast.errors import NoDataError
-from loadcast.functions.times import date_parts
+from loadcast.functions.times import date_folder, date_parts
 from loadcast.session import small_table
 from loadcast.settings import MIN_BLOCK_ROWS, shuffle_width
 from loadcast.sources import files
+from loadcast.sources.listing import list_objects
 
 DATE_FOLDERS = ("year", "month", "day")
 FILES_PER_TASK = 4
 
 _SCHEMA_FILE = "_schema.json"
+_RETIRED_FILE = "_retired.json"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class DatedDataset:
-    """One dataset of the raw zone."""
+    """One dataset of the raw zone.
+
+    Each file's name holds the id of the write that made it. Compaction retires writes, and from
+    then on their files are not read.
+    """
 
     spark: SparkSession
     path: str
@@ -50,7 +56,7 @@ class DatedDataset:
             filed = self._not_yet_stored(filed, day, list(key))
         self._extend_schema(known or StructType(), filed.schema)
 
-        spread = _grouped_by_file(filed, files_per_day)
+        spread = grouped_by_file(filed, files_per_day)
         arranged = spread.sortWithinPartitions(*DATE_FOLDERS, *map(F.asc_nulls_last, order))
 
         # Under an attempt number of its own, the commit can't publish a killed run's leftovers.
@@ -67,6 +73,31 @@ class DatedDataset:
         days = (start + timedelta(days=offset) for offset in range((end - start).days + 1))
         return self._scan(self._folders_of(days)).drop(*DATE_FOLDERS)
 
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of some ``year=…/month=…/day=…`` folders, with these three columns."""
+        return self._scan([f"{self.path}/{folder}" for folder in folders])
+
+    def files(self) -> DataFrame:
+        """A listing of the files that hold the rows, each with its ``folder`` and ``write_id``."""
+        return self._listing().where(~F.col("write_id").isin(self._retired()))
+
+    def retired_files(self) -> DataFrame:
+        """Like :meth:`files`, for those that are no longer read and may be expired."""
+        return self._listing().where(F.col("write_id").isin(self._retired()))
+
+    def set_retired(self, write_ids: Iterable[str]) -> None:
+        """Name, in one step, all the writes whose files are not to be read."""
+        files.write_json(self.spark, f"{self.path}/{_RETIRED_FILE}", sorted(write_ids))
+
+    def _retired(self) -> list[str]:
+        return files.read_json(self.spark, f"{self.path}/{_RETIRED_FILE}") or []
+
+    def _listing(self) -> DataFrame:
+        return list_objects(self.spark, self.path).where("size_bytes > 0").withColumns({
+            "folder": F.substring_index("object_path", "/", len(DATE_FOLDERS)),
+            "write_id": _write_id("object_path"),
+        })
+
     def _not_yet_stored(self, rows: DataFrame, day: str, key: list[str]) -> DataFrame:
         days, least, greatest = rows.agg(
             F.collect_set(F.col(day).cast("date")), F.min(key[0]), F.max(key[0])
@@ -93,7 +124,10 @@ class DatedDataset:
         if schema is None:
             raise NoDataError(f"nothing has been written to {self.path}")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(files.literal_path, paths))
+        rows = reader.parquet(*map(files.literal_path, paths))
+        # Spark applies a condition on the file name to its listing, before it opens any file.
+        retired = self._retired()
+        return rows.where(~_write_id("_metadata.file_name").isin(retired)) if retired else rows
 
     def _schema(self) -> StructType | None:
         document = files.read_json(self.spark, f"{self.path}/{_SCHEMA_FILE}")
@@ -106,8 +140,12 @@ class DatedDataset:
             files.write_json(self.spark, f"{self.path}/{_SCHEMA_FILE}", extended.jsonValue())
 
 
+def _write_id(file_name: str) -> Column:
+    return F.regexp_extract(file_name, "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", 0)
+
+
 def _day_name() -> Column:
-    return F.concat_ws("-", *DATE_FOLDERS)
+    return date_folder(*(F.coalesce(name, F.lit(_UNDATED)) for name in DATE_FOLDERS))
 
 
 def _files_per_day(filed: DataFrame) -> dict[str, int]:
@@ -119,8 +157,11 @@ def _files_per_day(filed: DataFrame) -> dict[str, int]:
     return {day: math.ceil(rows / file_rows) for day, rows in sizes.items()}
 
 
-def _grouped_by_file(filed: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
-    """A heavy day is divided by input partition, since no hash could part the copies of a row."""
+def grouped_by_file(filed: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
+    """Bring together the rows of each file to be written, given the number for each day folder.
+
+    A heavy day is divided by input partition, since no hash could part the copies of a row.
+    """
     spark = filed.sparkSession
     tasks = min(max(sum(files_per_day.values()), 1), shuffle_width(spark))
     heavy = [(day, count) for day, count in files_per_day.items() if count > 1]

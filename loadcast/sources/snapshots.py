@@ -109,6 +109,10 @@ class SnapshotSeries:
         files.write_json(self.spark, self._pointer, {"snapshot": entry})
         return snapshot
 
+    def exists(self) -> bool:
+        """Whether any snapshot is published."""
+        return files.exists(self.spark, self._pointer)
+
     def latest(self) -> Snapshot:
         """The snapshot that was published last."""
         pointer = files.read_json(self.spark, self._pointer)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.errors import NoDataError
 from loadcast.functions.values import nan_as_null
 from loadcast.operators.holidays import bank_holidays
-from loadcast.operators.selection import current_readings
+from loadcast.operators.selection import current_readings, first_rows
+from loadcast.operators.timeline import Timeline
 from loadcast.session import small_table
 from loadcast.settings import STREAM_BATCH_BYTES
 from loadcast.sources import files
@@ -53,6 +55,7 @@ SCHEMAS = {
     "cities": "city_id BIGINT, city STRING, latitude DOUBLE, longitude DOUBLE",
     "public_holidays": "holiday_date DATE, holiday_name STRING",
     "school_terms": "term_name STRING, starts_on DATE, ends_on DATE",
+    "meters": "series_id BIGINT, city_id BIGINT, source_name STRING",
 }
 
 # In these tables a row may be stored several times; its copies share this id.
@@ -65,6 +68,7 @@ ROW_IDS = {
 }
 
 DEFAULT_HOLIDAY_YEARS = range(1990, 2100)
+FOR_GOOD = timedelta(days=36_500)
 
 
 def stream_options(spark: SparkSession) -> dict[str, str]:
@@ -121,12 +125,19 @@ class Tables:
             return self.stored("public_holidays")
         return bank_holidays(self.spark, DEFAULT_HOLIDAY_YEARS)
 
-    def stream(self, table: str) -> DataFrame:
-        """The table as a stream of its files, with NaN as null."""
+    def senders(self) -> DataFrame:
+        """Each ``source_name`` in the meter register, with its least series and that one's city."""
+        named = self.stored("meters", optional=True).dropna(subset="source_name")
+        return first_rows(named, Timeline(("source_name",), "series_id"), 1).drop("row_no")
+
+    def stream(self, table: str, *, file_memory: timedelta = FOR_GOOD) -> DataFrame:
+        """The table as a stream of its files, with NaN as null.
+
+        The stream forgets, and ignores, files that are ``file_memory`` older than its newest.
+        """
         if not self.has(table):
             raise NoDataError(f"table {table} is missing from {self.folder}")
-        # By default, a stream ignores a file that is a week older than the newest one it has seen.
-        options = {**stream_options(self.spark), "maxFileAge": "36500d"}
+        options = {**stream_options(self.spark), "maxFileAge": f"{file_memory.days}d"}
         reader = self.spark.readStream.schema(SCHEMAS[table]).options(**options)
         # Given as a pattern, the path may be a single file as well as a folder.
         return nan_as_null(reader.parquet(f"{files.literal_path(self.folder)}/{{{table}}}.parquet"))

@@ -42,8 +42,9 @@ class FeatureStore:
         """Merge in ``arrivals``, and return the new and recomputed rows.
 
         Rows without a time, repeats and rows that are already stored are ignored, so repeating a
-        refresh changes nothing. A stream passes its batch number as ``version``; a replayed batch
-        then returns the rows of its first attempt.
+        refresh changes nothing. A row with other values replaces the stored one, and counts as new.
+        A stream passes its batch number as ``version``; a replayed batch then returns the rows of
+        its first attempt.
         """
         last = self.table.version()
         version = last + 1 if version is None else version
@@ -66,8 +67,12 @@ class FeatureStore:
         arrivals = checkpointed(arrivals)
         stored = self._stored_near(arrivals).select(*arrivals.columns, F.lit(False).alias("_new"))
         together = stored.unionByName(arrivals.withColumn("_new", F.lit(True)))
-        only_arrived = F.when(F.min("_new"), True).alias("_new")
-        rows = checkpointed(together.groupBy(arrivals.columns).agg(only_arrived))
+        row = F.struct(*arrivals.columns)
+        merged = together.groupBy(*self.timeline.columns).agg(
+            F.max_by(row, "_new").alias("row"),
+            F.when(F.min("_new") | (F.min(row) != F.max(row)), True).alias("_new"),
+        )
+        rows = checkpointed(merged.select("row.*", "_new"))
 
         in_reach = windows.Frame("_new", windows.lookback_of(self.features), current=False)
         by_row = {**self.features, "_new_in_reach": in_reach.count()}
@@ -79,7 +84,7 @@ class FeatureStore:
         """The stored rows of every day that is within ``lookback`` rows of an arrival's day."""
         keys, cell = self.timeline.keys, list(self._index.key)
         touched = arrivals.select(*keys, self._day).distinct().withColumn("_touched", F.lit(True))
-        index = self._index.read()
+        index = self._index.read(where=self._index.near(arrivals))
         if keys:
             index = index.join(touched.select(*keys).distinct(), list(keys), "left_semi")
         days = index.join(touched, cell, "full").fillna(0, ["row_count"])
@@ -96,7 +101,7 @@ class FeatureStore:
         near = F.col("_between") < max(windows.lookback_of(self.features), 1)
         needed = placed.withColumn("_between", rows_between).where(near & (F.col("row_count") > 0))
         needed = checkpointed(needed.select(cell))
-        stored = self.table.read(where=self.table.during(needed, "day"))
+        stored = self.table.read(where=self.table.near(needed, "day"))
         return attach(stored.select(*arrivals.columns, self._day), needed, cell, "left_semi")
 
     def _index_last_refresh(self) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,20 +14,26 @@ from pyspark.sql.types import LongType, StructField, StructType
 from loadcast.errors import NoDataError
 from loadcast.operators.selection import latest_per_key
 from loadcast.session import checkpointed
-from loadcast.settings import MAX_TABLE_PARTS
+from loadcast.settings import MAX_TABLE_PARTS, shuffle_width
 from loadcast.sources import files
 from loadcast.sources.snapshots import Snapshot, unused_name
 from loadcast.sources.tables import stream_options
 
 VERSION = "_version"
-_MONTH = "_month"
+
+# Rows are hashed into buckets by their first key column. Folders hold a month of a range of
+# buckets, and files are sorted by bucket and day, so that their pages can be skipped by either.
+BUCKET_BITS = 10
+TASKS_PER_FOLDER = 16
+_MONTH, _RANGE, _BUCKET, _DAY = _FILING = ("_month", "_range", "_bucket", "_day")
+
 _UPSERT, _COMPACTED = "upsert", "compacted"
 _PART = re.compile(rf"part=(?P<kind>{_UPSERT}|{_COMPACTED})_(?P<version>\d+)(_\d+)?")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, filed by the month of ``time``, which is part of the key.
+    """A table with one row per ``key``, filed by its first key column and by ``time``, another.
 
     Each upsert is a numbered snapshot of the rows it changed, so its cost follows the size of the
     change, it lands whole or not at all, and repeating a numbered upsert does nothing. One writer
@@ -69,7 +75,7 @@ class KeyedTable:
     def read(self, *, where: Column | None = None, versions: bool = False) -> DataFrame:
         """The current rows. With ``versions``, a column tells which upsert wrote each.
 
-        ``where`` is a condition on key columns, or one from :meth:`during`.
+        ``where`` is a condition on key columns, or one from :meth:`near`.
         """
         parts = list(self._parts())
         if not parts:
@@ -78,10 +84,14 @@ class KeyedTable:
         return rows if versions else rows.drop(VERSION)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows that agree with one of ``rows`` in the key columns that it has."""
+        """The current rows that agree with one of ``rows`` in the key columns that it has.
+
+        These must include the first one and the time.
+        """
         shared = [name for name in self.key if name in rows.columns]
-        stored = self.read(where=self.during(rows, self.time))
-        return stored.join(rows.select(shared), shared, "left_semi").select(stored.columns)
+        stored = self.read(where=self.near(rows, self.time))
+        wanted = rows.select(shared).distinct()
+        return stored.join(wanted, shared, "left_semi").select(stored.columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
@@ -101,17 +111,32 @@ class KeyedTable:
         pattern = f"{files.literal_path(self.path)}/part={_UPSERT}_*"
         return reader.option("recursiveFileLookup", "true").parquet(pattern)
 
-    def during(self, rows: DataFrame, column: str) -> Column:
-        """A condition that skips the folders and row groups outside the dates in ``column``."""
-        day = F.col(column).cast("date")
-        # As text, even the dates that Python can't represent make the round trip.
-        months, first, last = rows.agg(
-            F.collect_set(_month_of(day)),
-            F.min(day).cast("string"),
-            F.date_add(F.max(day), 1).cast("string"),
-        ).first()
-        start, stop = (F.lit(bound).cast("timestamp_ntz") for bound in (first, last))
-        return F.col(_MONTH).isin(months) & (F.col(self.time) >= start) & (F.col(self.time) < stop)
+    def near(self, rows: DataFrame, time: str | None = None) -> Column:
+        """A condition that skips the folders and pages without the series and days of ``rows``.
+
+        Without a ``time`` column it holds for all days. Buckets and the calendar bound its size.
+        """
+        day = F.col(time).cast("date") if time else F.lit(None).cast("date")
+        found = (F.collect_set(value) for value in (self._bucket, _month_of(day), F.unix_date(day)))
+        buckets, months, days = rows.agg(*found).first()
+        ranges = {bucket >> shift for bucket in buckets for shift in range(BUCKET_BITS + 1)}
+        of_series = _among(_RANGE, ranges) & _among(_BUCKET, buckets)
+        return of_series & _among(_MONTH, months) & _among(_DAY, days) if time else of_series
+
+    def superseded_parts(self, before_version: int) -> list[str]:
+        """The folders that no read needs any more, for the store's lifecycle rules to expire.
+
+        Upserts from ``before_version`` on are spared: give the oldest that a follower still needs.
+        """
+        in_use, limit = {part.path for part in self._parts()}, min(before_version, self.version())
+        old = (path for number, _, path in self._entries() if number < limit)
+        return [path for path in old if path not in in_use]
+
+    @property
+    def _bucket(self) -> Column:
+        """A leading 1 makes each prefix of a bucket's number the name of one range of buckets."""
+        owner = F.lit("") if self.key[0] == self.time else F.col(self.key[0]).cast("string")
+        return F.pmod(F.hash(owner), F.lit(1 << BUCKET_BITS)) + (1 << BUCKET_BITS)
 
     def _compact_if_due(self) -> None:
         """Rewrite the recent parts as one; the oldest part joins in once they have outgrown it."""
@@ -124,13 +149,21 @@ class KeyedTable:
         self._write(self._newest_rows(merged), _COMPACTED, first, last)
 
     def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
-        filed = rows.withColumn(_MONTH, _month_of(F.col(self.time)))
-        arranged = filed.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, self.time)
+        ranges = shuffle_width(self.spark) // TASKS_PER_FOLDER
+        range_bits = min(max(ranges.bit_length() - 1, 0), BUCKET_BITS)
+        filed = rows.withColumns({
+            _BUCKET: self._bucket,
+            _DAY: F.unix_date(F.col(self.time).cast("date")),
+            _MONTH: _month_of(F.col(self.time)),
+            _RANGE: F.shiftright(self._bucket, BUCKET_BITS - range_bits),
+        })
+        together = filed.hint("rebalance", _MONTH, _RANGE)
+        arranged = together.sortWithinPartitions(*_FILING, self.time)
         name = unused_name(self.spark, self.path, f"part={kind}_{last:010d}")
         Snapshot.write(
             arranged,
             f"{self.path}/{name}",
-            partition_by=[_MONTH],
+            partition_by=[_MONTH, _RANGE],
             first_version=first,
             version=last,
         )
@@ -164,7 +197,11 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(files.literal_path(part.path) for part in parts))
         rows = rows if where is None else rows.where(where)
-        return rows.select(*(name for name in schema.names if name != _MONTH))
+        return rows.select(*(name for name in schema.names if name not in _FILING))
+
+
+def _among(column: str, numbers: Collection[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
 
 
 def _month_of(time: Column) -> Column:

@@ -51,7 +51,7 @@ def stream_weather_join(
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
     weather_hours = lake.table("hourly_weather", CITY_HOUR, "hour_start")
-    result = lake.table("hourly_demand", ("series_id", *CITY_HOUR), "hour_start")
+    result = lake.table("hourly_demand", (*CITY_HOUR, "series_id"), "hour_start")
 
     def update(changed: DataFrame, batch_id: int) -> None:
         is_weather = F.isnull("series_id")
@@ -59,13 +59,13 @@ def stream_weather_join(
             *CITY_HOUR, "count AS obs_count", "mean AS mean_temperature"
         )
         demand = changed.where(~is_weather).selectExpr(
-            *result.key, "count AS reading_count", "mean AS mean_demand"
+            "series_id", *CITY_HOUR, "count AS reading_count", "mean AS mean_demand"
         )
         weather_hours.upsert(weather, batch_id)
         if result.version() >= 0:
             new_weather_only = result.matching(weather).join(demand, list(result.key), "left_anti")
             demand = demand.unionByName(new_weather_only.select(demand.columns))
-        known = weather_hours.read(where=weather_hours.during(changed, "hour_start"))
+        known = weather_hours.read(where=weather_hours.near(changed, "hour_start"))
         joined = demand.join(known, list(CITY_HOUR), "left").fillna({"obs_count": 0})
         result.upsert(joined.select(*demand.columns, "obs_count", "mean_temperature"), batch_id)
 

@@ -36,6 +36,9 @@ STREAM_BATCH_BYTES = Setting("spark.loadcast.streamBatchBytes", 32 << 30)
 # The pause between the batches of a stream. With 0, a stream stops once it has caught up.
 TRIGGER_SECONDS = Setting("spark.loadcast.triggerSeconds", 0)
 
+# How many models are fitted side by side. Each fit caches its own binned copy of the training rows.
+PARALLEL_FITS = Setting("spark.loadcast.parallelFits", 6)
+
 # How many parts a keyed table may gather before they are compacted.
 MAX_TABLE_PARTS = Setting("spark.loadcast.maxTableParts", 32)
 

@@ -56,7 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind, *_ = typing.get_args(hint) or (hint,)
-    if kind is bool:
+    if typing.get_origin(hint) is tuple:
+        command.add_argument(flag, type=kind, nargs="+", default=parameter.default)
+    elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=_reader(kind), required=True)

@@ -9,5 +9,9 @@ class NoDataError(LoadcastError):
     """A job lacks the data it cannot run without."""
 
 
+class IngestError(LoadcastError):
+    """Some feed could not be stored. Running the job again retries it."""
+
+
 class NoModelError(LoadcastError):
     """Scoring was asked for, but no model is saved."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions import calendar, energy, weather
+from loadcast.functions.times import floor_minutes
 from loadcast.functions.values import columns_of_type, flag
 from loadcast.operators import enrich, impute, windows
 from loadcast.operators.blocks import Blocks
@@ -25,14 +26,16 @@ from loadcast.operators.selection import current_readings
 from loadcast.operators.time_joins import asof_join
 from loadcast.operators.timeline import CURRENT_READINGS, READINGS
 from loadcast.operators.windows import RowFeature, with_row_features
-from loadcast.session import checkpointed, staged
+from loadcast.session import Stage, checkpointed, staged
 
 DAY_ROWS, WEEK_ROWS = 24, 168
 LAG_ROWS = (1, DAY_ROWS, WEEK_ROWS)
 MEAN_ROWS = (DAY_ROWS, WEEK_ROWS)
 
 # What orders the rows of one instant in the wide table, as far as it has these columns.
-ROW_IDS = ("reading_id", "obs_id", "interval_id")
+# Only ingested records have a page, and they come after the rows of the history.
+READING_IDS = ("page_id", "record_no", "reading_id")
+ROW_IDS = (*READING_IDS, "obs_page_id", "obs_id", "interval_id")
 
 # Quartile flags say little about a series of this many rows or fewer, and are null there.
 TOO_SHORT_FOR_QUARTILES = 100
@@ -69,6 +72,16 @@ class History:
         climate = enrich.city_climate(self.weather, self.carbon)
         return attach(rows, climate, enrich.CITY, skewed_like=self.readings)
 
+    def by_half_hour(self) -> History:
+        """This history with one reading per series and half hour, which has the mean demand."""
+        known = self.readings.dropna(subset=["ts", "nd"])
+        means = known.groupBy("series_id", floor_minutes(F.col("ts")).alias("ts")).agg(
+            F.max("reading_id").alias("reading_id"),
+            F.max_by("city_id", "reading_id").alias("city_id"),
+            F.avg("nd").alias("nd"),
+        )
+        return replace(self, readings=checkpointed(means))
+
 
 def lags(column: str, prefix: str, rows: Sequence[int] = LAG_ROWS) -> dict[str, RowFeature]:
     """``<prefix>_lag_<n>h``: the value ``n`` rows back."""
@@ -124,8 +137,11 @@ def with_calendar(df: DataFrame, holidays: DataFrame, names: Sequence[str]) -> D
     return with_holiday_flag(df.withColumns({name: known[name] for name in names}), holidays)
 
 
-def full_features(history: History) -> DataFrame:
-    """The wide feature table: one row per timed reading and match made at its instant."""
+def full_features(history: History, stage: Stage = staged) -> DataFrame:
+    """The wide feature table: one row per timed reading and match made at its instant.
+
+    The result is read from a table that ``stage`` stores.
+    """
     readings = history.readings.where(F.isnotnull("ts")).withColumn("demand_current", F.col("nd"))
     paired = enrich.with_weather(enrich.with_carbon(readings, history.carbon), history.weather)
 
@@ -136,9 +152,8 @@ def full_features(history: History) -> DataFrame:
         **demand_lags("demand_current"),
         **demand_rolling_stats("demand_current"),
     }
-    pairs = replace(READINGS, tiebreak=tuple(name for name in ROW_IDS if name in available))
-    blocks = Blocks.plan(readings, READINGS, windows.lookback_of(by_row))
-    windowed = staged(with_row_features(paired, pairs, by_row, blocks=blocks))
+    blocks = Blocks.plan(readings, row_order(readings, READING_IDS), windows.lookback_of(by_row))
+    windowed = stage(with_row_features(paired, row_order(paired), by_row, blocks=blocks))
 
     # What a row can work out for itself is added only now, and so is never shuffled or staged.
     derived = windowed.withColumns({
@@ -151,6 +166,11 @@ def full_features(history: History) -> DataFrame:
     return with_holiday_flag(dated, history.holidays)
 
 
+def row_order(df: DataFrame, ids: Sequence[str] = ROW_IDS) -> Timeline:
+    """The series of a table, ordered by time and then by those ``ids`` that it has."""
+    return replace(READINGS, tiebreak=tuple(name for name in ids if name in df.columns))
+
+
 def model_features(history: History) -> DataFrame:
     """The narrow table for analysis, gaps filled. Its means and ratio include the row's own demand.
 

@@ -6,15 +6,20 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcast.errors import NoDataError
 from loadcast.functions.energy import INTENSITIES
 from loadcast.functions.times import utc_now
 from loadcast.functions.weather import RAW_MEASURES
 from loadcast.operators import features, windows
+from loadcast.operators.running import with_row_numbers
 from loadcast.operators.timeline import READINGS
+from loadcast.plans.ingest import fill_raw_zone
 from loadcast.plans.storage import SECOND_LOAD, load_batches
+from loadcast.session import Stage, small_table, staging
 from loadcast.sources.feature_store import FeatureStore
+from loadcast.sources.history import LakeTables
 from loadcast.sources.lake import Lake
 from loadcast.sources.snapshots import Snapshot
 from loadcast.sources.tables import Tables
@@ -24,11 +29,11 @@ log = logging.getLogger(__name__)
 PIPELINE_VERSION = "2.0"
 
 # The columns of the wide table that the feature job returns. The snapshot holds all of them.
-MAIN_COLUMNS = (
-    "reading_id", "obs_id", "series_id", "ts", "is_holiday", "temperature", "hdd",
-    "temperature_lag_1h", "carbon_intensity_actual", "demand_current", "demand_lag_24h",
-    "demand_ma_168h", "weather_description",
+MAIN_FEATURES = (
+    "is_holiday", "temperature", "hdd", "temperature_lag_1h", "carbon_intensity_actual",
+    "demand_current", "demand_lag_24h", "demand_ma_168h",
 )
+MAIN_COLUMNS = ("reading_id", "obs_id", "series_id", "ts", *MAIN_FEATURES, "weather_description")
 
 
 def model_history(tables: Tables, *, demand_required: bool = True) -> features.History:
@@ -43,15 +48,15 @@ def model_history(tables: Tables, *, demand_required: bool = True) -> features.H
     )
 
 
-def wide_features(tables: Tables) -> DataFrame:
+def wide_features(tables: Tables, stage: Stage) -> DataFrame:
     """The wide feature table of the raw zone; empty without demand data."""
     history = features.History(
         tables.rows("demand_readings", optional=True),
-        tables.rows("weather_obs", optional=True),
+        tables.rows("weather_obs", optional=True).withColumnRenamed("page_id", "obs_page_id"),
         tables.rows("carbon_intervals", "city_id", *INTENSITIES, optional=True),
         tables.holidays(),
     )
-    return features.full_features(history)
+    return features.full_features(history, stage)
 
 
 def save_features(table: DataFrame, lake: Lake, name: str, clock: datetime | None) -> Snapshot:
@@ -65,15 +70,40 @@ def build_feature_table(
 ) -> DataFrame:
     """Build the wide feature table, fill its gaps and save it; return its main columns.
 
-    Without demand data, nothing is written and the result is empty.
+    Records that were ingested into the lake are used too. After ``fill_raw_zone``, the lake holds
+    all that is needed, and may be given as ``data_dir``. Without demand data, nothing is written
+    and the result is empty.
     """
-    tables = Tables(spark, data_dir)
-    table = wide_features(tables)
-    if tables.has_demand():
-        table = save_features(table, Lake.at(spark, lake_root), "features", clock).read()
-    else:
-        log.warning("there is no demand data in %s, so no features were saved", data_dir)
-    return table.select(*MAIN_COLUMNS)
+    return _saved_features(LakeTables.of(spark, data_dir, lake_root), clock).select(*MAIN_COLUMNS)
+
+
+def ingest_to_features(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, clock: datetime | None = None
+) -> DataFrame:
+    """Fill a raw zone with the history and the feeds, then build the feature table from it alone.
+
+    The result numbers each series' rows, and tells which reading or page each one came from.
+    """
+    lake = Lake.at(spark, lake_root)
+    fill_raw_zone(spark, data_dir, lake.root)
+    table = _saved_features(LakeTables(spark, lake.root, lake), clock)
+    return with_row_numbers(table, features.row_order(table), "row_no").select(
+        "series_id",
+        "row_no",
+        "ts",
+        F.when(F.isnull("page_id"), "lake").otherwise("feed").alias("origin"),
+        F.coalesce("page_id", "reading_id").alias("source_id"),
+        *MAIN_FEATURES,
+    )
+
+
+def _saved_features(tables: LakeTables, clock: datetime | None) -> DataFrame:
+    with staging(tables.spark) as stage:
+        table = wide_features(tables, stage)
+        if tables.has_demand():
+            return save_features(table, tables.lake, "features", clock).read()
+    log.warning("there is no demand data in %s, so no features were saved", tables.folder)
+    return small_table(tables.spark, [], table.schema)
 
 
 def build_model_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from loadcast.operators.roles import normalize_weather
 from loadcast.operators.timeline import CURRENT_READINGS, INTERVALS, OBSERVATIONS, READINGS
 from loadcast.operators.windows import with_row_features
 from loadcast.session import checkpointed
+from loadcast.sources.history import LakeTables
 from loadcast.sources.tables import Tables
 
 
@@ -103,10 +104,16 @@ def approx_demand_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_quantiles(values, READINGS.keys, wanted, size_as="value_count")
 
 
-def renewable_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive capacity factors, total renewable output and its share of demand."""
+def renewable_features(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Derive capacity factors, total renewable output and its share of demand.
+
+    Given a lake, the demand records that were ingested into it are included.
+    """
     inputs = ("nd", "wind_generation", "wind_capacity", "solar_generation", "solar_capacity")
-    readings = Tables(spark, data_dir).rows("demand_readings", "series_id", *inputs)
+    tables = LakeTables.of(spark, data_dir, lake_root)
+    readings = tables.rows("demand_readings", "series_id", *inputs)
     return readings.withColumns(energy.renewable_output()).drop(*inputs)
 
 

@@ -19,10 +19,11 @@ from loadcast.operators.lookup import attach
 
 HTTP_OK = 200
 DEMAND_MEASURES = ("ND", "TSD", "ENGLAND_WALES_DEMAND")
+SETTLEMENT_MEMBERS = ("SETTLEMENT_DATE", "SETTLEMENT_PERIOD")
 
 
 def _demand_body(measures: Sequence[str]) -> str:
-    members = ", ".join(f"{m} STRING" for m in ("SETTLEMENT_DATE", "SETTLEMENT_PERIOD", *measures))
+    members = ", ".join(f"{m} STRING" for m in (*SETTLEMENT_MEMBERS, *measures))
     return f"result STRUCT<records ARRAY<STRUCT<{members}>>>"
 
 
@@ -57,6 +58,7 @@ BALANCING = Feed("balancing", day="settlement_date", time="ts")
 WEATHER = Feed("weather", day="ts", time="ts", key=("page_id",))
 CARBON = Feed("carbon", day="datetime_from", time="datetime_from")
 FEEDS = (DEMAND, BALANCING, WEATHER, CARBON)
+WHOLE_DEMAND = Feed("whole_demand", day="settlement_date", time="ts")
 
 
 def demand_records(
@@ -90,6 +92,46 @@ def demand_records(
     )
 
 
+def whole_demand_records(pages: DataFrame) -> DataFrame:
+    """Every dated demand record with all its non-null members, in the map ``fields``.
+
+    Keys are the members' exact names; if one is repeated, the last counts. A value has ``number``
+    if it is a number or text that holds one, ``text`` if it is other text, and else its ``json``.
+    """
+    bodies = _bodies(pages, DEMAND, "result STRUCT<records ARRAY<MAP<STRING, VARIANT>>>")
+    elements = _elements(bodies, "result.records", ["series_id", "fetched_at"])
+
+    def counts(member: Column, place: Column) -> Column:
+        later_names = F.slice(F.map_keys("record"), place + 2, F.size("record"))
+        is_null = member["value"].isNull() | F.is_variant_null(member["value"])
+        return ~F.array_contains(later_names, member["key"]) & ~is_null
+
+    def described(_name: Column, value: Column) -> Column:
+        text, is_text = value.cast("string"), F.schema_of_variant(value) == "STRING"
+        return F.struct(
+            number(text).alias("number"),
+            F.when(is_text & number(text).isNull(), text).alias("text"),
+            F.when(~is_text & number(text).isNull(), text).alias("json"),
+        )
+
+    members = F.map_from_entries(F.filter(F.map_entries("record"), counts))
+    fields = F.transform_values(members, described)
+    # A generator keeps the filter below from building each map again.
+    mapped = elements.withColumn("fields", F.explode(F.array(fields)))
+    day, period = (F.col("fields")[name] for name in SETTLEMENT_MEMBERS)
+    dated = mapped.drop("record", "_position").withColumns({
+        "settlement_date": calendar_date(day["text"], padded=False),
+        "settlement_period": whole_number(period["number"].cast("string")),
+    })
+    ts = period_start(F.col("settlement_date"), F.col("settlement_period"))
+    return dated.dropna(subset="settlement_date").withColumn("ts", ts)
+
+
+def with_field_numbers(records: DataFrame, **fields: str) -> DataFrame:
+    """Give whole demand records a column for the number in each named field; null without one."""
+    return records.withColumns({c: F.col("fields")[name]["number"] for c, name in fields.items()})
+
+
 def balancing_records(pages: DataFrame) -> DataFrame:
     """Every balancing record, with null for whatever can't be read."""
     return _elements(_bodies(pages, BALANCING, BALANCING_BODY), "data", ["series_id"]).select(

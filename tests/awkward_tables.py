@@ -76,6 +76,12 @@ def awkward_rows() -> dict[str, list[dict]]:
             {"city_id": 1, "city": "Ashby", "latitude": 52.7, "longitude": -1.5},
             {"city_id": 2, "city": "Ynys Môn"},
         ],
+        "meters": [
+            {"series_id": 1, "city_id": 2, "source_name": "a"},
+            {"series_id": 2, "city_id": 1, "source_name": "A"},
+            {"series_id": 3, "source_name": "a"},
+            {"series_id": 4, "city_id": 1},
+        ],
         "public_holidays": [{"holiday_date": day} for day in holidays],
         "school_terms": [
             {"term_name": "a", "starts_on": date(2024, 9, 2), "ends_on": date(2024, 10, 25)},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -11,11 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadcast.errors import NoDataError, NoModelError
+from loadcast.errors import IngestError, NoDataError, NoModelError
 from loadcast.models.examples import FEATURES
 from loadcast.models.least_squares import LinearFit
 from loadcast.models.model import Model
 from loadcast.models.registry import ModelRegistry
+from loadcast.models.splits import with_random_split
 from loadcast.models.training import (
     GRADIENT_BOOST,
     LINEAR_REGRESSION,
@@ -25,11 +27,11 @@ from loadcast.models.training import (
     TreeSettings,
     best_of,
 )
-from loadcast.plans import chain, feature_tables, reports, scoring, training
+from loadcast.plans import chain, feature_tables, ingest, reports, scoring, training
 from loadcast.sources.lake import Lake
 from loadcast.sources.tables import Tables
 from tests import brute_force
-from tests.awkward_tables import START, awkward_rows
+from tests.awkward_tables import START, awkward_rows, write_awkward_tables
 from tests.support import add_file, assert_same_rows, run_ahead
 
 CLOCK = datetime(2025, 1, 2, 3, 4, 5)
@@ -62,7 +64,9 @@ def outcomes(spark, inputs, awkward_dir, trained_lake):
             for tables in inputs
         },
         "leaderboard": lambda: training.model_leaderboard(**on_awkward),
-        "scenarios": lambda: scoring.score_scenarios(**on_awkward),
+        "scenarios": lambda: scoring.score_scenarios(
+            lake_root=trained_lake.path("scenarios"), **on_awkward
+        ),
         "run": lambda: scoring.train_score_report(
             lake_root=trained_lake.root, clock=CLOCK, **on_awkward
         ),
@@ -161,6 +165,20 @@ def test_models_predict_the_same_after_saving_and_after_refitting(spark, awkward
     assert_same_rows(again.score(examples), models[0].score(examples))
 
 
+def test_a_forest_is_the_same_at_any_shuffle_width(spark):
+    def predictions(width: int):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        rows = session.range(60_000, numPartitions=width).selectExpr(
+            "id AS reading_id", "id % 97 AS x", "double(id % 97 + pmod(hash(id), 50)) AS target"
+        )
+        examples = with_random_split(rows, ["reading_id"])
+        trainer = Trainer(examples, [RANDOM_FOREST], ["x"], trees=TreeSettings(forest_trees=3))
+        return trainer.fit(RANDOM_FOREST).score(rows.where("reading_id < 97"))
+
+    assert_same_rows(predictions(1), predictions(5))
+
+
 def test_the_latest_complete_best_model_is_loaded_and_earlier_ones_stay(spark, lake_root):
     registry = ModelRegistry(spark, lake_root)
     first, _, third = (registry.save_best(replace(PLAIN, name=name), CLOCK) for name in "abc")
@@ -219,6 +237,12 @@ def test_equal_scenarios_get_equal_predictions_from_a_newly_trained_model(outcom
     assert set(by_input.predicted_demand.nunique()) == {1}
 
 
+def test_the_model_for_scenarios_has_all_features_and_is_cross_validated(outcomes, trained_lake):
+    outcomes["scenarios"].result()
+    model = ModelRegistry.of(Lake.at(trained_lake.spark, trained_lake.path("scenarios"))).load()
+    assert model.features == FEATURES and model.metrics["cv_std"] > 0
+
+
 def test_scoring_names_the_features_that_are_lacking(spark):
     with pytest.raises(NoDataError, match="target_lag_1h"):
         PLAIN.score(spark.range(1).toDF("hdd"))
@@ -235,20 +259,32 @@ def test_without_demand_data_a_job_says_so(spark, tmp_path, job):
         job(spark, str(tmp_path))
 
 
-def test_the_chain_carries_on_at_the_step_that_failed(spark, awkward_dir, lake_root, monkeypatch):
+def test_the_chain_carries_on_at_the_step_that_failed(spark, tmp_path, lake_root, monkeypatch):
     def fail(*_args, **_kwargs):
         raise RuntimeError("stopped")
 
+    folder, lake = str(tmp_path), Lake.at(spark, lake_root)
+    write_awkward_tables(tmp_path)
+    record = {"SETTLEMENT_DATE": "2025-03-01", "SETTLEMENT_PERIOD": 1, "ND": 777}
+    body = json.dumps({"result": {"records": [record]}})
+    page = {"page_id": -99, "feed": "demand", "series_id": 1, "http_status": 200, "body": body}
+    add_file(tmp_path, "feed_pages", [page])
+
+    with monkeypatch.context() as patched, pytest.raises(IngestError, match="demand"):
+        patched.setattr(ingest.feeds, "demand_records", fail)
+        chain.feeds_to_dashboard(spark, folder, lake_root)
+    assert lake.raw("carbon").exists() and not lake.raw("demand").exists()
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(chain, "score_latest", fail)
-        chain.feeds_to_dashboard(spark, awkward_dir, lake_root, trees=SMALL_TREES)
+        chain.feeds_to_dashboard(spark, folder, lake_root, trees=SMALL_TREES)
     for finished_step in ("ingest_all_feeds", "save_features", "Trainer"):
         monkeypatch.setattr(chain, finished_step, fail)
-    report = chain.feeds_to_dashboard(spark, awkward_dir, lake_root)
+    report = chain.feeds_to_dashboard(spark, folder, lake_root)
 
-    current = chain.current_demand(Lake.at(spark, lake_root)).read().dropna(subset="nd")
+    current = chain.current_demand(lake).read().dropna(subset="nd")
     at_most_100 = F.least(F.count("*"), F.lit(100)).alias("total_predictions")
     scored = current.groupBy("series_id").agg(at_most_100)
-    assert not current.where("origin = 'feed'").isEmpty()
+    assert current.where("year(ts) = 2025").select("origin", "nd").collect() == [("feed", 777)]
+    assert ModelRegistry.of(lake).load().metrics["cv_std"] > 0
     assert_same_rows(report.select(scored.columns), scored)
     assert report.where("series_id = 0").first().r2 > 0.5

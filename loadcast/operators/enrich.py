@@ -8,8 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.energy import INTENSITY_NAMES
-from loadcast.functions.values import any_null, quoted
+from loadcast.functions.values import any_null, columns_of_type, quoted
 from loadcast.functions.weather import MEASURES, degree_days
 from loadcast.operators.lookup import attach
 from loadcast.operators.roles import normalize_weather
@@ -44,10 +43,11 @@ def join_at_same_time(
 
 def attach_first_observation(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Give every reading the columns it lacks from its city's first observation, by time and id."""
-    order = OBSERVATIONS if "ts" in weather.columns else Timeline(CITY, "obs_id")
+    keys = _shared_keys(readings, weather)
+    order = Timeline(keys, "ts" if "ts" in weather.columns else "obs_id", ("obs_id",))
     first = first_rows(weather, order, 1, "_rank").drop("_rank")
-    added = [name for name in first.columns if name not in readings.columns]
-    return attach(readings, first.select(*CITY, *added), CITY)
+    added = [name for name in first.columns if name not in (*readings.columns, *CITY)]
+    return attach(readings, first.select(*keys, *added), keys)
 
 
 def weather_means(weather: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
@@ -60,8 +60,8 @@ def weather_means(weather: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
 
 
 def carbon_means(carbon: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
-    """Mean intensities per city, over all versions of all intervals."""
-    return _means(carbon, keys, {c: F.col(c) for c in INTENSITY_NAMES if c in carbon.columns})
+    """The mean of every measure per city, over all versions of all intervals."""
+    return _means(carbon, keys, {name: F.col(quoted(name)) for name in _measures(carbon)})
 
 
 def city_climate(weather: DataFrame, carbon: DataFrame) -> DataFrame:
@@ -73,15 +73,17 @@ def with_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Join the observations of each reading's instant; if they have no ``ts``, the first one."""
     standard = normalize_weather(weather)
     if "ts" in standard.columns:
-        return join_at_same_time(readings, standard, "ts", "_weather")
+        return _join_by_place_and_time(readings, standard, "_weather")
     return attach_first_observation(readings, standard)
 
 
 def with_carbon(readings: DataFrame, carbon: DataFrame) -> DataFrame:
     """Join the carbon rows of each reading's instant; if they have no ``ts``, their means."""
     if "ts" in carbon.columns:
-        return join_at_same_time(readings, carbon, "ts", "_carbon")
-    return attach(readings, carbon_means(carbon), CITY)
+        return _join_by_place_and_time(readings, carbon, "_carbon")
+    keys = _shared_keys(readings, carbon)
+    new = carbon.drop(*(name for name in readings.columns if name not in keys))
+    return attach(readings, carbon_means(new, keys), keys) if _measures(new) else readings
 
 
 def recent_weather(weather: DataFrame, tolerance: timedelta = WEATHER_SHELF_LIFE) -> AsOf:
@@ -95,6 +97,26 @@ def carbon_in_force(carbon: DataFrame) -> AsOf:
     return interval_coverage(carbon, CITY, "datetime_from", "datetime_to", version)
 
 
+def _shared_keys(readings: DataFrame, other: DataFrame) -> tuple[str, ...]:
+    """The city, if both sides name one. Otherwise ``other`` holds for every reading."""
+    return tuple(name for name in CITY if name in readings.columns and name in other.columns)
+
+
+def _join_by_place_and_time(readings: DataFrame, other: DataFrame, suffix: str) -> DataFrame:
+    """Demand that names no city meets the mean of all cities, and not each of them in turn."""
+    keys = _shared_keys(readings, other)
+    if not keys and set(CITY) <= set(other.columns):
+        numbers, rest = _measures(other), other.drop("ts", *CITY).columns
+        merged = ((F.avg if name in numbers else F.min)(quoted(name)).alias(name) for name in rest)
+        other = other.groupBy("ts").agg(*merged)
+    return join_at_same_time(readings, other, "ts", suffix, keys)
+
+
+def _measures(df: DataFrame) -> list[str]:
+    numbers = columns_of_type(df, "double", "float", "bigint", "int")
+    return [name for name in numbers if not name.endswith("_id")]
+
+
 def _means(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     means = [F.avg(value).alias(name) for name, value in values.items()]
     return df.groupBy(*keys).agg(*means) if means else df.select(*keys).distinct()

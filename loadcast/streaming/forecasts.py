@@ -6,11 +6,8 @@ on the size of a batch alone, and a late reading can still correct the rows afte
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from loadcast.functions.messages import decode_messages, encode_messages
 from loadcast.functions.times import utc_now
@@ -19,22 +16,16 @@ from loadcast.models.examples import LAG_FEATURES, TARGET
 from loadcast.models.least_squares import PREDICTION
 from loadcast.models.moments import measure
 from loadcast.models.registry import ModelRegistry
-from loadcast.models.training import LINEAR_REGRESSION, Trainer, graded, linear_model
+from loadcast.models.training import graded, linear_model
 from loadcast.operators import features, windows
-from loadcast.operators.impute import UNKNOWN
-from loadcast.operators.selection import latest_per_key
 from loadcast.operators.timeline import READINGS, Timeline
-from loadcast.plans.training import split_examples
 from loadcast.session import checkpointed
 from loadcast.sources.feature_store import NEW, STATE, FeatureStore
-from loadcast.sources.keyed_table import VERSION, KeyedTable
+from loadcast.sources.keyed_table import KeyedTable
 from loadcast.sources.lake import Lake
 from loadcast.sources.tables import Tables
-from loadcast.streaming.intake import with_event_time
-from loadcast.streaming.publishing import decode_telemetry, encode_telemetry
-from loadcast.streaming.runner import FileStream, run_streams
+from loadcast.streaming.runner import run_streams
 
-TELEMETRY = Timeline(("source_name",), "ts", ("record_id",))
 _READING = ("reading_id", "series_id", "ts")
 
 
@@ -50,7 +41,7 @@ def stream_demand_features(
     }
     store = FeatureStore(lake, "live_demand", READINGS, by_row)
     readings = Tables(spark, data_dir).stream("demand_readings").select(*_READING, "nd")
-    run_streams(lake, demand_features=_refreshing(store, readings))
+    run_streams(lake, demand_features=readings.writeStream.foreachBatch(store.refresh))
     return store.table.read().select(*_READING, *by_row)
 
 
@@ -71,12 +62,12 @@ def stream_predictions(
     model = registry.load()
 
     store = FeatureStore(lake, "live_lags", READINGS, examples.SHORT_LAGS)
-    outlet = _outlet(lake, "predictions", READINGS)
+    outlet = message_outlet(lake, "predictions", READINGS)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         scored = model.score(examples.with_time_of_day(store.refresh(batch, batch_id)))
         news = scored.where(F.isnotnull(PREDICTION) | (F.col(STATE) != NEW))
-        _publish(news.select(*_READING, TARGET, PREDICTION), outlet, batch_id)
+        publish_messages(news.select(*_READING, TARGET, PREDICTION), outlet, batch_id)
 
     readings = tables.stream("demand_readings").select(*_READING, F.col("nd").alias(TARGET))
     run_streams(lake, predictions=readings.writeStream.foreachBatch(score))
@@ -84,72 +75,12 @@ def stream_predictions(
     return latest.dropna(subset=PREDICTION).select(*_READING, TARGET, PREDICTION)
 
 
-def stream_live_chain(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
-) -> DataFrame:
-    """Run telemetry through the raw, processed and predictions streams; return the predictions.
-
-    Each batch is scored by the best model that is newest at that moment, so a training job on the
-    same lake takes effect without a restart. If the lake has no model, a linear one is trained.
-    Senders belong to no city, so any climate features of a model take neutral values. Records
-    with an unreadable time go no further than the raw stream, and the prediction is null until a
-    sender has reported some demand.
-    """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    registry = ModelRegistry.of(lake)
-    if registry.latest_best_path() is None:
-        trainer = Trainer(split_examples(tables), [LINEAR_REGRESSION], examples.CITYLESS_FEATURES)
-        registry.save_all(trainer.fit_and_grade(), utc_now())
-    load_model = lru_cache(maxsize=1)(registry.load)
-
-    messages = encode_telemetry(tables.stream("stream_records"))
-    raw = FileStream(lake, "raw", messages.schema)
-    records = (
-        with_event_time(decode_telemetry(raw.follow()))
-        .fillna({"source_name": UNKNOWN})
-        .select(*TELEMETRY.columns, F.col("demand").alias(TARGET))
-    )
-    processed = FeatureStore(lake, "live_telemetry", TELEMETRY, examples.PAST_DEMAND)
-    outlet = _outlet(lake, "live_predictions", TELEMETRY)
-
-    def score(changes: DataFrame, batch_id: int) -> None:
-        model = load_model(registry.latest_best_path())
-        rows = latest_per_key(changes, TELEMETRY.columns, [VERSION])
-        dated = features.with_calendar(rows, tables.holidays(), examples.CALENDAR_FEATURES)
-        filled = examples.with_short_history_filled(dated)
-        scored = model.score(filled, absent=model.neutral_values).select(
-            *TELEMETRY.columns,
-            TARGET,
-            F.when(F.isnotnull("target_lag_1h"), F.col(PREDICTION)).alias(PREDICTION),
-            F.lit(model.name).alias("model_name"),
-            F.lit(model.version).alias("model_version"),
-        )
-        _publish(scored, outlet, batch_id)
-
-    no_value = F.lit(None).cast("double")
-    feature_rows = records.withColumns(dict.fromkeys(processed.features, no_value)).schema
-    run_streams(
-        lake,
-        raw=raw.writer(messages),
-        live_features=_refreshing(processed, records),
-        live_predictions=processed.table.follow(feature_rows).writeStream.foreachBatch(score),
-    )
-    members = f"{TARGET} DOUBLE, {PREDICTION} DOUBLE, model_name STRING, model_version INT"
-    return decode_messages(outlet.read(), members).drop("partition_key", "message")
-
-
-def _refreshing(store: FeatureStore, rows: DataFrame) -> DataStreamWriter:
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        store.refresh(batch, batch_id)
-
-    return rows.writeStream.foreachBatch(refresh)
-
-
-def _outlet(lake: Lake, name: str, timeline: Timeline) -> KeyedTable:
+def message_outlet(lake: Lake, name: str, timeline: Timeline) -> KeyedTable:
     """A stream of messages in which a later one corrects the earlier one about the same row."""
     return KeyedTable(lake.spark, lake.path("streams", name), timeline.columns, timeline.time)
 
 
-def _publish(rows: DataFrame, outlet: KeyedTable, batch_id: int) -> None:
+def publish_messages(rows: DataFrame, outlet: KeyedTable, batch_id: int) -> None:
+    """Send a batch of rows to an outlet, keyed by their series."""
     series = F.col(outlet.key[0]).cast("string")
     outlet.upsert(encode_messages(rows, series, beside=outlet.key), batch_id)

@@ -20,7 +20,7 @@ from loadcast.sources.lake import Lake
 from loadcast.sources.runs import Run
 from loadcast.sources.snapshots import Snapshot
 from loadcast.sources.tables import Tables
-from loadcast.streaming.runner import FileStream, run_streams
+from loadcast.streaming.runner import FileStream, drain_streams, run_streams
 
 # The partition keys of the raw and the processed stream.
 TELEMETRY_KEY = "test"
@@ -50,11 +50,12 @@ def decode_telemetry(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, TELEMETRY_MESSAGE).withColumnsRenamed(TELEMETRY_MEMBERS)
 
 
-def send_telemetry(records: DataFrame, lake: Lake) -> FileStream:
-    """Append a stream of telemetry records to the lake's raw stream."""
+def send_telemetry(records: DataFrame, lake: Lake, *, complete: bool = False) -> FileStream:
+    """Append a stream of telemetry records to the raw stream; if ``complete``, stop at its end."""
     messages = encode_telemetry(records)
     raw = FileStream(lake, "raw", messages.schema)
-    run_streams(lake, raw=raw.writer(messages))
+    run = drain_streams if complete else run_streams
+    run(lake, raw=raw.writer(messages))
     return raw
 
 
@@ -63,7 +64,7 @@ def send_features(snapshot: Snapshot, lake: Lake) -> FileStream:
     messages = encode_messages(snapshot.stream(), F.lit(FEATURES_KEY))
     name = f"processed/{snapshot.path.rpartition('/')[2]}"
     processed = FileStream(lake, name, messages.schema)
-    run_streams(lake, **{name: processed.writer(messages)})
+    drain_streams(lake, **{name: processed.writer(messages)})
     return processed
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,15 @@ def run_streams(lake: Lake, **writers: DataStreamWriter) -> None:
     By default each in turn processes what has arrived and stops. If the session sets
     ``spark.loadcast.triggerSeconds``, they all keep running until one is stopped or fails.
     """
-    interval = TRIGGER_SECONDS.of(lake.spark)
+    _run(lake, writers, TRIGGER_SECONDS.of(lake.spark))
+
+
+def drain_streams(lake: Lake, **writers: DataStreamWriter) -> None:
+    """Like :func:`run_streams` for input that is complete, so these always stop at its end."""
+    _run(lake, writers, interval=0)
+
+
+def _run(lake: Lake, writers: Mapping[str, DataStreamWriter], interval: int) -> None:
     trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     started: list[StreamingQuery] = []
     try:
@@ -65,6 +73,11 @@ class FileStream:
     lake: Lake
     name: str
     schema: StructType
+    zone: str = "streams"
+
+    def exists(self) -> bool:
+        """Whether a query was ever started on it."""
+        return files.exists(self.lake.spark, f"{self._path}/_spark_metadata")
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A query that appends the stream ``rows``."""
@@ -82,7 +95,7 @@ class FileStream:
 
     @property
     def _path(self) -> str:
-        return self.lake.path("streams", self.name)
+        return self.lake.path(self.zone, self.name)
 
 
 def _start(lake: Lake, name: str, writer: DataStreamWriter) -> StreamingQuery:

@@ -11,9 +11,11 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from loadcast import catalog
+from loadcast.models.examples import FEATURES
 from loadcast.models.least_squares import LinearFit
 from loadcast.models.model import Model
 from loadcast.models.registry import ModelRegistry
@@ -21,7 +23,7 @@ from loadcast.settings import MAX_TABLE_PARTS, STREAM_BATCH_BYTES, TRIGGER_SECON
 from loadcast.sources.lake import Lake
 from loadcast.sources.runs import Run
 from loadcast.sources.tables import ROW_IDS
-from loadcast.streaming import forecasts, intake, publishing
+from loadcast.streaming import forecasts, intake, live_chain, publishing
 from tests import brute_force
 from tests.awkward_tables import awkward_rows
 from tests.support import add_file, assert_same_rows, records, run_ahead, run_sql
@@ -35,6 +37,7 @@ STREAMED_TABLES = {
     "stream_demand_features": ["demand_readings"],
     "stream_weather_join": ["demand_readings", "weather_obs"],
     "stream_dashboard_metrics": ["prediction_log"],
+    "stream_provisional_demand": ["demand_readings", "stream_records"],
 }
 
 
@@ -73,6 +76,7 @@ def interrupted(spark, tmp_path_factory):
     session.conf.set(MAX_TABLE_PARTS.name, "2")
 
     def run(job: str, folder: Path):
+        add_file(folder, "meters", awkward_rows()["meters"])
         for part in range(3):
             for table in STREAMED_TABLES[job]:
                 add_file(folder, table, deliveries(table)[part])
@@ -181,26 +185,41 @@ def test_the_live_chain_switches_to_a_newly_saved_model(spark, tmp_path, lake_ro
     for plus, hours in ((0.0, (1, 2, 4, 4, 99)), (0.5, (1, 3, 5))):
         registry.save_best(repeats_last_value(plus), CLOCK)
         add_file(tmp_path, "stream_records", telemetry(*hours))
-        predictions = forecasts.stream_live_chain(spark, str(tmp_path), lake_root)
+        predictions = live_chain.stream_live_chain(spark, str(tmp_path), lake_root)
     rows = predictions.select("record_id", "predicted_demand", "model_version").collect()
     assert sorted(rows) == [(1, None, 1), (2, 10, 1), (3, 20.5, 2), (4, 30.5, 2), (5, 40.5, 2)]
+    (unreadable,) = spark.read.parquet(f"{lake_root}/quarantine/telemetry").collect()
+    assert unreadable.record_id == 99
+
+
+def test_a_backdated_file_corrects_its_half_hour_in_the_live_chain(spark, tmp_path, lake_root):
+    weights = {"target_lag_1h": 1.0, "hdd": 100.0}
+    model = Model("plain", tuple(weights), LinearFit(weights, 0.0))
+    ModelRegistry.of(Lake.at(spark, lake_root)).save_best(model, CLOCK)
+    add_file(tmp_path, "meters", [{"series_id": 1, "city_id": 3, "source_name": "a"}])
+    add_file(tmp_path, "weather_obs", [{"obs_id": 1, "city_id": 3, "temperature_c": 16.0}])
+    late = {"record_id": 50, "event_time": "2024-06-01T01:10Z", "demand": 30.0}
+    for part, rows in enumerate((telemetry(1), telemetry(2), [late])):
+        add_file(tmp_path, "stream_records", [row | {"source_name": "a"} for row in rows])
+        if part == 2:
+            os.utime(tmp_path / "stream_records.parquet/part-2.parquet", (1e9, 1e9))
+        predictions = live_chain.stream_live_chain(spark, str(tmp_path), lake_root)
+    rows = predictions.select("record_id", "target", "predicted_demand").collect()
+    assert sorted(rows) == [(2, 20, 220), (50, 20, None)]
 
 
-def test_the_live_chain_trains_a_model_that_forecasts_an_unseen_series(spark, sample_dir, tmp_path):
-    readings = brute_force.lagged_readings(sample_dir).dropna(subset="nd")
-    half_hourly = readings[readings.ts == readings.ts.dt.floor(brute_force.HALF_HOUR)]
-    unseen = readings.series_id == half_hourly.series_id.mode()[0]
-    history = readings.loc[~unseen, ["reading_id", "series_id", "ts", "nd"]]
-    add_file(tmp_path, "demand_readings", records(history))
-    add_file(tmp_path, "stream_records", [
-        {"record_id": row.reading_id, "event_time": row.ts.isoformat(), "demand": row.nd}
-        for row in readings[unseen].itertuples()
-    ])
+def test_the_live_chain_forecasts_the_sample_telemetry(spark, sample_dir, lake_root):
+    result = live_chain.stream_live_chain(spark, sample_dir, lake_root)
+    rows = pd.DataFrame(records(result)).sort_values(["source_name", "ts"])
+    last_value = rows.groupby("source_name").target.shift()
+    assert rows.predicted_demand.isna().equals(last_value.isna())
+    error, naive = (brute_force.mae(p - rows.target) for p in (rows.predicted_demand, last_value))
+    assert error <= 1.1 * naive
 
-    rows = forecasts.stream_live_chain(spark, str(tmp_path)).toPandas()
-    baseline = brute_force.mae(rows.target - rows.target.mean())
-    assert (len(rows), rows.predicted_demand.isna().sum()) == (unseen.sum(), 1)
-    assert brute_force.mae(rows.predicted_demand - rows.target) <= 0.75 * baseline
+    # Jobs that need a best model must still train their own.
+    lake = Lake.at(spark, lake_root)
+    assert ModelRegistry.of(lake).latest_best_path() is None
+    assert ModelRegistry.of(lake, "live_starter").load().features == FEATURES
 
 
 def test_with_a_trigger_the_live_chain_runs_until_it_is_stopped(spark, tmp_path, lake_root):
@@ -214,7 +233,7 @@ def test_with_a_trigger_the_live_chain_runs_until_it_is_stopped(spark, tmp_path,
         return sum(json.loads(manifest.read_text())["record_count"] for manifest in manifests)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(forecasts.stream_live_chain, session, str(tmp_path), lake_root)
+        running = pool.submit(live_chain.stream_live_chain, session, str(tmp_path), lake_root)
         deadline = time.monotonic() + 180
         for hour in (1, 2):
             add_file(tmp_path, "stream_records", telemetry(hour))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions import times
 from loadcast.operators.timeline import Timeline
+from loadcast.settings import shuffle_width
 
 GAP_CHUNK = 4_096
 
@@ -83,12 +84,14 @@ def day_completeness(
 def _repeat(df: DataFrame, count: Column) -> DataFrame:
     """Each row ``count`` times (once if null), numbered by ``_step`` from 0.
 
-    Steps are generated in chunks, so that a gap of centuries never becomes one array.
+    Steps are generated in chunks, which are dealt out over the tasks. A gap of centuries thus
+    becomes neither one array nor the work of one task.
     """
     last, chunk = F.col("_last_step"), F.col("_chunk")
     return (
         df.withColumn("_last_step", F.coalesce(count, F.lit(1)).cast("long") - 1)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), last, F.lit(GAP_CHUNK))))
+        .repartition(shuffle_width(df.sparkSession), *df.columns, "_chunk")
         .withColumn("_step", F.explode(F.sequence(chunk, F.least(chunk + (GAP_CHUNK - 1), last))))
         .drop("_last_step", "_chunk")
     )

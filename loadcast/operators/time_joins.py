@@ -51,7 +51,9 @@ def asof_join(
         events = events.unionByName(side_events, allowMissingColumns=True)
 
     timeline = Timeline(tuple(keys), time, ("_is_left", "_spread"))
-    latest = with_running(events, timeline, {name: running_max(F.col(name)) for name in sides})
+    newest = {name: running_max(F.col(name)) for name in sides}
+    # The events are read three times: to cut blocks, to total them and to scan them.
+    latest = with_running(checkpointed(events), timeline, newest)
     joined = latest.where("_is_left").drop("_is_left", "_spread")
     for name, side in sides.items():
         if side.tolerance is not None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.functions import calendar, times
@@ -20,9 +20,11 @@ from loadcast.models.examples import (
 )
 from loadcast.models.least_squares import PREDICTION, TRAIN_COUNT, LinearFit
 from loadcast.models.splits import FOLDS, consecutive_fold, is_train, with_time_split
+from loadcast.operators import windows
 from loadcast.operators.grid import half_hour_grid
 from loadcast.operators.lookup import attach
 from loadcast.operators.running import with_row_numbers
+from loadcast.operators.selection import last_rows
 from loadcast.operators.timeline import READINGS, Timeline
 from loadcast.session import checkpointed
 from loadcast.sources.tables import Tables
@@ -133,19 +135,18 @@ def recursive_day_ahead(spark: SparkSession, data_dir: str, steps: int = 48) ->
     readings = Tables(spark, data_dir).timed_readings("nd").dropna(subset="nd")
     memory = max(DAY_AHEAD_LAGS.values())
 
-    # The grid has one row per half hour, so the calendar bounds this window.
-    newest_first = Window.partitionBy("series_id").orderBy(F.desc("slot_start"))
-    earlier = {name: F.lead("nd", back).over(newest_first) for name, back in DAY_AHEAD_LAGS.items()}
-    grid = half_hour_grid(readings, READINGS, "nd").select("series_id", "slot_start", "nd")
-    grid = checkpointed(grid.withColumns({**earlier, "age": F.row_number().over(newest_first)}))
+    slots = Timeline(("series_id",), "slot_start")
+    earlier = {name: windows.lag("nd", back) for name, back in DAY_AHEAD_LAGS.items()}
+    grid = checkpointed(half_hour_grid(readings, READINGS, "nd").select(*slots.columns, "nd"))
+    lagged = checkpointed(windows.with_row_features(grid, slots, earlier))
     persistence = LinearFit({"previous": 1.0}, 0.0)
-    fit = least_squares.fit_least_squares(grid, list(DAY_AHEAD_LAGS), "nd") or persistence
+    fit = least_squares.fit_least_squares(lagged, list(DAY_AHEAD_LAGS), "nd") or persistence
 
     def extend(values: Column, _: Column) -> Column:
         forecast = fit.predict(lambda name: F.element_at(values, -DAY_AHEAD_LAGS[name]))
         return F.concat(values, F.array(forecast))
 
-    tails = grid.where(F.col("age") <= memory).groupBy("series_id").agg(
+    tails = last_rows(grid, slots, memory).groupBy("series_id").agg(
         F.max("slot_start").alias("last_slot"),
         F.sort_array(F.collect_list(F.struct("slot_start", "nd")))["nd"].alias("recent"),
     )

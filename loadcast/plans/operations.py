@@ -10,20 +10,20 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.errors import LoadcastError
+from loadcast.functions.times import utc_now
 from loadcast.operators import listings
 from loadcast.plans.feature_tables import save_features, wide_features
-from loadcast.session import small_table
+from loadcast.session import small_table, staging
 from loadcast.sources import files
+from loadcast.sources.history import LakeTables
 from loadcast.sources.lake import ZONES, Lake
+from loadcast.sources.listing import list_objects
 from loadcast.sources.snapshots import STAMP_FORMAT, Snapshot, unused_name
 from loadcast.sources.tables import SCHEMAS, Tables
 from loadcast.streaming.publishing import send_features, send_telemetry
 
 log = logging.getLogger(__name__)
 
-# The time against which freshness is judged unless the caller gives another.
-AUDIT_CLOCK = datetime(2025, 1, 1)
-
 
 def lake_inventory(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Count the objects in each zone of the lake, and show their size and a few paths.
@@ -35,9 +35,24 @@ def lake_inventory(spark: SparkSession, data_dir: str, lake_root: str | None = N
     return listings.zone_inventory(Tables(spark, data_dir).stored("lake_objects"), ZONES)
 
 
-def lake_freshness(spark: SparkSession, data_dir: str, clock: datetime = AUDIT_CLOCK) -> DataFrame:
+def lake_freshness(spark: SparkSession, data_dir: str, clock: datetime | None = None) -> DataFrame:
     """Tell for every site's raw datasets whether anything was written in the last seven days."""
-    return listings.dataset_freshness(Tables(spark, data_dir).stored("lake_objects"), clock)
+    objects = Tables(spark, data_dir).stored("lake_objects")
+    return listings.dataset_freshness(objects, clock or utc_now())
+
+
+def year_end_freshness(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Give ``lake_freshness`` as it stood at the close of a year, for that year's records."""
+    return lake_freshness(spark, data_dir, datetime(year + 1, 1, 1))
+
+
+def audit_raw_zone(spark: SparkSession, data_dir: str, clock: datetime | None = None) -> DataFrame:
+    """Give the size and freshness of each day folder in the raw zone of the lake at ``data_dir``.
+
+    Only the listing of the files is read, and nothing in the lake is changed.
+    """
+    objects = list_objects(spark, Lake.at(spark, data_dir).path("raw"))
+    return listings.folder_freshness(objects, clock or utc_now())
 
 
 def latest_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,27 +61,26 @@ def latest_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_deployment(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, clock: datetime = AUDIT_CLOCK
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, clock: datetime | None = None
 ) -> DataFrame:
     """Check that data flows: recent raw objects, features, a writable stream, and all in a row.
 
     Each check counts what came through and passes if anything did. One that raises an error is
     logged and counts 0. Probes and the JSON report go to a folder of their own under the lake.
+    Raw objects are looked for in the table ``lake_objects``, or without one in the lake itself.
     """
-    tables = Tables(spark, data_dir)
-    runs = Lake.at(spark, lake_root).path("verification")
+    tables, clock = LakeTables.of(spark, data_dir, lake_root), clock or utc_now()
+    runs = tables.lake.path("verification")
     trial = Lake(spark, f"{runs}/{unused_name(spark, runs, clock.strftime(STAMP_FORMAT))}")
 
-    @cache
-    def features() -> DataFrame:
-        return wide_features(tables)
-
-    counts = {
-        "data_ingestion": _attempt(lambda: _recent_raw_objects(tables, clock)),
-        "feature_engineering": _attempt(lambda: features().count()),
-        "streaming": _attempt(lambda: _send_probe(trial, clock)),
-        "end_to_end": _attempt(lambda: _save_and_publish(features(), trial, clock)),
-    }
+    with staging(spark) as stage:
+        features = cache(lambda: wide_features(tables, stage))
+        counts = {
+            "data_ingestion": _attempt(lambda: _recent_raw_objects(tables, clock)),
+            "feature_engineering": _attempt(lambda: features().count()),
+            "streaming": _attempt(lambda: _send_probe(trial, clock)),
+            "end_to_end": _attempt(lambda: _save_and_publish(features(), trial, clock)),
+        }
     status = "READY" if all(counts.values()) else "PARTIAL"
     report = {
         "timestamp": clock.isoformat(),
@@ -81,6 +95,13 @@ def verify_deployment(
     )
 
 
+def year_end_verification(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, year: int = 2024
+) -> DataFrame:
+    """Run ``verify_deployment`` with the clock at the close of a year, for that year's records."""
+    return verify_deployment(spark, data_dir, lake_root, datetime(year + 1, 1, 1))
+
+
 def _attempt(check: Callable[[], int]) -> int:
     try:
         return check()
@@ -89,15 +110,16 @@ def _attempt(check: Callable[[], int]) -> int:
         return 0
 
 
-def _recent_raw_objects(tables: Tables, clock: datetime) -> int:
-    objects = tables.stored("lake_objects")
+def _recent_raw_objects(tables: LakeTables, clock: datetime) -> int:
+    objects = tables.stored("lake_objects") if tables.has("lake_objects") else tables.lake.objects()
     return objects.where(listings.in_zone("raw") & listings.is_recent(clock)).count()
 
 
 def _send_probe(trial: Lake, clock: datetime) -> int:
     record = (0, "deployment_check", clock.isoformat(), "probe", None, None, clock)
     probe = small_table(trial.spark, [record], SCHEMAS["stream_records"])
-    return send_telemetry(Snapshot.write(probe, trial.path("probe")).stream(), trial).read().count()
+    records = Snapshot.write(probe, trial.path("probe")).stream()
+    return send_telemetry(records, trial, complete=True).read().count()
 
 
 def _save_and_publish(features: DataFrame, trial: Lake, clock: datetime) -> int:

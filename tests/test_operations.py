@@ -11,7 +11,8 @@ import pytest
 from loadcast import catalog, cli
 from loadcast.models.training import TreeSettings
 from loadcast.operators.features import model_features
-from loadcast.plans import feature_tables, operations
+from loadcast.plans import feature_tables, ingest, operations
+from loadcast.settings import TRIGGER_SECONDS
 from loadcast.sources.lake import Lake
 from loadcast.sources.tables import Tables
 from tests.awkward_tables import awkward_rows
@@ -76,10 +77,22 @@ def test_a_failing_check_does_not_stop_the_others(spark, tmp_path, lake_root):
         assert message.partition_key == key
 
 
+def test_a_lake_that_was_just_filled_is_ready_even_with_a_trigger_set(spark, awkward_dir, tmp_path):
+    session, lake_root = spark.newSession(), str(tmp_path / "lake")
+    session.conf.set(TRIGGER_SECONDS.name, "3600")
+    scratch = Path(session.conf.get("spark.checkpoint.dir"))
+    ingest.fill_raw_zone(session, awkward_dir, lake_root)
+    checks = operations.verify_deployment(session, lake_root, lake_root)
+    assert checks.select("overall_status").distinct().collect() == [("READY",)]
+    assert not list(scratch.glob("staging-*")), "the staged features are removed again"
+
+
 def test_options_are_read_as_the_types_of_the_jobs_parameters():
     arguments = ["model_leaderboard", "data", "--by-time", "--trees", '{"forest_depth": 9}']
     options = cli.build_parser().parse_args(arguments)
     assert (options.by_time, options.trees) == (True, TreeSettings(forest_depth=9))
+    options = cli.build_parser().parse_args(["ingest_all_feeds", "data", "--measures", "ND", "X"])
+    assert options.measures == ["ND", "X"]
 
 
 def test_every_job_has_help(capsys):

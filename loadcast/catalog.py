@@ -8,6 +8,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,18 +18,24 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of the job packages that starts with ``(spark, data_dir)``."""
+    """The jobs of all modules in the job packages."""
     found = {}
     for package in map(importlib.import_module, JOB_PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that starts with ``(spark, data_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and not name.startswith("_")
+    }
+
+
 def sql_definitions() -> dict[str, str]:
     """DuckDB queries over the input tables that say, independently of Spark, what jobs return.
 

@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from loadcast import catalog
@@ -18,9 +18,9 @@ from loadcast.session import build_session
 log = logging.getLogger(__name__)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job that ``argv`` names, and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, catalog.Job] | None = None) -> int:
+    """Run the job that ``argv`` names, of ``jobs`` or the catalog, and return the exit status."""
+    options = vars(build_parser(jobs).parse_args(argv))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -36,11 +36,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, catalog.Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="loadcast", description="Run a demand analytics job.")
+    parser = argparse.ArgumentParser(prog="loadcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in catalog.jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)

@@ -193,12 +193,15 @@ class Template:
         return max(own, key=merit)
 
     def _is_stock(self, block: Block, fixed: set[int], usual_variety: float) -> bool:
-        """Whether the host's pages show the block to be template, menu or rotating filler."""
+        """Whether the block is template text, part of a menu, or rotating filler."""
         if block.token in fixed and self.entries[block.token]["pages"] >= CONVINCING_PAGES:
             return True
-        slot = self.entries.get(block.element.path, {})
-        if slot.get("pages", 0) < CONVINCING_PAGES or block.element.tag in HEADINGS:
+        if block.element.tag in HEADINGS:
             return False
+        slot = self.entries.get(block.element.path, {})
+        if slot.get("pages", 0) < CONVINCING_PAGES:
+            mostly_links = block.link_chars >= MENU_LINK_SHARE * len(block.text)
+            return mostly_links and not block.element.landmark
         rotates = slot["variety"] < ROTATING_VARIETY * usual_variety
         return rotates or slot["link_share"] >= MENU_LINK_SHARE
 

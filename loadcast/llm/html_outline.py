@@ -12,12 +12,12 @@ import xxhash
 # Elements that shape a text without setting it apart from its surroundings.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PROSE = HEADINGS | set(
-    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre section "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "address blockquote caption dd details dl dt figcaption figure hgroup ol p pre summary table "
+    "tbody tfoot th thead tr ul".split()
 )
 LANDMARKS = {"article", "main"}
 FURNITURE_BLOCKS = {"aside", "dialog", "fieldset", "footer", "form", "header", "menu", "nav"}
-BLOCKS = PROSE | LANDMARKS | FURNITURE_BLOCKS | {"body", "center", "div"}
+BLOCKS = PROSE | LANDMARKS | FURNITURE_BLOCKS | {"body", "center", "div", "li", "section", "td"}
 FURNITURE_INLINE = {"audio", "button", "canvas", "label", "object", "select", "svg", "video"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -70,6 +70,14 @@ class Element:
     end_block: int = 0
     container: Element | None = None
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether it only shapes the text around it, as does any element with a single block."""
+        if self.parent is None or self.tag in LANDMARKS:
+            return False
+        lone = self.children == 0 and self.end_block - self.first_block < 2
+        return lone or self.tag in PROSE or self.tag == "section" and not self.is_named
+
 
 @dataclass
 class Block:
@@ -108,9 +116,7 @@ class Outline:
         while self._open:
             self._close()
         for element in self.elements:
-            lone = element.children == 0 and element.end_block - element.first_block < 2
-            is_prose = element.tag in PROSE or lone and element.tag not in LANDMARKS
-            element.container = element.parent.container if element.parent and is_prose else element
+            element.container = element.parent.container if element.is_prose else element
 
     def _text(self, raw: str) -> None:
         if not self._muting:
@@ -130,9 +136,10 @@ class Outline:
             self._open_element(tag, names, marked)
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag not in VOID and tag != "html" and not attributes.endswith("/"):
+        elif tag not in VOID and tag != "html":
             self._in_link |= tag == "a"
-            if tag in self._muting or marked or tag in FURNITURE_INLINE:
+            mutes = tag in self._muting or marked or tag in FURNITURE_INLINE
+            if mutes and not attributes.endswith("/"):
                 self._muting.append(tag)
 
     def _open_element(self, tag: str, names: str, marked: bool) -> None:
@@ -140,9 +147,7 @@ class Outline:
         while self._open.tag in ENDED_BY_ANY or self._open.tag in ENDED_BY.get(tag, ()):
             self._close()
         parent = self._open
-        heads_article = tag == "header" and parent.landmark is not None
-        marked &= tag not in ("body", "main")
-        furniture = parent.furniture + (marked or tag in FURNITURE_BLOCKS and not heads_article)
+        furniture = parent.furniture + _is_furniture(tag, marked, parent.landmark)
         path = _hash(f"{tag} {names}", parent.path)
         element = Element(tag, path, parent, furniture, parent.landmark, bool(names))
         element.first_block = len(self.blocks)
@@ -176,6 +181,15 @@ class Outline:
         return element
 
 
+def _is_furniture(tag: str, marked: bool, landmark: Element | None) -> bool:
+    """Within an article, a header holds its headline, and another article is a comment on it."""
+    if tag in ("body", "main"):
+        return False
+    if landmark and tag in ("header", "article"):
+        return marked or tag == landmark.tag
+    return marked or tag in FURNITURE_BLOCKS
+
+
 def _read_attributes(attributes: str) -> tuple[str, bool]:
     """An element's classes, id and role without digits, and whether they or hiding mark it."""
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}

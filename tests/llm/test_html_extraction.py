@@ -87,6 +87,9 @@ def test_templates_reveal_articles_in_unmarked_pages_among_odd_rows(either):
     ("<form><div class='has-sidebar'><nav>Menu</nav><main><p>Body</main></div></form>", "Body"),
     ("<div class=ad>Buy</div><article></article><footer>Imprint</footer>", ""),
     ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
+    ("<table><tr><td><p>Side</td><td><h1>Head</h1><p>The body</table>", "Head\nThe body"),
+    ("<article><p>Body</p><article><p>A much longer reader's comment</article>", "Body"),
+    ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>Body <a>link</a>", "Body link"),
     pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep", id="deep and unclosed"),
 ])
 def test_a_single_page_is_judged_by_its_markup(source, text):

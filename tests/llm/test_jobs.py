@@ -11,6 +11,7 @@ from functools import partial
 import pytest
 
 import corpus_pipeline
+from loadcast import catalog, cli
 from loadcast.llm import jobs
 from loadcast.session import small_table, staged
 from tests.llm.corpus import documents, in_document_order, run_definition, with_odd_rows, words_of
@@ -89,6 +90,13 @@ def test_the_classifier_agrees_with_held_out_labels(results, sample):
     assert right >= 0.9 * len(judged) > 0
 
 
+def test_the_command_line_runs_a_job_with_its_options(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "ledger")
+    arguments = ["quality_ledger", sample_dir, "--policy-version", "1", "--output", output]
+    assert cli.main(arguments, catalog.jobs_in(jobs)) == 0
+    assert spark.read.parquet(output).where("kept = base_failed").isEmpty()
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, sample):
     odd = [(n and n + 10**6, text, None, None, None) for n, text in with_odd_rows([]) if n != 0]
     rows = [*(tuple(row.values()) for row in sample["documents"].values()), *odd]

@@ -89,8 +89,13 @@ def _cut_chunks(texts: pa.Array, size: int, overlap: int) -> list[list[str]]:
     ]
 
 
+def _pieces(pattern: regex.Pattern, text: str, start: int = 0) -> list[str]:
+    # A task has one thread, so releasing the interpreter lock at every match would only cost time.
+    return pattern.findall(text, start, concurrent=False)
+
+
 def _boundaries(chunks: pa.Array, starts: pa.Array, pattern: str) -> list[list[int]]:
-    pieces = map(regex.compile(pattern).findall, chunks.to_pylist())
+    pieces = map(partial(_pieces, regex.compile(pattern)), chunks.to_pylist())
     return [
         list(itertools.accumulate(map(len, found[:-UNSETTLED_PIECES]), initial=start))
         for found, start in zip(pieces, starts.to_pylist())
@@ -106,7 +111,7 @@ def _stitch(text: str, chunks: list[list[int]], pattern: regex.Pattern) -> list[
             in_step = found[place] == cuts[-1]
             cuts += found[place + 1 :] if in_step else [pattern.match(text, cuts[-1]).end()]
     settled = [text[start:end] for start, end in itertools.pairwise(cuts)]
-    return settled + pattern.findall(text, cuts[-1])
+    return settled + _pieces(pattern, text, cuts[-1])
 
 
 def _encode(texts: pa.Array, chunks: pa.Array, vocabulary: Broadcast, pattern: str) -> pa.Array:

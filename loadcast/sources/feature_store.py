@@ -42,9 +42,8 @@ class FeatureStore:
         """Merge in ``arrivals``, and return the new and recomputed rows.
 
         Rows without a time, repeats and rows that are already stored are ignored, so repeating a
-        refresh changes nothing. A row with other values replaces the stored one, and counts as new.
-        A stream passes its batch number as ``version``; a replayed batch then returns the rows of
-        its first attempt.
+        refresh changes nothing. A row with other values replaces the stored one. A stream passes
+        its batch number as ``version``; a replayed batch returns the rows of its first attempt.
         """
         last = self.table.version()
         version = last + 1 if version is None else version
@@ -70,15 +69,16 @@ class FeatureStore:
         row = F.struct(*arrivals.columns)
         merged = together.groupBy(*self.timeline.columns).agg(
             F.max_by(row, "_new").alias("row"),
-            F.when(F.min("_new") | (F.min(row) != F.max(row)), True).alias("_new"),
+            F.min("_new").alias("_new"),
+            F.when(F.min("_new") | (F.min(row) != F.max(row)), True).alias("_changed"),
         )
-        rows = checkpointed(merged.select("row.*", "_new"))
+        rows = checkpointed(merged.select("row.*", "_new", "_changed"))
 
-        in_reach = windows.Frame("_new", windows.lookback_of(self.features), current=False)
-        by_row = {**self.features, "_new_in_reach": in_reach.count()}
-        state = F.when(F.col("_new"), NEW).when(F.col("_new_in_reach") > 0, RECOMPUTED)
+        in_reach = windows.Frame("_changed", windows.lookback_of(self.features) + 1)
+        by_row = {**self.features, "_changes_in_reach": in_reach.count()}
+        state = F.when(F.col("_new"), NEW).when(F.col("_changes_in_reach") > 0, RECOMPUTED)
         rebuilt = windows.with_row_features(rows, self.timeline, by_row).withColumn(STATE, state)
-        return rebuilt.dropna(subset=STATE).drop("_new", "_new_in_reach")
+        return rebuilt.dropna(subset=STATE).drop("_new", "_changed", "_changes_in_reach")
 
     def _stored_near(self, arrivals: DataFrame) -> DataFrame:
         """The stored rows of every day that is within ``lookback`` rows of an arrival's day."""

@@ -112,7 +112,7 @@ def _near_copies(lines: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
 
 
 def _describe_lines(texts: pa.Array, max_edits: int, min_words: int) -> pa.Array:
-    """Per text, its lines with words: their number, a hash of their words, and their parts."""
+    """Per text, its lines with words: their number, a hash of their words, their distinct parts."""
     words = Words(texts)
     hashes = words.hashes()
     word_offsets, line_offsets = words.lines()

@@ -115,13 +115,17 @@ def _distinct_segments(
 ) -> DataFrame:
     """The suspect segments with their bytes, such that no anchor has over ``limit`` windows."""
 
-    def with_bytes(segment: Column) -> Column:
-        length = segment["windows"] + min_bytes - 1
-        return segment.withField("bytes", F.substring("data", segment["start"] + 1, length))
+    def cut_from(data: Column) -> Column:
+        def with_bytes(segment: Column) -> Column:
+            length = segment["windows"] + min_bytes - 1
+            return segment.withField("bytes", F.substring(data, segment["start"] + 1, length))
+
+        return F.transform("segments", with_bytes)
 
     texts = rows.select(*DOCUMENT, utf8().alias("data")).join(suspects, DOCUMENT)
-    once = texts.dropDuplicates(DOCUMENT)
-    segments = once.select(*DOCUMENT, F.inline(F.transform("segments", with_bytes)))
+    # As a lambda's argument the text is fetched once; as a column it is copied for every segment.
+    pieces = F.transform(F.array("data"), cut_from)[0]
+    segments = texts.dropDuplicates(DOCUMENT).select(*DOCUMENT, F.inline(pieces))
     distinct = stage(_collapse(segments.withColumn("recurs", F.lit(False))))
 
     sizes = distinct.groupBy("anchor").agg((F.sum("windows") > limit).alias("crowded"))

@@ -79,6 +79,11 @@ def test_first_copies_stay_in_dense_text_also_where_anchors_are_split(
     assert outcome(in_document_order(result)) == brute_force(rows, width, keep_first=True)
 
 
+def test_megabytes_of_one_phrase_leave_a_single_copy_of_it(spark):
+    result = remove_repeats(documents(spark, [(1, "again and " * 600_000)]))
+    assert result.select("text", "n_bytes").first() == ("again and ", 6_000_000)
+
+
 @settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=60))
 def test_longest_previous_factors_match_their_definition(text):

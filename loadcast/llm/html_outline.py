@@ -50,6 +50,8 @@ NOT_TEXT = {
     for tag in ("iframe", "noscript", "script", "style", "template", "textarea", "title")
 }
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits.
+ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(eq=False)
@@ -120,7 +122,7 @@ class Outline:
 
     def _text(self, raw: str) -> None:
         if not self._muting:
-            self._pending.append(html.unescape(raw))
+            self._pending.append(html.unescape(ENDLESS_REFERENCE.sub("\ufffd", raw)))
             self._link_chars += self._in_link * len(self._pending[-1].strip())
 
     def _end_block(self) -> None:

@@ -90,6 +90,7 @@ def test_templates_reveal_articles_in_unmarked_pages_among_odd_rows(either):
     ("<table><tr><td><p>Side</td><td><h1>Head</h1><p>The body</table>", "Head\nThe body"),
     ("<article><p>Body</p><article><p>A much longer reader's comment</article>", "Body"),
     ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>Body <a>link</a>", "Body link"),
+    pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="endless number"),
     pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep", id="deep and unclosed"),
 ])
 def test_a_single_page_is_judged_by_its_markup(source, text):

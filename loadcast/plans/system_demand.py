@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.times import floor_minutes, utc_now
-from loadcast.session import staged
+from loadcast.session import checkpointed
 from loadcast.sources.lake import Lake
 from loadcast.sources.tables import Tables
 
@@ -28,7 +28,7 @@ def system_demand_peaks(
     """
     readings = Tables(spark, data_dir).current_readings("city_id", "nd").dropna(subset="nd")
     slots = readings.groupBy("series_id", floor_minutes(F.col("ts")).alias("slot_start"))
-    loads = _in_city_and_system(staged(
+    loads = _in_city_and_system(checkpointed(
         slots.agg(F.avg("nd").alias("load_mw"), F.max_by("city_id", "ts").alias("city_id"))
     ))
     totals = loads.groupBy(*AREA, "slot_start").agg(F.sum("load_mw").alias("total_mw"))

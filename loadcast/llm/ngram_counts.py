@@ -16,7 +16,7 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadcast.llm import arrays
@@ -28,6 +28,9 @@ from loadcast.settings import shuffle_width
 CHUNK_BYTES = 5 << 20
 NGRAMS_PER_SHARD = 1 << 20
 
+# monotonically_increasing_id counts a partition's rows in this many low bits.
+ROW_ID_BITS = 33
+
 START, END = np.uint64(1), np.uint64(2)
 
 CHUNKS = """tuning boolean, doc_ids array<long>, training array<boolean>, lengths array<int>,
@@ -97,11 +100,15 @@ class NgramCounts:
             chunk = Chunk.of(stored.to_pylist()[0])
             return as_table(function(chunk, _counts_at_tokens(chunk, answers, tuning)))
 
-        chunks, answers = (
-            (table.where("tuning") if tuning else table).groupBy("chunk")
-            for table in (self.chunks, self.answers)
-        )
-        return chunks.cogroup(answers).applyInArrow(with_counts, schema)
+        def by_chunk(table: DataFrame) -> GroupedData:
+            # Chunks are few and large, so they are dealt out in turn; hashing would pile some up.
+            tasks = shuffle_width(table.sparkSession)
+            task = (F.col("chunk") % tasks).cast("int")
+            dealt = (table.where("tuning") if tuning else table).withColumn("task", task)
+            return dealt.repartitionById(tasks, "task").groupBy("task", "chunk")
+
+        together = by_chunk(self.chunks).cogroup(by_chunk(self.answers))
+        return together.applyInArrow(with_counts, schema)
 
 
 def count_ngrams(texts: DataFrame, order: int, stage: Stage) -> NgramCounts:
@@ -111,7 +118,7 @@ def count_ngrams(texts: DataFrame, order: int, stage: Stage) -> NgramCounts:
     Tuning rows are those training rows that can be deleted from the counts again.
     """
     tokenised = flat_map(texts, _tokenise, CHUNKS)
-    chunks = stage(tokenised.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = _numbered(stage(tokenised.withColumn("chunk", F.monotonically_increasing_id())))
     documents = chunks.select("tuning", F.inline(F.arrays_zip("training", "lengths")))
     sizes = documents.groupBy("training", "tuning").agg(F.count("*"), F.sum("lengths")).collect()
 
@@ -134,6 +141,13 @@ def count_ngrams(texts: DataFrame, order: int, stage: Stage) -> NgramCounts:
     )
 
 
+def _numbered(chunks: DataFrame) -> DataFrame:
+    """Close up Spark's sparse row ids: the first chunks of all partitions, then the second, ..."""
+    partition, place = F.shiftright("chunk", ROW_ID_BITS), F.col("chunk") % (1 << ROW_ID_BITS)
+    partitions = (chunks.agg(F.max(partition)).first()[0] or 0) + 1
+    return chunks.withColumn("chunk", place * partitions + partition)
+
+
 def _tokenise(batch: pa.RecordBatch) -> Iterator[Columns]:
     for tuning in (False, True):
         alike = batch.filter(batch["tuning"].to_numpy(zero_copy_only=False) == tuning)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm import arrays
 from loadcast.llm.frames import DOCUMENT, batch_udf, identified, restored
+from loadcast.llm.split_pattern import SplitPattern, unknown_to_tiktoken
 from loadcast.llm.vocabulary import Vocabulary
 from loadcast.sources import files
 
@@ -39,7 +40,7 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = GPT2_PATTERN):
         self._vocabulary = spark.sparkContext.broadcast(vars(vocabulary))
-        self._pattern = pattern
+        self._pattern = SplitPattern(pattern, unknown_to_tiktoken())
 
     @classmethod
     def load(cls, spark: SparkSession, rank_file: str, pattern: str = GPT2_PATTERN) -> Tokenizer:
@@ -94,8 +95,8 @@ def _pieces(pattern: regex.Pattern, text: str, start: int = 0) -> list[str]:
     return pattern.findall(text, start, concurrent=False)
 
 
-def _boundaries(chunks: pa.Array, starts: pa.Array, pattern: str) -> list[list[int]]:
-    pieces = map(partial(_pieces, regex.compile(pattern)), chunks.to_pylist())
+def _boundaries(chunks: pa.Array, starts: pa.Array, pattern: SplitPattern) -> list[list[int]]:
+    pieces = map(partial(_pieces, pattern.compiled_for(chunks)), chunks.to_pylist())
     return [
         list(itertools.accumulate(map(len, found[:-UNSETTLED_PIECES]), initial=start))
         for found, start in zip(pieces, starts.to_pylist())
@@ -114,8 +115,10 @@ def _stitch(text: str, chunks: list[list[int]], pattern: regex.Pattern) -> list[
     return settled + _pieces(pattern, text, cuts[-1])
 
 
-def _encode(texts: pa.Array, chunks: pa.Array, vocabulary: Broadcast, pattern: str) -> pa.Array:
-    compiled, pieces, counts = regex.compile(pattern), [], []
+def _encode(
+    texts: pa.Array, chunks: pa.Array, vocabulary: Broadcast, pattern: SplitPattern
+) -> pa.Array:
+    compiled, pieces, counts = pattern.compiled_for(texts), [], []
     for text, found in zip(texts.to_pylist(), chunks.to_pylist()):
         own = _stitch(text, found or [], compiled)
         pieces += own

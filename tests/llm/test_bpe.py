@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loadcast.llm import bpe, jobs
+from loadcast.llm.split_pattern import SplitPattern, unknown_to_tiktoken
 from loadcast.llm.vocabulary import Vocabulary
 from loadcast.session import small_table
 from tests.llm.corpus import CLASHING, documents, in_document_order, prose, with_odd_rows
@@ -44,6 +45,8 @@ def tokenizer(spark):
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, library, chunking):
     draw = random.Random(7)
     tricky = ["".join(draw.choices(TRICKY, k=draw.randint(1, 400))) for _ in range(100)]
+    # A letter and a digit that were added to Unicode after version 16.
+    tricky.append("\u088f's \U00011de0'll " * 20)
     rows = with_odd_rows([*tricky, " " * 500 + "a", "".join(prose(1, 300).split()), "9" * 777])
     encoded = tokenizer.encode(documents(spark, rows), **chunking)
     found = in_document_order(encoded.withColumn("decoded", tokenizer.decode("token_ids")))
@@ -63,10 +66,19 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, library
 )
 def test_stitched_chunks_give_the_pieces_of_the_whole_text(text, size, overlap, pattern):
     (chunks,) = bpe._cut_chunks(pa.array([text]), size, overlap)
-    cuts = bpe._boundaries(pa.array(chunks), pa.array(range(0, len(text), size)), pattern)
+    starts = pa.array(range(0, len(text), size))
+    cuts = bpe._boundaries(pa.array(chunks), starts, SplitPattern(pattern))
     assert bpe._stitch(text, cuts, regex.compile(pattern)) == regex.findall(pattern, text)
 
 
+def test_every_letter_and_digit_is_split_as_the_library_splits_it(rank_file, library):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    text = "".join(f"{character}'s " for character in characters)
+    pattern = SplitPattern(bpe.GPT2_PATTERN, unknown_to_tiktoken()).compiled_for(pa.array([text]))
+    ids = Vocabulary.parse(rank_file).encode(pa.array(pattern.findall(text))).flatten()
+    assert ids.equals(pa.array(library.encode_ordinary(text), ids.type))
+
+
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, tokenizer, library):
     half_a_character = library.encode_single_token(b"\xc3")
     lists = [[half_a_character], [], None, [1, None], [-1], [10**6]]

@@ -22,6 +22,9 @@ from loadcast.settings import shuffle_width
 DOCUMENT = ["ordinal", "digest"]
 LAST_ORDINAL = (1 << 63) - 1
 
+# monotonically_increasing_id counts a partition's rows in this many low bits.
+ROW_ID_BITS = 33
+
 # Working arrays take up to fifty times the size of their texts.
 SLICE_BYTES = 1 << 19
 ARROW_BATCH_BYTES = 4 << 20

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.frames import ordinal, restored
+from loadcast.llm.frames import ROW_ID_BITS, ordinal, restored
 from loadcast.operators.lookup import attach
-from loadcast.session import staged, staging
+from loadcast.session import Stage, staged, staging
 from loadcast.settings import shuffle_width
 
 # Rows that agree in these columns are drawn as one.
@@ -61,7 +61,8 @@ def mix_sources(
 
     with staging(docs.sparkSession) as stage:
         draws = stage(rows.groupBy(*DRAW).agg(F.sum("size").alias("amount")))
-        placed = _with_amount_before(draws, _targets(draws, weights, total_share, max_epochs))
+        targets = _targets(draws, weights, total_share, max_epochs, stage)
+        placed = _with_amount_before(draws, targets)
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         remainder = F.col("target") - epochs * F.col("source_size")
         drawn = F.col("before") + F.col("amount") / 2 < remainder
@@ -80,10 +81,20 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Weights that repeat ``cycle`` over the sources in code point order, with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.array(*(F.lit(float(value)) for value in cycle))[place % len(cycle)]
-    return docs.select(F.col("source").cast("string")).distinct().withColumn("weight", weight)
+    """Weights that repeat ``cycle`` over the sources in code point order, with null last.
+
+    Each task numbers one range of the sources, and only the sizes of the ranges are added up.
+    """
+    sources = docs.select(F.col("source").cast("string")).distinct()
+    ordered = sources.sort(F.asc_nulls_last("source"))
+    numbered = staged(ordered.withColumn("id", F.monotonically_increasing_id()))
+    ranged = numbered.withColumn("task", F.shiftright("id", ROW_ID_BITS))
+
+    before = (F.sum("count").over(Window.orderBy("task")) - F.col("count")).alias("before")
+    by_task = F.broadcast(ranged.groupBy("task").count().select("task", before))
+    place = F.col("before") + F.col("id") % (1 << ROW_ID_BITS)
+    weight = F.array(*(F.lit(float(value)) for value in cycle))[(place % len(cycle)).cast("int")]
+    return ranged.join(by_task, "task").select("source", weight.alias("weight"))
 
 
 def _source_key() -> Column:
@@ -92,25 +103,36 @@ def _source_key() -> Column:
     return F.coalesce(named, F.lit("")).alias("source_key")
 
 
-def _targets(draws: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """One row per source, with its ``source_size`` and ``target``.
-
-    Sources reach their caps in the order of cap per weight. Supposing that those before some source
-    are full gives an amount per unit of weight for the others; the true amount is the largest.
-    """
+def _targets(
+    draws: DataFrame, weights: DataFrame, share: float, max_epochs: int, stage: Stage
+) -> DataFrame:
+    """One row per source, with its ``source_size`` and ``target``."""
     positive = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
     given = positive.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     sizes = draws.groupBy("source_key").agg(F.sum("amount").alias("source_size"))
-    cap, weight = (max_epochs * F.col("source_size")).cast("double"), F.col("weight")
-
-    filling = Window.orderBy((cap / weight).asc_nulls_last(), "source_key")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = filling.rowsBetween(Window.unboundedPreceding, 0)
-    left = share * F.sum("source_size").over(everything) - (F.sum(cap).over(so_far) - cap)
-    sharing = F.sum(weight).over(everything) - F.sum(weight).over(so_far) + weight
-    levels = sizes.join(given, "source_key", "left").withColumn("level", left / sharing)
-    wanted = F.coalesce(weight * F.max("level").over(everything), F.lit(0.0))
-    return levels.select("source_key", "source_size", F.least(cap, wanted).alias("target"))
+    sources = stage(sizes.join(given, "source_key", "left").fillna({"weight": 0.0}))
+    cap = max_epochs * F.col("source_size")
+    target = F.least(cap.cast("double"), F.col("weight") * _amount_per_weight(sources, cap, share))
+    return sources.select("source_key", "source_size", target.alias("target"))
+
+
+def _amount_per_weight(sources: DataFrame, cap: Column, share: float) -> float:
+    """Share what the full sources leave among the others, until that fills no further one.
+
+    Each step is one aggregation, and fills all the sources that are over their caps at once.
+    """
+    level, filled = 0.0, -1
+    while True:
+        full = cap <= F.col("weight") * level
+        total, now_filled, given, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.count_if(full),
+            F.sum(F.when(full, cap).otherwise(0)),
+            F.sum(F.when(~full, F.col("weight"))),
+        ).first()
+        if now_filled == filled or not open_weight:
+            return level
+        level, filled = max(level, (share * total - given) / open_weight), now_filled
 
 
 def _log_key(quality: Column, seed: int) -> Column:

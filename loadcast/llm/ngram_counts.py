@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadcast.llm import arrays
-from loadcast.llm.frames import Columns, flat_map, map_groups, slices, table_builder
+from loadcast.llm.frames import ROW_ID_BITS, Columns, flat_map, map_groups, slices, table_builder
 from loadcast.llm.words import Words
 from loadcast.session import Stage
 from loadcast.settings import shuffle_width
@@ -28,9 +28,6 @@ from loadcast.settings import shuffle_width
 CHUNK_BYTES = 5 << 20
 NGRAMS_PER_SHARD = 1 << 20
 
-# monotonically_increasing_id counts a partition's rows in this many low bits.
-ROW_ID_BITS = 33
-
 START, END = np.uint64(1), np.uint64(2)
 
 CHUNKS = """tuning boolean, doc_ids array<long>, training array<boolean>, lengths array<int>,

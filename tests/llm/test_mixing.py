@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from loadcast.llm import mixing
-from loadcast.session import small_table
+from loadcast.session import session_settings, small_table
 from tests.llm.corpus import CLASHING, in_document_order, with_clashing
 
 SCHEMA = "doc_id long, source string, size long, quality double"
@@ -72,6 +72,30 @@ def test_odd_rows_have_their_stated_results(spark):
     assert [row["taken"] for row in in_document_order(result)] == [0, 0, 10, 10, 0, 0, 0, 0, 0, 10]
 
 
+def test_thousands_of_sources_are_weighted_and_capped_across_tasks(spark):
+    draw = random.Random(3)
+    sizes = {f"site{n}": int(draw.lognormvariate(3, 2)) for n in range(3000)}
+    rows = [(n, source, size, 1.0) for n, (source, size) in enumerate(sizes.items())]
+    docs = small_table(spark, rows, SCHEMA)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = in_document_order(mixing.mix_sources(docs, mixing.cyclic_weights(docs, (1, 2, 3))))
+
+    sharing, targets = {source: 1 + n % 3 for n, source in enumerate(sorted(sizes))}, {}
+    while sharing:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(sharing.values())
+        wanted = {source: level * weight for source, weight in sharing.items()}
+        capped = {name: 3 * sizes[name] for name in sharing if wanted[name] > 3 * sizes[name]}
+        targets |= capped or wanted
+        sharing = {source: weight for source, weight in sharing.items() if source not in targets}
+    assert {row["source"]: row["target"] for row in found} == pytest.approx(targets)
+
+
+def test_a_budget_beyond_all_caps_fills_every_weighted_source(spark):
+    rows = [(1, "a", 10, 1.0), (2, "b", 70, 1.0), (3, "no weight", 20, 1.0)]
+    result = mixed(spark, rows, [("a", 1.0), ("b", 1.0)], total_share=9.0)
+    assert [row["taken"] for row in in_document_order(result)] == [30, 210, 0]
+
+
 def test_copies_become_rows(spark):
     decided = small_table(spark, [(1, 0), (2, 1), (3, 3)], "doc_id long, copies int")
     rows = mixing.repeat_copies(decided).select("doc_id", "epoch").collect()

@@ -93,8 +93,9 @@ def train_classifier(
 
     The tables are matched by ``doc_id``. At most ``max_examples`` labelled documents are used,
     chosen by a hash of their id, and each with its whole text. Null ids, and labels that are null
-    or no class, are ignored; an id with several labels takes the least, and repeated rows count
-    once. Other columns play no part. Without examples, all classes are equally likely.
+    or no class, are ignored. An id is one example however many rows it has: it takes its least
+    label, and its last text in byte order. Other columns play no part. Without examples, all
+    classes are equally likely.
     """
     known = labels.where(F.col("label").between(0, training.classes - 1))
     usable = known.groupBy("doc_id").agg(F.min(F.col("label").cast("int")).alias("label"))
@@ -105,7 +106,8 @@ def train_classifier(
     with staging(docs.sparkSession) as stage:
         chosen = F.broadcast(present.orderBy(lot, "doc_id").limit(max_examples))
         texts = docs.select("doc_id", utf8().alias("text"))
-        examples = stage(texts.join(chosen, "doc_id").distinct())
+        by_id = texts.join(chosen, "doc_id").groupBy("doc_id", "label")
+        examples = stage(by_id.agg(F.max("text").alias("text")))
         count = examples.count()
         for epoch in range(training.epochs if count else 0):
             model = _run_epoch(examples, count, model, epoch, training)

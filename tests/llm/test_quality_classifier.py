@@ -88,3 +88,15 @@ def test_training_on_a_bounded_sample_does_not_depend_on_partitions(spark):
 def test_without_labels_nothing_is_decided(spark):
     docs = documents(spark, [(1, "some text")])
     assert scores(train_classifier(docs, labels_of(spark, [])), docs) == [0.5]
+
+
+def test_an_id_with_many_texts_is_one_example(spark):
+    labels = small_table(spark, [(1, 1), (2, 0)], "doc_id long, label int")
+    rows = [(1, "zebras graze quietly"), (2, "buy buy buy")]
+    earlier_texts = [(1, f"another text {n}") for n in range(500)]
+    training = Training(bucket_bits=10, epochs=1)
+    plain, crowded = (
+        train_classifier(documents(spark, given), labels, max_examples=2, training=training)
+        for given in (rows, [*rows, *earlier_texts, (1, None)])
+    )
+    assert plain.embeddings.any() and (plain.embeddings == crowded.embeddings).all()

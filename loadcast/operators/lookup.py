@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from loadcast.functions.values import any_null, columns_of_type, quoted
+from loadcast.functions.values import any_null, quoted
 from loadcast.session import checkpointed, staged
 from loadcast.settings import BROADCAST_BYTES, shuffle_width
 
@@ -16,6 +17,8 @@ HOT_KEY_SAMPLE_ONE_IN = 100
 # A salt gets a quarter of a task's rows, so it does little harm when two land on the same task.
 SALTS_PER_TASK = 4
 
+_VARYING_TYPES = (StringType, BinaryType, StructType, ArrayType, MapType)
+
 
 def attach(
     rows: DataFrame,
@@ -69,10 +72,27 @@ def salted_join(
 
 
 def _size_in_bytes(df: DataFrame) -> int:
-    """The size of a table of scalar columns in Spark's row format."""
+    """The size of a table in Spark's row format."""
     fixed = F.count("*") * (8 * len(df.columns) + 8)
-    texts = [F.sum(F.octet_length(quoted(c))) for c in columns_of_type(df, "string", "binary")]
-    return sum(size or 0 for size in df.agg(fixed, *texts).first())
+    varying = [field for field in df.schema if isinstance(field.dataType, _VARYING_TYPES)]
+    contents = (F.sum(_content_bytes(F.col(quoted(f.name)), f.dataType)) for f in varying)
+    return sum(size or 0 for size in df.agg(fixed, *contents).first())
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes beyond its slot of eight bytes, at any depth of nesting."""
+    size = F.lit(0)
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        size = sum((8 + _content_bytes(value[f.name], f.dataType) for f in kind), F.lit(8))
+    elif isinstance(kind, ArrayType):
+        items = F.transform(value, lambda item: 8 + _content_bytes(item, kind.elementType))
+        size = F.aggregate(items, F.lit(16).cast("long"), lambda total, item: total + item)
+    elif isinstance(kind, MapType):
+        keys = _content_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        size = keys + _content_bytes(F.map_values(value), ArrayType(kind.valueType))
+    return F.coalesce(size, F.lit(0)).cast("long")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

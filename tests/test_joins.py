@@ -14,6 +14,7 @@ from loadcast.operators.lookup import attach
 from loadcast.operators.time_joins import AsOf, asof_join, interval_coverage
 from loadcast.operators.timeline import Timeline
 from loadcast.session import session_settings, small_table
+from loadcast.settings import BROADCAST_BYTES
 from tests.support import assert_same_rows, physical_plan, rows_per_task
 
 # Times lie on both sides of 1970, where their count of microseconds changes sign.
@@ -132,3 +133,14 @@ def test_an_empty_calendar_has_no_next_holiday(spark):
     probe = small_table(spark, [(1, 1, START)], PROBES)
     counted = with_days_to_holiday(probe, bank_holidays(spark, []))
     assert counted.first().days_to_holiday is None
+
+
+@pytest.mark.parametrize("nested", ["array({})", "struct(array({}))", "map(1, struct({}))"])
+def test_nested_columns_count_towards_the_broadcast_limit(spark, nested):
+    def is_broadcast(text_bytes: int) -> bool:
+        value = nested.format(f"repeat('x', {text_bytes})")
+        lookup = spark.range(10).selectExpr("id", f"if(id > 0, {value}, NULL) AS value")
+        with session_settings(spark, {BROADCAST_BYTES.name: "5000"}):
+            return "SortMergeJoin" not in physical_plan(attach(spark.range(100), lookup, ["id"]))
+
+    assert is_broadcast(10) and not is_broadcast(1000)

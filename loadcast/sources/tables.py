@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.errors import NoDataError
@@ -76,6 +77,19 @@ def stream_options(spark: SparkSession) -> dict[str, str]:
     return {"maxBytesPerTrigger": str(STREAM_BATCH_BYTES.of(spark))}
 
 
+def without_redeliveries(stream: DataFrame, row_id: str) -> DataFrame:
+    """A stream with one row for each ``row_id``, however far apart its copies arrive.
+
+    Spark sends all copies of a streamed row to one task, so each reader first drops those it sees.
+    """
+
+    def first_copies(batches):
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[row_id].unique(), batch[row_id]))
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([row_id])
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables under one folder, each named ``<table>.parquet``."""
@@ -145,7 +159,8 @@ class Tables:
     def distinct_stream(self, table: str, *columns: str) -> DataFrame:
         """A stream of ``columns`` with each row once, however far apart its copies arrive."""
         row_id = ROW_IDS[table]
-        return self.stream(table).select(row_id, *columns).dropDuplicates([row_id]).drop(row_id)
+        rows = self.stream(table).select(row_id, *columns)
+        return without_redeliveries(rows, row_id).drop(row_id)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -12,7 +12,7 @@ from loadcast.plans.ingest import store_records
 from loadcast.session import concurrently, small_table
 from loadcast.sources import feeds
 from loadcast.sources.lake import Lake
-from loadcast.sources.tables import SCHEMAS, Tables
+from loadcast.sources.tables import SCHEMAS, Tables, without_redeliveries
 from loadcast.streaming.runner import FileStream, run_streams
 
 LATE_AFTER = timedelta(hours=2)
@@ -78,9 +78,9 @@ def stream_validate_records(
         .when(F.col("arrived_at") > F.col("ts") + LATE_AFTER, "late")
         .otherwise("ok")
     )
+    records = without_redeliveries(Tables(spark, data_dir).stream("stream_records"), "record_id")
     routed = (
-        with_event_time(Tables(spark, data_dir).stream("stream_records"))
-        .dropDuplicates(["record_id"])
+        with_event_time(records)
         .withColumn("verdict", verdict)
         .withColumn("route", F.when(F.col("verdict") == "ok", "clean").otherwise("quarantine"))
     )

@@ -22,7 +22,7 @@ from loadcast.models.registry import ModelRegistry
 from loadcast.settings import MAX_TABLE_PARTS, STREAM_BATCH_BYTES, TRIGGER_SECONDS
 from loadcast.sources.lake import Lake
 from loadcast.sources.runs import Run
-from loadcast.sources.tables import ROW_IDS
+from loadcast.sources.tables import ROW_IDS, without_redeliveries
 from loadcast.streaming import forecasts, intake, live_chain, publishing
 from tests import brute_force
 from tests.awkward_tables import awkward_rows
@@ -243,3 +243,18 @@ def test_with_a_trigger_the_live_chain_runs_until_it_is_stopped(spark, tmp_path,
             query.stop()
         rows = running.result().select("record_id", "predicted_demand").collect()
     assert sorted(rows) == [(1, None), (2, 10)]
+
+
+def test_the_copies_of_a_streamed_row_are_dropped_before_they_meet(spark, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    rows = spark.range(30_000, numPartitions=4).selectExpr("nullif(least(id, 100), 0) AS id")
+    rows.write.parquet(landing)
+    unique = without_redeliveries(spark.readStream.schema(rows.schema).parquet(landing), "id")
+    writer = unique.writeStream.trigger(availableNow=True)
+    query = writer.start(output, checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+
+    kept = [row.id for row in spark.read.parquet(output).sort("id").collect()]
+    assert kept == [None, *range(1, 101)]
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 3

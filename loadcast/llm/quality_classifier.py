@@ -11,6 +11,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.llm import arrays
-from loadcast.llm.frames import SLICE_BYTES, Columns, batch_udf, map_partitions, slices, utf8
+from loadcast.llm.frames import (
+    SLICE_BYTES,
+    Columns,
+    batch_udf,
+    map_groups,
+    map_partitions,
+    slices,
+    utf8,
+)
 from loadcast.llm.words import Words, is_space
-from loadcast.session import small_table, staging
+from loadcast.session import Stage, small_table, staging
 
 CHARACTER_NGRAMS = (3, 4)
 
@@ -32,7 +42,10 @@ MAX_EXAMPLES = 20_000
 EXAMPLES_PER_SHARD = 2_500
 # A shard with few examples is gone through repeatedly, so that an epoch has this many steps.
 MIN_STEPS_PER_EPOCH = 1_500
-PARAMETERS_PER_ROW = 1 << 16
+
+# A model travels between tasks in numbered parts.
+PARTS = "part long, parameters binary"
+PARAMETERS_PER_PART = 1 << 11
 
 # A vector gets only its small share of a text's gradient, so vectors learn at a higher rate.
 EMBEDDING_PACE = 1000
@@ -110,7 +123,7 @@ def train_classifier(
         examples = stage(by_id.agg(F.max("text").alias("text")))
         count = examples.count()
         for epoch in range(training.epochs if count else 0):
-            model = _run_epoch(examples, count, model, epoch, training)
+            model = _run_epoch(examples, count, model, epoch, training, stage)
     return model
 
 
@@ -149,23 +162,28 @@ def _untrained(training: Training) -> SubwordClassifier:
 
 
 def _run_epoch(
-    examples: DataFrame, count: int, model: SubwordClassifier, epoch: int, training: Training
+    examples: DataFrame,
+    count: int,
+    model: SubwordClassifier,
+    epoch: int,
+    training: Training,
+    stage: Stage,
 ) -> SubwordClassifier:
-    """Shards and their order follow from the examples alone, so any cluster learns the same."""
+    """Shards and their order follow from the examples alone, so any cluster learns the same.
+
+    Tasks average the shards part by part, and only the mean is fetched, however many there are.
+    """
     shards = math.ceil(count / EXAMPLES_PER_SHARD)
     lot = F.xxhash64(F.lit(training.seed), F.lit(epoch), "doc_id")
     dealt = examples.repartitionById(shards, F.pmod(lot, F.lit(shards)).cast("int"))
     start = examples.sparkSession.sparkContext.broadcast((model.embeddings, model.output))
     descend = partial(_descend, start=start, size=count / shards, epoch=epoch, training=training)
-    parts = map_partitions(dealt.sortWithinPartitions(lot, "text"), descend, "parameters binary")
-
-    total, received = np.zeros(model.embeddings.size + model.output.size), 0
-    for part in parts.toArrow()["parameters"]:
-        values, at = np.frombuffer(part.as_buffer(), np.float32), received % len(total)
-        total[at : at + len(values)] += values
-        received += len(values)
+    parts = map_partitions(dealt.sortWithinPartitions(lot, "text"), descend, PARTS)
+    means = stage(map_groups(parts, F.col("part"), shards, _mean_parts, PARTS))
     start.destroy()
-    mean = (total / (received // len(total))).astype(np.float32)
+
+    in_order = means.toArrow().sort_by("part")["parameters"]
+    mean = np.frombuffer(b"".join(in_order.to_pylist()), np.float32)
     embeddings, output = np.split(mean, [model.embeddings.size])
     return SubwordClassifier(
         embeddings.reshape(model.embeddings.shape), output.reshape(model.output.shape)
@@ -188,8 +206,17 @@ def _descend(
                 _step(embeddings, output, buckets, shares, label, rate)
     if steps:
         flat = np.concatenate([embeddings.ravel(), output.ravel()])
-        bounds = np.append(np.arange(0, len(flat), PARAMETERS_PER_ROW), len(flat))
-        yield {"parameters": arrays.binary_column(flat, bounds)}
+        bounds = np.append(np.arange(0, len(flat), PARAMETERS_PER_PART), len(flat))
+        yield {"part": np.arange(len(bounds) - 1), "parameters": arrays.binary_column(flat, bounds)}
+
+
+def _mean_parts(parts: pa.Table) -> Columns:
+    """Average each part over the shards, in an order that doesn't depend on their arrival."""
+    rows, means = sorted(zip(parts["part"].to_pylist(), parts["parameters"].to_pylist())), {}
+    for part, shards in groupby(rows, itemgetter(0)):
+        values = [np.frombuffer(stored, np.float32) for _, stored in shards]
+        means[part] = np.mean(values, axis=0, dtype=np.float64).astype(np.float32).tobytes()
+    return {"part": list(means), "parameters": list(means.values())}
 
 
 def _bags(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

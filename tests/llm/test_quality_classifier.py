@@ -12,7 +12,7 @@ from loadcast.llm.quality_classifier import (
     subword_features,
     train_classifier,
 )
-from loadcast.session import small_table
+from loadcast.session import session_settings, small_table
 from tests.llm.corpus import documents, in_document_order, prose, with_odd_rows
 
 # Ways to turn a made-up text into made-up junk.
@@ -85,6 +85,21 @@ def test_training_on_a_bounded_sample_does_not_depend_on_partitions(spark):
     assert first.embeddings.any() and (first.embeddings == second.embeddings).all()
 
 
+def test_the_mean_of_several_shards_is_accurate_at_any_shuffle_width(spark):
+    docs = documents(spark, [(n, text_of(n)) for n in range(2600)])
+    labels = labels_of(spark, [(n, int(n % 3 > 0)) for n in range(2600)])
+
+    def trained(width: int) -> SubwordClassifier:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+            return train_classifier(docs, labels, training=Training(14, epochs=1))
+
+    narrow, wide = trained(1), trained(5)
+    assert (narrow.embeddings == wide.embeddings).all() and (narrow.output == wide.output).all()
+    unseen = range(5000, 5240)
+    found = scores(wide, documents(spark, [(n, text_of(n)) for n in unseen]))
+    assert np.mean([(score >= 0.3) == (n % 3 > 0) for n, score in zip(unseen, found)]) >= 0.98
+
+
 def test_without_labels_nothing_is_decided(spark):
     docs = documents(spark, [(1, "some text")])
     assert scores(train_classifier(docs, labels_of(spark, [])), docs) == [0.5]

@@ -101,7 +101,7 @@ class Outline:
     def __init__(self, source: str):
         self.elements, self.blocks, self.tokens = [Element("", 0, None, 0, None)], [], []
         self._open, self._open_tags = self.elements[0], Counter()
-        self._pending, self._link_chars, self._in_link, self._muting = [], 0, False, []
+        self._pending, self._link_chars, self._in_link, self._muting = [], 0, False, {}
         at = 0
         while match := MARKUP.search(source, at):
             if match.start() > at:
@@ -142,7 +142,7 @@ class Outline:
             self._in_link |= tag == "a"
             mutes = tag in self._muting or marked or tag in FURNITURE_INLINE
             if mutes and not attributes.endswith("/"):
-                self._muting.append(tag)
+                self._muting[tag] = self._muting.get(tag, 0) + 1
 
     def _open_element(self, tag: str, names: str, marked: bool) -> None:
         self._end_block()
@@ -169,15 +169,15 @@ class Outline:
             self._end_block()
         else:
             self._in_link &= tag != "a"
-            if tag in self._muting:
-                self._muting.remove(tag)
+            if (depth := self._muting.pop(tag, 0)) > 1:
+                self._muting[tag] = depth - 1
 
     def _close(self) -> Element:
         self._end_block()
         element, self._open = self._open, self._open.parent
         element.end_block = len(self.blocks)
         self._open_tags[element.tag] -= 1
-        self._muting, self._in_link = [], False
+        self._muting, self._in_link = {}, False
         if element.parent:
             self.tokens.append(element.path ^ 1)
         return element

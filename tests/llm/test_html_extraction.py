@@ -105,3 +105,10 @@ def test_classes_must_keep_their_order_and_lie_within_one_gap():
     assert nest_classes([1, 2, 4, 5, 3], classes)[20] not in (None, nested[20])
     for tokens in ([1, 4, 2, 5, 3], [1, 4, 5, 5, 4, 2, 3], [1, 4, 5, 2, 4, 5, 3]):
         assert nest_classes(tokens, classes) == {10: nested[10], 20: None}
+
+
+def test_deeply_nested_controls_mute_their_text_until_the_last_one_ends():
+    # A malformed page, made up for the test.
+    depth = 50_000
+    controls = "<button>" * depth + "<b>no</b>" * depth + "no</button>" * depth
+    assert [block.text for block in Outline(f"<p>one {controls} two</p>").blocks] == ["one two"]

@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcast.errors import LoadcastError
 from loadcast.functions.times import utc_now
@@ -124,8 +125,15 @@ def _send_probe(trial: Lake, clock: datetime) -> int:
 
 def _save_and_publish(features: DataFrame, trial: Lake, clock: datetime) -> int:
     saved = save_features(features, trial, "features", clock)
-    first_row = saved.read().orderBy("ts", "reading_id", "obs_id").limit(1)
-    sent = send_features(Snapshot.write(first_row, trial.path("first_row")), trial)
+    sent = send_features(Snapshot.write(_first_row(saved.read()), trial.path("first_row")), trial)
     if saved.record_count and sent.read().isEmpty():
         raise LoadcastError("the feature row did not reach the processed stream")
     return saved.record_count
+
+
+def _first_row(features: DataFrame) -> DataFrame:
+    """The earliest row of stored features. Only the file that holds it is read in full width."""
+    order, file_name = ("ts", "reading_id", "obs_id"), F.col("_metadata.file_name")
+    found = features.select(file_name, *order).orderBy(*order).first()
+    holding = features.where(file_name == found.file_name) if found else features
+    return holding.orderBy(*order).limit(1)
